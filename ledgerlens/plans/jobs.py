@@ -327,3 +327,30 @@ def dashboard_filter_options(spark, data_dir):
 def report_tables(spark, data_dir):
     m = _m(spark, data_dir)
     return views.report_tables(m.k_sweep, m.profiles, m.products, m.countries, m.kpi_core, m.kpi_rates)
+
+
+# ---- publishing, lineage, validation -------------------------------------
+def full_batch_run(spark, data_dir):
+    from ledgerlens.plans import publish
+    from ledgerlens.session import scratch_path
+    return publish.run(spark, data_dir, scratch_path(spark, "published"))
+
+
+def output_contract_check(spark, data_dir):
+    from ledgerlens.plans import publish
+    return publish.contract_check(spark, publish.published_tables(_m(spark, data_dir)))
+
+
+def validation_report(spark, data_dir):
+    from ledgerlens.plans import publish
+    from ledgerlens.session import table_path
+    from ledgerlens.sources.lineage import file_lineage
+    m = _m(spark, data_dir)
+    lineage = file_lineage(spark, [table_path(data_dir, "invoice_lines"), table_path(data_dir, "line_batches")])
+    return publish.validation_report(m, m.checks, lineage)
+
+
+def source_file_lineage(spark, data_dir):
+    from ledgerlens.session import table_path
+    from ledgerlens.sources.lineage import file_lineage
+    return file_lineage(spark, [table_path(data_dir, "invoice_lines"), table_path(data_dir, "line_batches")])
