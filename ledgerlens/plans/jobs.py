@@ -354,3 +354,93 @@ def source_file_lineage(spark, data_dir):
     from ledgerlens.session import table_path
     from ledgerlens.sources.lineage import file_lineage
     return file_lineage(spark, [table_path(data_dir, "invoice_lines"), table_path(data_dir, "line_batches")])
+
+
+# ---- arrival-order processing ---------------------------------------------
+def _deliver_and_run(spark, data_dir, purpose, run_after_landing):
+    """Land each batch (arrival order) in a fresh landing folder under the
+    shared checkpoint location and run the job after each delivery."""
+    from ledgerlens.session import scratch_path
+    from ledgerlens.streaming import landing
+    base = scratch_path(spark, purpose)
+    lines = src.require_fields(src.lines_at(spark, data_dir))
+    for b in landing.batch_ids(src.batches_at(spark, data_dir)):
+        landing.land_batch(lines, f"{base}/landing", b)
+        run_after_landing(f"{base}/landing", f"{base}/state")
+    return base
+
+
+def stream_dedup_lines(spark, data_dir):
+    from ledgerlens.streaming import streams
+    holder = {}
+
+    def step(landing_dir, state_dir):
+        holder["out"] = f"{state_dir}/distinct_lines"
+        streams.run_dedup(spark, landing_dir, state_dir, holder["out"])
+
+    _deliver_and_run(spark, data_dir, "stream-dedup", step)
+    return spark.read.schema(src.LINE_SCHEMA).parquet(holder["out"])
+
+
+def _stream_series(spark, data_dir, grain, purpose):
+    from ledgerlens.streaming import streams
+    holder = {}
+
+    def step(landing_dir, state_dir):
+        holder["state"] = state_dir
+        streams.run_partials(spark, landing_dir, state_dir, grain)
+
+    _deliver_and_run(spark, data_dir, purpose, step)
+    return streams.merged_series(spark, holder["state"], grain)
+
+
+def stream_daily_sales(spark, data_dir):
+    return _stream_series(spark, data_dir, "day", "stream-daily")
+
+
+def stream_hourly_windows(spark, data_dir):
+    return _stream_series(spark, data_dir, "hour", "stream-hourly")
+
+
+def _fold(spark, data_dir, grain, purpose, first_run_batches=None):
+    from ledgerlens.session import scratch_path
+    from ledgerlens.streaming import incremental, landing
+    state = scratch_path(spark, purpose)
+    lines = src.require_fields(src.lines_at(spark, data_dir))
+    order = landing.batch_ids(src.batches_at(spark, data_dir))
+    if first_run_batches is not None:
+        # A run that stops early; the next run resumes after its last batch.
+        incremental.run(spark, lines, order, state, grain, max_batches=first_run_batches)
+    incremental.run(spark, lines, order, state, grain)
+    return incremental.published(spark, state, grain)
+
+
+def incremental_batch_merge(spark, data_dir):
+    return _fold(spark, data_dir, "day", "incremental-daily")
+
+
+def restart_after_stop(spark, data_dir):
+    return _fold(spark, data_dir, "month", "restart-monthly", first_run_batches=1)
+
+
+# ---- approximate and iterative ----------------------------------------------
+def approx_daily_orders(spark, data_dir):
+    from ledgerlens.operators import approx
+    return approx.approx_daily_orders(_m(spark, data_dir).kept)
+
+
+def approx_product_customers(spark, data_dir):
+    from ledgerlens.operators import approx
+    return approx.approx_product_customers(_m(spark, data_dir).kept)
+
+
+def approx_customer_value_quantiles(spark, data_dir):
+    from ledgerlens.operators import approx
+    return approx.approx_customer_quantiles(_m(spark, data_dir).rfm)
+
+
+def customer_recluster_iterations(spark, data_dir):
+    from ledgerlens.operators.recluster import recluster_iterations
+    from ledgerlens.streaming import landing
+    m = _m(spark, data_dir)
+    return recluster_iterations(m.raw, landing.batch_ids(m.batches), m.labels, PARAMS)
