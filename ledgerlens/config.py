@@ -27,7 +27,9 @@ class Params:
     restarts_final: int = 30
     silhouette_sample: int = 2500
     kmeans_max_iter: int = 50
-    kmeans_tol: float = 1e-6
+    kmeans_tol: float = 1e-4
+    # Concurrent K-Means fits (restarts) submitted from the driver.
+    kmeans_threads: int = 12
 
     # Risk score weights and bands.
     weight_recency: float = 0.5

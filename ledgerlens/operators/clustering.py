@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,8 +51,9 @@ def scaled_features(rfm: DataFrame) -> DataFrame:
 def _vectors(features: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(features.sparkSession)
     v = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
-    # A short lineage for the many passes of the fits.
-    return v.checkpoint(eager=True)
+    # A short lineage for the many passes of the fits, kept in memory so the
+    # concurrent fits share one cached copy (lost blocks re-read the checkpoint).
+    return v.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _fit(vec: DataFrame, k: int, seed: int, params: Params):
@@ -61,10 +63,11 @@ def _fit(vec: DataFrame, k: int, seed: int, params: Params):
     return model.summary.trainingCost, model
 
 
-def best_of_restarts(vec: DataFrame, k: int, seed: int, restarts: int, params: Params, threads: int = 4):
+def best_of_restarts(vec: DataFrame, k: int, seed: int, restarts: int, params: Params, threads: int | None = None):
     """The fit with the lowest cost over seeds seed, seed+1, ...; ties to the
     smaller seed so the result does not depend on thread timing."""
     seeds = [seed + i for i in range(max(restarts, 1))]
+    threads = threads or params.kmeans_threads
     with ThreadPoolExecutor(max_workers=min(threads, len(seeds))) as pool:
         fits = list(pool.map(lambda s: (s,) + _fit(vec, k, s, params), seeds))
     best = min(fits, key=lambda t: (t[1], t[0]))
@@ -223,11 +226,26 @@ def canonical_labels(labelled: DataFrame) -> DataFrame:
 
 
 def k_sweep(features: DataFrame, params: Params) -> DataFrame:
+    """(k, silhouette_sampled, seed_stability_ari, inertia) for each candidate k.
+
+    Every fit of the sweep (each k, both seeds, all restarts) is submitted to
+    one thread pool so the cluster stays busy while individual fits finish.
+    """
     vec = _vectors(features)
+    jobs = [(k, base, base + i) for k in params.k_candidates
+            for base in (params.seed, params.stability_seed)
+            for i in range(max(params.restarts_evaluate, 1))]
+    with ThreadPoolExecutor(max_workers=params.kmeans_threads) as pool:
+        fits = list(pool.map(lambda j: j + _fit(vec, j[0], j[2], params), jobs))
+    best = {}
+    for k, base, seed, cost, model in fits:
+        cur = best.get((k, base))
+        if cur is None or (cost, seed) < (cur[0], cur[1]):
+            best[(k, base)] = (cost, seed, model)
     rows = []
     for k in params.k_candidates:
-        m1 = best_of_restarts(vec, k, params.seed, params.restarts_evaluate, params)
-        m2 = best_of_restarts(vec, k, params.stability_seed, params.restarts_evaluate, params)
+        m1 = best[(k, params.seed)][2]
+        m2 = best[(k, params.stability_seed)][2]
         l1 = label_with_model(vec, m1)
         both = l1.join(m2.transform(vec).select("customer_key", F.col("label").alias("label2")), "customer_key")
         rows.append((k, sampled_silhouette(l1, params.silhouette_sample, params.seed),

@@ -10,6 +10,8 @@ map-side partial aggregate instead of landing whole in one task.  Normalising
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +83,20 @@ FACT_COLUMNS = ("sheet_id", "invoice", "stock_code", "description", "quantity",
                 "invoice_date", "unit_price", "customer_id", "country")
 
 
+def _row_rank(sheet: Column, file: Column, pos: Column) -> Column:
+    """Sortable identity of a physical row as one decimal(38,0):
+    sheet_id, then a 15-digit hash of the file path, then the row position.
+
+    A single fixed-width value keeps the keeper aggregate hash-based (a struct
+    minimum would force a sort-based aggregate) and makes the join key one
+    column.
+    """
+    file_key = F.pmod(F.xxhash64(file), F.lit(10 ** 15)).cast("decimal(38,0)")
+    return (sheet.cast("decimal(38,0)") * F.lit(Decimal(10 ** 30))
+            + file_key * F.lit(Decimal(10 ** 15))
+            + pos.cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
 def classify_lines(raw_with_id: DataFrame) -> DataFrame:
     """Every raw line, normalised, classified and flagged; repeats included.
 
@@ -90,14 +106,12 @@ def classify_lines(raw_with_id: DataFrame) -> DataFrame:
     is found by a partial-aggregating groupBy and joined back on the unique row
     identity, so no key of the join is skewed.
     """
-    keepers = (raw_with_id.groupBy(*LINE_COLUMNS)
-               .agg(F.min(F.struct("sheet_id", "line_file", "line_pos")).alias("k"))
-               .select(F.col("k.line_file").alias("line_file"),
-                       F.col("k.line_pos").alias("line_pos"),
-                       F.lit(True).alias("_kept")))
-    flagged = (raw_with_id.join(keepers, ["line_file", "line_pos"], "left")
+    ranked = raw_with_id.withColumn("_row", _row_rank(F.col("sheet_id"), F.col("line_file"), F.col("line_pos")))
+    keepers = (ranked.groupBy(*LINE_COLUMNS).agg(F.min("_row").alias("_row"))
+               .select("_row", F.lit(True).alias("_kept")))
+    flagged = (ranked.join(keepers, "_row", "left")
                .withColumn("is_duplicate", F.col("_kept").isNull())
-               .drop("_kept", "line_file", "line_pos"))
+               .drop("_kept", "_row", "line_file", "line_pos"))
     fact = normalise(flagged)
     return fact.select(
         *FACT_COLUMNS,

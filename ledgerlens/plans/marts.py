@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +50,12 @@ class Marts:
     def kept(self) -> DataFrame:
         k = lines.kept_lines(self.raw)
         if self.materialise:
+            # The full run reads the fact for every mart: write it once.
             ensure_checkpoint_dir(self.spark)
-            k = k.checkpoint(eager=True)
-        return k
+            return k.checkpoint(eager=True)
+        # Reused by several actions of one job (subqueries, checkpoints);
+        # evicted blocks are recomputed from the (deterministic) lineage.
+        return k.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def raw_rows(self):
@@ -60,7 +64,7 @@ class Marts:
     # ---- orders and series --------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:
-        return sales.order_facts(self.kept)
+        return sales.order_facts(self.kept).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def daily(self) -> DataFrame:

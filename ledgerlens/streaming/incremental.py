@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.lines import distinct_lines, normalise
 from ledgerlens.sources.lines import LINE_COLUMNS
-from ledgerlens.streaming.streams import GRAINS, _grain_of
+from ledgerlens.streaming.streams import _grain_of, grain_of_line
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -68,7 +68,7 @@ def merge_batch(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir:
     step(batch_id, "seen")
     fresh = spark.read.parquet(f"{state_dir}/seen/batch={batch_id}").withColumns(
         {"sheet_id": F.lit(batch_id).cast("bigint"), "copies": F.lit(1).cast("bigint")})
-    sale = normalise(fresh).filter(F.col("is_sale")).withColumn("_g", GRAINS[grain])
+    sale = normalise(fresh).filter(F.col("is_sale")).withColumn("_g", grain_of_line(grain))
     (sale.groupBy("_g").agg(F.sum("line_value").alias("revenue"), F.sum("quantity").alias("units"),
                             F.count(F.lit(1)).alias("lines"))
      .write.mode("overwrite").parquet(f"{state_dir}/parts/{grain}/batch={batch_id}"))
