@@ -26,10 +26,8 @@ class Params:
     restarts_evaluate: int = 20
     restarts_final: int = 30
     silhouette_sample: int = 2500
-    kmeans_max_iter: int = 50
+    kmeans_max_iter: int = 30
     kmeans_tol: float = 1e-4
-    # Concurrent K-Means fits (restarts) submitted from the driver.
-    kmeans_threads: int = 12
 
     # Risk score weights and bands.
     weight_recency: float = 0.5

@@ -1,30 +1,25 @@
 """Customer segmentation: scaled RFM features, K-Means with restarts, k sweep,
 canonical cluster numbering, profiles, silhouette and seed stability.
 
-K-Means is Spark ML's distributed implementation.  Each fit has one
-initialisation, so a run of ``restarts`` fits with consecutive seeds keeps the
-lowest within-cluster sum of squares; fits run concurrently from a small thread
-pool on one checkpointed feature table.
+Restarts (consecutive seeds, lowest within-cluster sum of squares wins) run
+together in :mod:`ledgerlens.operators.kmeans`, one pass over the customers
+per Lloyd step for all of them.
 """
 
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.config import Params
+from ledgerlens.operators.kmeans import MultiStartKMeans, best_of, nearest_label
 from ledgerlens.operators.ranking import exact_quantiles
-from ledgerlens.session import ensure_checkpoint_dir
 
 FEATURES = ("f_recency", "f_frequency", "f_monetary")
 RAW = {"f_recency": "recency", "f_frequency": "frequency_orders", "f_monetary": "monetary_value"}
@@ -48,30 +43,25 @@ def scaled_features(rfm: DataFrame) -> DataFrame:
     return logs.select("customer_key", "monetary_value", *cols)
 
 
-def _vectors(features: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(features.sparkSession)
-    v = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
-    # A short lineage for the many passes of the fits, kept in memory so the
-    # concurrent fits share one cached copy (lost blocks re-read the checkpoint).
-    return v.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+def fit_restarts(features: DataFrame, k: int, seed_sets: list[list[int]], params: Params):
+    """Best (lowest cost) centres within each seed set; all restarts of the
+    union of the sets run together (shared seeds run once)."""
+    model = MultiStartKMeans(features, "customer_key", list(FEATURES))
+    try:
+        seeds = sorted(set().union(*map(set, seed_sets)))
+        res = model.fit(k, seeds, params.kmeans_max_iter, params.kmeans_tol)
+    finally:
+        model.release()
+    return [best_of(res, s) for s in seed_sets]
 
 
-def _fit(vec: DataFrame, k: int, seed: int, params: Params):
-    km = KMeans(k=k, seed=seed, maxIter=params.kmeans_max_iter, tol=params.kmeans_tol,
-                featuresCol="features", predictionCol="label")
-    model = km.fit(vec)
-    return model.summary.trainingCost, model
+def _seeds(base: int, restarts: int) -> list[int]:
+    return [base + i for i in range(max(restarts, 1))]
 
 
-def best_of_restarts(vec: DataFrame, k: int, seed: int, restarts: int, params: Params, threads: int | None = None):
-    """The fit with the lowest cost over seeds seed, seed+1, ...; ties to the
-    smaller seed so the result does not depend on thread timing."""
-    seeds = [seed + i for i in range(max(restarts, 1))]
-    threads = threads or params.kmeans_threads
-    with ThreadPoolExecutor(max_workers=min(threads, len(seeds))) as pool:
-        fits = list(pool.map(lambda s: (s,) + _fit(vec, k, s, params), seeds))
-    best = min(fits, key=lambda t: (t[1], t[0]))
-    return best[2]
+def label_with_centres(features: DataFrame, centres) -> DataFrame:
+    return features.select("customer_key", "monetary_value", *FEATURES,
+                           nearest_label(centres, list(FEATURES)).alias("label"))
 
 
 def inertia(labelled: DataFrame) -> float:
@@ -212,10 +202,6 @@ def reference_sample(labelled: DataFrame, per_cluster: int, seed: int) -> tuple[
     return chosen.drop("_u", "_r").toPandas(), sizes
 
 
-def label_with_model(vec: DataFrame, model) -> DataFrame:
-    return model.transform(vec).select("customer_key", "monetary_value", *FEATURES, "label")
-
-
 def canonical_labels(labelled: DataFrame) -> DataFrame:
     """Renumber clusters 0..k-1 by ascending mean monetary value of members."""
     means = (labelled.groupBy("label").agg(F.avg("monetary_value").alias("m")).collect())
@@ -228,26 +214,16 @@ def canonical_labels(labelled: DataFrame) -> DataFrame:
 def k_sweep(features: DataFrame, params: Params) -> DataFrame:
     """(k, silhouette_sampled, seed_stability_ari, inertia) for each candidate k.
 
-    Every fit of the sweep (each k, both seeds, all restarts) is submitted to
-    one thread pool so the cluster stays busy while individual fits finish.
+    For each k the restarts of both seeds run in one multi-start fit.
     """
-    vec = _vectors(features)
-    jobs = [(k, base, base + i) for k in params.k_candidates
-            for base in (params.seed, params.stability_seed)
-            for i in range(max(params.restarts_evaluate, 1))]
-    with ThreadPoolExecutor(max_workers=params.kmeans_threads) as pool:
-        fits = list(pool.map(lambda j: j + _fit(vec, j[0], j[2], params), jobs))
-    best = {}
-    for k, base, seed, cost, model in fits:
-        cur = best.get((k, base))
-        if cur is None or (cost, seed) < (cur[0], cur[1]):
-            best[(k, base)] = (cost, seed, model)
+    feats = features.checkpoint(eager=True)
     rows = []
     for k in params.k_candidates:
-        m1 = best[(k, params.seed)][2]
-        m2 = best[(k, params.stability_seed)][2]
-        l1 = label_with_model(vec, m1)
-        both = l1.join(m2.transform(vec).select("customer_key", F.col("label").alias("label2")), "customer_key")
+        (_, _, c1), (_, _, c2) = fit_restarts(
+            feats, k, [_seeds(params.seed, params.restarts_evaluate),
+                       _seeds(params.stability_seed, params.restarts_evaluate)], params)
+        l1 = label_with_centres(feats, c1)
+        both = l1.withColumn("label2", nearest_label(c2, list(FEATURES)))
         rows.append((k, sampled_silhouette(l1, params.silhouette_sample, params.seed),
                      adjusted_rand_index(both, "label", "label2"), inertia(l1)))
     spark = features.sparkSession
@@ -257,9 +233,9 @@ def k_sweep(features: DataFrame, params: Params) -> DataFrame:
 def segment_assignments(features: DataFrame, labels: DataFrame, params: Params) -> DataFrame:
     """customer_key, cluster_id (0..k-1 by ascending mean value), segment,
     plus the features (for silhouette) and monetary value."""
-    vec = _vectors(features)
-    model = best_of_restarts(vec, params.k_selected, params.seed, params.restarts_final, params)
-    lab = canonical_labels(label_with_model(vec, model))
+    feats = features.checkpoint(eager=True)
+    [(_, _, centres)] = fit_restarts(feats, params.k_selected, [_seeds(params.seed, params.restarts_final)], params)
+    lab = canonical_labels(label_with_centres(feats, centres))
     names = F.broadcast(labels.select(F.col("cluster_id").cast("int").alias("cluster_id"), "segment"))
     return lab.join(names, "cluster_id", "left")
 

@@ -17,18 +17,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import Params
 from ledgerlens.operators import clustering, customers, sales
+from ledgerlens.operators.kmeans import nearest_label
 from ledgerlens.operators.lines import kept_lines
 
 FEATURES = clustering.FEATURES
 
 
 def _nearest(centres: list[tuple[float, float, float]]) -> Column:
-    dists = [sum((F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(FEATURES)) for c in centres]
-    best = F.least(*dists) if len(dists) > 1 else dists[0]
-    expr = None
-    for i, d in enumerate(dists):
-        expr = F.when(d == best, F.lit(i)) if expr is None else expr.when(d == best, F.lit(i))
-    return expr.cast("int")
+    return nearest_label(centres, list(FEATURES))
 
 
 def lloyd(features: DataFrame, centres: list[tuple[float, float, float]], max_iter: int, tol: float):

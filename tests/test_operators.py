@@ -184,3 +184,33 @@ def test_scaled_features_have_unit_population_deviation(spark):
     for c in clustering.FEATURES:
         assert abs(f[c].mean()) < 1e-9
         assert abs(f[c].std(ddof=0) - 1) < 1e-9
+
+
+def _numpy_best_cost(x, k, starts=60, seed=0):
+    rng = np.random.default_rng(seed)
+    best = np.inf
+    for _ in range(starts):
+        c = x[rng.choice(len(x), k, replace=False)]
+        for _ in range(100):
+            lab = ((x[:, None, :] - c[None]) ** 2).sum(2).argmin(1)
+            new = np.array([x[lab == j].mean(0) if (lab == j).any() else c[j] for j in range(k)])
+            if np.allclose(new, c):
+                break
+            c = new
+        best = min(best, ((x - c[lab]) ** 2).sum())
+    return best
+
+
+def test_multi_start_kmeans_reaches_best_cost(spark):
+    from ledgerlens.operators.kmeans import MultiStartKMeans, best_of
+    rng = np.random.default_rng(11)
+    x = np.vstack([rng.normal(c, 0.6, size=(60, 3)) for c in ((0, 0, 0), (3, 0, 1), (0, 4, 2), (5, 5, 5))])
+    pdf = pd.DataFrame({"customer_key": [f"C{i:05d}" for i in range(len(x))],
+                        "f_recency": x[:, 0], "f_frequency": x[:, 1], "f_monetary": x[:, 2]})
+    model = MultiStartKMeans(spark.createDataFrame(pdf), "customer_key", list(clustering.FEATURES))
+    res = model.fit(4, list(range(42, 52)), max_iter=50, tol=1e-8)
+    seed, cost, centres = best_of(res, list(range(42, 52)))
+    assert cost <= _numpy_best_cost(x, 4) * 1.01
+    # The reported cost is the sum of squared distances to the returned centres.
+    lab = ((x[:, None, :] - centres[None]) ** 2).sum(2).argmin(1)
+    assert math.isclose(cost, ((x - centres[lab]) ** 2).sum(), rel_tol=1e-9)
