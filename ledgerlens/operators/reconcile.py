@@ -35,15 +35,21 @@ def _count(df: DataFrame) -> Column:
 def rfm_rebuild_mismatches(kept: DataFrame, orders: DataFrame, rfm_by_id: DataFrame) -> DataFrame:
     """Customers whose RFM differs from a rebuild out of order_facts.
 
-    A customer named on an invoice that carries a second customer number is
-    credited with its own lines by the line-level RFM but the rebuild credits
-    the invoice to its first customer; such customers are compared on
-    frequency only, everyone else on value, frequency and last purchase.
+    The line-level RFM credits a customer with the lines carrying its number;
+    the rebuild credits a whole invoice to the invoice's customer.  The two
+    differ by design on invoices whose sale lines do not all carry one and the
+    same customer number (a second number, or lines without one), so
+    customers named on such invoices are compared on frequency only; all
+    others on value, frequency and last purchase.
     """
-    s = sale_lines(kept).filter(F.col("customer_id").isNotNull())
-    shared = (s.groupBy("invoice").agg(F.count_distinct("customer_id").alias("n"))
-              .filter(F.col("n") > 1).select("invoice"))
-    touched = s.join(shared, "invoice", "left_semi").select("customer_id").distinct().withColumn("_shared", F.lit(True))
+    s = sale_lines(kept)
+    mixed = (s.groupBy("invoice")
+             .agg(F.count_distinct("customer_id").alias("n"), F.count("customer_id").alias("named"),
+                  F.count(F.lit(1)).alias("lines"))
+             .filter((F.col("n") > 1) | ((F.col("n") == 1) & (F.col("named") < F.col("lines"))))
+             .select("invoice"))
+    touched = (s.filter(F.col("customer_id").isNotNull()).join(mixed, "invoice", "left_semi")
+               .select("customer_id").distinct().withColumn("_shared", F.lit(True)))
     rebuilt = (orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.sum("order_value").alias("e_mon"), F.count(F.lit(1)).alias("e_freq"), F.max("order_date").alias("e_last")))
     j = (rfm_by_id.select("customer_id", "monetary_value", "frequency_orders", "last_purchase")

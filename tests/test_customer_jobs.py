@@ -149,6 +149,7 @@ def test_full_run_publishes_every_output(spark, d):
     assert (out[["kpi_summary", "cancellation_return_summary", "validation_report"]] == 1).all()
 
 
-def test_checks_all_pass(spark, d):
-    c = jobs.reconciliation_checks(spark, d).toPandas()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_checks_all_pass(spark, root, scale):
+    c = jobs.reconciliation_checks(spark, f"{root}/{scale}").toPandas()
     assert len(c) == 13 and c["ok"].all()
