@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 # Codes of postage and carriage lines.
 SERVICE_CODES = ("POST", "DOT", "C2")
 # Description words that mark a postage or delivery line.
-SERVICE_PATTERN = "POSTAGE|CARRIAGE|SHIPPING|DELIVERY"
+SERVICE_WORDS = ("POSTAGE", "CARRIAGE", "SHIPPING", "DELIVERY")
 # Codes of manual, discount, sample, bad-debt, fee, charity and test lines.
 ADJUSTMENT_CODES = ("M", "B", "D", "S", "ADJUST", "ADJUST2", "AMAZONFEE",
                     "BANK CHARGES", "CRUK", "TEST001", "TEST002")
 # Description phrases that mark an adjustment line.
-ADJUSTMENT_PATTERN = "ADJUST BAD DEBT|BANK CHARGES|AMAZON FEE|COMMISSION|DISCOUNT|SAMPLES|THIS IS A TEST"
+ADJUSTMENT_WORDS = ("ADJUST BAD DEBT", "BANK CHARGES", "AMAZON FEE", "COMMISSION", "DISCOUNT", "SAMPLES",
+                    "THIS IS A TEST")
 # Gift voucher codes start with this prefix.
 VOUCHER_PREFIX = "GIFT_"
 
@@ -48,12 +49,21 @@ RECORD_TYPES = (
 _ALL_DIGITS = r"(?U)\A\d+\z"
 
 
+def _mentions(text: Column, words: tuple[str, ...]) -> Column:
+    """Text contains any of the words (plain substring tests, no regex)."""
+    hit = None
+    for w in words:
+        c = text.contains(w)
+        hit = c if hit is None else hit | c
+    return F.coalesce(hit, F.lit(False))
+
+
 def product_class(stock_code: Column, description: Column) -> Column:
     """Service, Adjustment, Gift Voucher or Merchandise; inputs already trimmed."""
     code = F.upper(stock_code)
     desc = F.upper(description)
-    is_service = code.isin(*SERVICE_CODES) | F.coalesce(desc.rlike(SERVICE_PATTERN), F.lit(False))
-    is_adjust = code.isin(*ADJUSTMENT_CODES) | F.coalesce(desc.rlike(ADJUSTMENT_PATTERN), F.lit(False))
+    is_service = code.isin(*SERVICE_CODES) | _mentions(desc, SERVICE_WORDS)
+    is_adjust = code.isin(*ADJUSTMENT_CODES) | _mentions(desc, ADJUSTMENT_WORDS)
     is_voucher = F.coalesce(code.startswith(VOUCHER_PREFIX), F.lit(False))
     return (F.when(F.coalesce(is_service, F.lit(False)), F.lit(SERVICE))
             .when(F.coalesce(is_adjust, F.lit(False)), F.lit(ADJUSTMENT))
