@@ -262,12 +262,28 @@ def cluster_profiles(rfm: DataFrame, segments: DataFrame, params: Params) -> Dat
         F.try_divide(F.col("revenue"), total).alias("revenue_share"))
 
 
-def segment_silhouette(segments: DataFrame, per_cluster: int, seed: int) -> DataFrame:
-    """Per-cluster and overall mean silhouette of the final assignment."""
+def segment_silhouette(segments: DataFrame, per_cluster: int, seed: int, max_points: int = 200_000) -> DataFrame:
+    """Per-cluster and overall mean silhouette of the final assignment.
+
+    Scores every customer when there are at most ``max_points`` of them,
+    otherwise a seeded uniform sample of about that many (the mean of a
+    uniform sample estimates the mean of all); ``customers`` is always the
+    true cluster size.  Each scored point is compared with a bounded
+    per-cluster reference sample.
+    """
     labelled = segments.select("customer_key", F.col("cluster_id").alias("label"), *FEATURES)
     ref, sizes = reference_sample(labelled, per_cluster, seed)
-    s = silhouette_points(labelled, ref, sizes)
-    per = s.groupBy("label").agg(F.count(F.lit(1)).alias("customers"), F.avg("silhouette").alias("mean_silhouette"))
-    allrow = s.agg(F.count(F.lit(1)).alias("customers"), F.avg("silhouette").alias("mean_silhouette"))
+    n = sum(sizes.values())
+    points = labelled
+    if n > max_points:
+        u = (F.abs(F.xxhash64(F.col("customer_key"), F.lit(seed + 1))) % 1_000_000_007) / 1_000_000_007.0
+        points = labelled.filter(u < max_points / n)
+    s = silhouette_points(points, ref, sizes)
+    per = s.groupBy("label").agg(F.avg("silhouette").alias("mean_silhouette"))
+    counts = segments.sparkSession.createDataFrame(list(sizes.items()), "label int, customers long")
+    # One row per cluster (k rows): bounded broadcast.
+    per = per.join(F.broadcast(counts), "label")
+    allrow = s.agg(F.avg("silhouette").alias("mean_silhouette"))
     return (per.select(F.col("label").cast("int").alias("cluster_id"), "customers", "mean_silhouette")
-            .unionByName(allrow.select(F.lit(None).cast("int").alias("cluster_id"), "customers", "mean_silhouette")))
+            .unionByName(allrow.select(F.lit(None).cast("int").alias("cluster_id"),
+                                       F.lit(n).cast("bigint").alias("customers"), "mean_silhouette")))

@@ -153,3 +153,26 @@ def test_full_run_publishes_every_output(spark, d):
 def test_checks_all_pass(spark, root, scale):
     c = jobs.reconciliation_checks(spark, f"{root}/{scale}").toPandas()
     assert len(c) == 13 and c["ok"].all()
+
+
+def test_sampled_silhouette_close_to_exact(spark, root):
+    """Scoring a uniform sample of points estimates the exact mean."""
+    from ledgerlens.operators import clustering
+    from ledgerlens.plans.marts import Marts
+    m = Marts(spark, f"{root}/sf0.1")
+    seg = m.segments_full
+    got = clustering.segment_silhouette(seg, 4000, 42, max_points=1000).toPandas()
+    p = seg.select("cluster_id", *clustering.FEATURES).toPandas()
+    x = p[list(clustering.FEATURES)].to_numpy()
+    lab = p["cluster_id"].to_numpy()
+    s = np.zeros(len(x))
+    for i in range(len(x)):
+        dist = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        own = lab == lab[i]
+        if own.sum() > 1:
+            a = dist[own].sum() / (own.sum() - 1)
+            b = min(dist[lab == c].mean() for c in set(lab) if c != lab[i])
+            s[i] = (b - a) / max(a, b)
+    overall = got[got["cluster_id"].isna()]
+    assert overall["customers"].iloc[0] == len(x)
+    assert abs(overall["mean_silhouette"].iloc[0] - s.mean()) <= 0.02
