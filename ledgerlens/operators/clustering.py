@@ -107,6 +107,40 @@ def _sample_by_hash(df: DataFrame, n: int, seed: int) -> DataFrame:
             .orderBy("_h", "customer_key").limit(n).drop("_h"))
 
 
+def _silhouette_block(x: np.ndarray, lab: np.ndarray, in_ref: np.ndarray, rx: np.ndarray,
+                      rl: np.ndarray, sizes: dict[int, int]) -> np.ndarray:
+    """Silhouette of points ``x`` (labels ``lab``) against reference points
+    ``rx`` (labels ``rl``); ``in_ref`` marks points that are themselves in the
+    reference (their zero self-distance is left out); ``sizes`` are the true
+    cluster sizes (a singleton cluster scores 0)."""
+    labels = np.array(sorted(sizes))
+    onehot = np.stack([(rl == c).astype(float) for c in labels], axis=1)
+    counts = onehot.sum(axis=0)
+    true_size = np.array([sizes[c] for c in labels])
+    own = np.searchsorted(labels, lab)
+    out = np.zeros(len(x))
+    for start in range(0, len(x), 512):
+        sl = slice(start, start + 512)
+        xs, ow, ir = x[sl], own[sl], in_ref[sl]
+        rows = np.arange(len(xs))
+        d = np.sqrt(((xs[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
+        sums = d @ onehot
+        cnt = np.tile(counts, (len(xs), 1))
+        cnt[rows, ow] -= ir.astype(float)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            means = np.where(cnt > 0, sums / np.where(cnt > 0, cnt, 1.0), np.inf)
+        a = means[rows, ow]
+        others = means.copy()
+        others[rows, ow] = np.inf
+        b = others.min(axis=1)
+        m = np.maximum(a, b)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            sil = np.where((m > 0) & np.isfinite(m), (b - a) / m, 0.0)
+        valid = (true_size[ow] > 1) & np.isfinite(a) & np.isfinite(b)
+        out[sl] = np.where(valid, sil, 0.0)
+    return out
+
+
 _SIL_SCHEMA = T.StructType([T.StructField("customer_key", T.StringType()),
                             T.StructField("label", T.IntegerType()),
                             T.StructField("silhouette", T.DoubleType())])
@@ -130,56 +164,63 @@ def silhouette_points(points: DataFrame, reference: pd.DataFrame, sizes: dict[in
 
     def score(batches):
         rx, rl, rk, sz = bc.value
-        labels = np.array(sorted(sz))
-        onehot = np.stack([(rl == c).astype(float) for c in labels], axis=1)
-        counts = onehot.sum(axis=0)
         ref_keys = set(rk.tolist())
-        true_size = np.array([sz[c] for c in labels])
         for pdf in batches:
             if pdf.empty:
                 continue
             x = pdf[list(FEATURES)].to_numpy(dtype=float)
             lab = pdf["label"].to_numpy(dtype=int)
-            own = np.searchsorted(labels, lab)
             in_ref = pdf["customer_key"].isin(ref_keys).to_numpy()
-            out = np.zeros(len(pdf))
-            for start in range(0, len(pdf), 512):
-                sl = slice(start, start + 512)
-                xs, ow, ir = x[sl], own[sl], in_ref[sl]
-                d = np.sqrt(((xs[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
-                sums = d @ onehot
-                cnt = np.tile(counts, (len(xs), 1))
-                cnt[np.arange(len(xs)), ow] -= ir.astype(float)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    means = np.where(cnt > 0, sums / np.where(cnt > 0, cnt, 1.0), np.inf)
-                a = means[np.arange(len(xs)), ow]
-                others = means.copy()
-                others[np.arange(len(xs)), ow] = np.inf
-                b = others.min(axis=1)
-                m = np.maximum(a, b)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    s = np.where((m > 0) & np.isfinite(m), (b - a) / m, 0.0)
-                valid = (true_size[ow] > 1) & np.isfinite(a) & np.isfinite(b)
-                out[sl] = np.where(valid, s, 0.0)
+            out = _silhouette_block(x, lab, in_ref, rx, rl, sz)
             yield pd.DataFrame({"customer_key": pdf["customer_key"], "label": lab.astype("int32"),
                                 "silhouette": out})
 
     return points.select("customer_key", F.col("label").cast("int"), *FEATURES).mapInPandas(score, _SIL_SCHEMA)
 
 
-def sampled_silhouette(labelled: DataFrame, n: int, seed: int) -> float:
-    """Mean silhouette over a seeded sample of min(n, rows) points, computed
-    among the sample itself."""
-    sample = _sample_by_hash(labelled.select("customer_key", "label", *FEATURES), n, seed)
+_MULTI_SIL = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("total", T.DoubleType()),
+                           T.StructField("n", T.LongType())])
+
+
+def sampled_silhouettes(features: DataFrame, centres_by_k: dict, n: int, seed: int) -> dict[int, float]:
+    """Mean silhouette, for each k, over one seeded sample of min(n, rows)
+    customers, computed among the sample itself (as a sampled silhouette
+    score).  The sample (bounded by n) is broadcast; one pass scores every k."""
+    sample = _sample_by_hash(features.select("customer_key", *FEATURES), n, seed)
     ref = sample.toPandas()
     if ref.empty:
-        return float("nan")
-    sizes = ref.groupby("label").size().to_dict()
-    if len(sizes) < 2:
-        return 0.0
-    pts = labelled.sparkSession.createDataFrame(ref)
-    s = silhouette_points(pts, ref, {int(k): int(v) for k, v in sizes.items()})
-    return float(s.agg(F.avg("silhouette")).first()[0])
+        return {k: float("nan") for k in centres_by_k}
+    rx = ref[list(FEATURES)].to_numpy(dtype=float)
+    ref_labels = {k: ((rx[:, None, :] - np.asarray(c)[None]) ** 2).sum(axis=2).argmin(axis=1)
+                  for k, c in centres_by_k.items()}
+    spark = features.sparkSession
+    bc = spark.sparkContext.broadcast((rx, ref_labels, ref["customer_key"].to_numpy()))
+    centres = {k: np.asarray(c) for k, c in centres_by_k.items()}
+
+    def score(batches):
+        x_ref, labs, keys = bc.value
+        pos = {key: i for i, key in enumerate(keys)}
+        totals = {k: [0.0, 0] for k in labs}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[list(FEATURES)].to_numpy(dtype=float)
+            in_ref = pdf["customer_key"].map(pos).notna().to_numpy()
+            for k, rl in labs.items():
+                lab = ((x[:, None, :] - centres[k][None]) ** 2).sum(axis=2).argmin(axis=1)
+                sizes = {int(c): int((rl == c).sum()) for c in np.unique(rl)}
+                if len(sizes) < 2:
+                    continue
+                sil = _silhouette_block(x, lab, in_ref, x_ref, rl, sizes)
+                totals[k][0] += float(sil.sum())
+                totals[k][1] += len(sil)
+        yield pd.DataFrame({"k": list(totals), "total": [v[0] for v in totals.values()],
+                            "n": [v[1] for v in totals.values()]})
+
+    pts = spark.createDataFrame(ref)
+    rows = pts.mapInPandas(score, _MULTI_SIL).groupBy("k").agg(F.sum("total").alias("t"), F.sum("n").alias("n")).collect()
+    out = {int(r["k"]): (r["t"] / r["n"] if r["n"] else 0.0) for r in rows}
+    return {k: out.get(k, 0.0) for k in centres_by_k}
 
 
 def reference_sample(labelled: DataFrame, per_cluster: int, seed: int) -> tuple[pd.DataFrame, dict[int, int]]:
@@ -214,18 +255,28 @@ def canonical_labels(labelled: DataFrame) -> DataFrame:
 def k_sweep(features: DataFrame, params: Params) -> DataFrame:
     """(k, silhouette_sampled, seed_stability_ari, inertia) for each candidate k.
 
-    For each k the restarts of both seeds run in one multi-start fit.
+    Every restart of every k (both seeds) advances in the same passes.
     """
     feats = features.checkpoint(eager=True)
+    sets = {base: _seeds(base, params.restarts_evaluate) for base in (params.seed, params.stability_seed)}
+    runs = [(k, s) for k in params.k_candidates for base in sets for s in sets[base]]
+    model = MultiStartKMeans(feats, "customer_key", list(FEATURES))
+    try:
+        res = model.fit_many(runs, params.kmeans_max_iter, params.kmeans_tol)
+    finally:
+        model.release()
+    best = {}
+    for k in params.k_candidates:
+        for base, seeds in sets.items():
+            seed = min(seeds, key=lambda s: (res[(k, s)][0], s))
+            best[(k, base)] = res[(k, seed)][1]
+    sil = sampled_silhouettes(feats, {k: best[(k, params.seed)] for k in params.k_candidates},
+                              params.silhouette_sample, params.seed)
     rows = []
     for k in params.k_candidates:
-        (_, _, c1), (_, _, c2) = fit_restarts(
-            feats, k, [_seeds(params.seed, params.restarts_evaluate),
-                       _seeds(params.stability_seed, params.restarts_evaluate)], params)
-        l1 = label_with_centres(feats, c1)
-        both = l1.withColumn("label2", nearest_label(c2, list(FEATURES)))
-        rows.append((k, sampled_silhouette(l1, params.silhouette_sample, params.seed),
-                     adjusted_rand_index(both, "label", "label2"), inertia(l1)))
+        l1 = label_with_centres(feats, best[(k, params.seed)])
+        both = l1.withColumn("label2", nearest_label(best[(k, params.stability_seed)], list(FEATURES)))
+        rows.append((k, sil[k], adjusted_rand_index(both, "label", "label2"), inertia(l1)))
     spark = features.sparkSession
     return spark.createDataFrame(rows, "k int, silhouette_sampled double, seed_stability_ari double, inertia double")
 

@@ -70,10 +70,12 @@ class MultiStartKMeans:
     def _x(self, pdf: pd.DataFrame) -> np.ndarray:
         return pdf[self.features].to_numpy(dtype=np.float64)
 
-    def _init(self, k: int, seeds: list[int]) -> np.ndarray:
+    def _init(self, ks: np.ndarray, seeds: list[int]) -> np.ndarray:
+        """k-means++ centres for every restart r (ks[r] centres, padded)."""
         feats, key = self.features, self.key
-        centres = np.zeros((len(seeds), 0, len(feats)))
-        for step in range(k):
+        R, kmax = len(seeds), int(ks.max())
+        centres = np.zeros((R, 0, len(feats)))
+        for step in range(kmax):
             bc = self.spark.sparkContext.broadcast(centres)
 
             def pick(batches, step=step):
@@ -85,6 +87,8 @@ class MultiStartKMeans:
                     x = pdf[feats].to_numpy(dtype=np.float64)
                     kh = pd.util.hash_array(pdf[key].astype(str).to_numpy()).astype(np.uint64)
                     for r, seed in enumerate(seeds):
+                        if ks[r] <= step:
+                            continue
                         u = _uniform(kh, seed, step)
                         if step == 0:
                             w = u
@@ -101,22 +105,25 @@ class MultiStartKMeans:
             rows = (self.points.mapInPandas(pick, _PICK).groupBy("r")
                     .agg(F.min_by("x", "w").alias("x")).collect())
             chosen = {int(row["r"]): row["x"] for row in rows}
-            nxt = np.zeros((len(seeds), step + 1, len(feats)))
-            for r in range(len(seeds)):
+            nxt = np.zeros((R, step + 1, len(feats)))
+            for r in range(R):
                 nxt[r, :step] = centres[r]
-                # Fewer distinct points than k: repeat the last centre.
+                # Fewer distinct points than k (or k reached): repeat the last centre.
                 nxt[r, step] = chosen.get(r, centres[r][-1] if step else np.zeros(len(feats)))
             centres = nxt
         return centres
 
-    def _step(self, centres: np.ndarray):
-        """One pass: counts, sums and squared errors per (restart, cluster)."""
+    def _step(self, centres: np.ndarray, valid: np.ndarray):
+        """One pass: counts, sums and squared errors per (restart, cluster);
+        clusters beyond a restart's k (``valid`` false) take no points."""
         feats = self.features
         R, k, d = centres.shape
-        bc = self.spark.sparkContext.broadcast(centres)
+        bc = self.spark.sparkContext.broadcast((centres, valid))
 
         def partial(batches):
-            c = bc.value.reshape(R * k, d)
+            cen, ok = bc.value
+            c = cen.reshape(R * k, d)
+            mask = np.where(ok.reshape(R * k), 0.0, np.inf)
             n = np.zeros(R * k, dtype=np.int64)
             s = np.zeros((R * k, d))
             sse = np.zeros(R * k)
@@ -124,9 +131,9 @@ class MultiStartKMeans:
                 if pdf.empty:
                     continue
                 x = pdf[feats].to_numpy(dtype=np.float64)
-                for start in range(0, len(x), 4096):
-                    xs = x[start:start + 4096]
-                    d2 = ((xs[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).reshape(len(xs), R, k)
+                for start in range(0, len(x), 2048):
+                    xs = x[start:start + 2048]
+                    d2 = (((xs[:, None, :] - c[None, :, :]) ** 2).sum(axis=2) + mask).reshape(len(xs), R, k)
                     lab = d2.argmin(axis=2)
                     idx = (np.arange(R)[None, :] * k + lab).ravel()
                     n += np.bincount(idx, minlength=R * k)
@@ -153,26 +160,34 @@ class MultiStartKMeans:
             sse[r] += row["sse"]
         return n, sums, sse
 
-    def fit(self, k: int, seeds: list[int], max_iter: int = 50, tol: float = 1e-4):
-        """Returns {seed: (cost, centres)} after Lloyd steps to convergence.
+    def fit_many(self, runs: list[tuple[int, int]], max_iter: int = 50, tol: float = 1e-4):
+        """Fit every (k, seed) run together; returns {(k, seed): (cost, centres)}.
 
-        A restart has converged when the squared centre movement summed over
-        its clusters is at most ``tol`` (features are standardised, so this is
-        relative to unit variance); converged restarts keep their centres.
+        A run has converged when the squared centre movement summed over its
+        clusters is at most ``tol`` (features are standardised, so this is
+        relative to unit variance); converged runs keep their centres.
         """
-        centres = self._init(k, seeds)
-        active = np.ones(len(seeds), dtype=bool)
+        runs = list(dict.fromkeys(runs))
+        ks = np.array([k for k, _ in runs])
+        centres = self._init(ks, [s for _, s in runs])
+        valid = np.arange(centres.shape[1])[None, :] < ks[:, None]
+        active = np.ones(len(runs), dtype=bool)
         for _ in range(max_iter):
-            n, sums, _ = self._step(centres)
+            n, sums, _ = self._step(centres, valid)
             new = np.where(n[:, :, None] > 0, sums / np.maximum(n, 1)[:, :, None], centres)
-            shift = ((new - centres) ** 2).sum(axis=(1, 2))
+            shift = (((new - centres) ** 2).sum(axis=2) * valid).sum(axis=1)
             new[~active] = centres[~active]
             centres = new
             active &= shift > tol
             if not active.any():
                 break
-        _, _, cost = self._step(centres)
-        return {seed: (float(cost[r]), centres[r]) for r, seed in enumerate(seeds)}
+        _, _, cost = self._step(centres, valid)
+        return {run: (float(cost[r]), centres[r, :run[0]]) for r, run in enumerate(runs)}
+
+    def fit(self, k: int, seeds: list[int], max_iter: int = 50, tol: float = 1e-4):
+        """Returns {seed: (cost, centres)} for restarts of one k."""
+        res = self.fit_many([(k, s) for s in seeds], max_iter, tol)
+        return {s: res[(k, s)] for s in seeds}
 
     def release(self) -> None:
         self.points.unpersist()
