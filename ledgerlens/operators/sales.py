@@ -53,20 +53,25 @@ def order_facts(kept: DataFrame) -> DataFrame:
     )
 
 
-def _series(kept: DataFrame, orders: DataFrame, grain: str) -> DataFrame:
-    """Revenue by each line's own day/month; orders by the invoice's last date."""
-    lines = sale_lines(kept).groupBy(grain).agg(*_sales_measures())
-    counts = orders.groupBy(grain).agg(F.count(F.lit(1)).alias("sales_orders"))
+def _series(kept: DataFrame, grain: str) -> DataFrame:
+    """Revenue by each line's own day/month; orders by the invoice's last date
+    (the order_date of order_facts, recomputed here as a plain max so the plan
+    has no customer/country pick)."""
+    sale = sale_lines(kept)
+    lines = sale.groupBy(grain).agg(*_sales_measures())
+    last = sale.groupBy("invoice").agg(F.max("invoice_date").alias("_d"))
+    bucket = F.to_date("_d") if grain == "day" else month_of("_d")
+    counts = last.groupBy(bucket.alias(grain)).agg(F.count(F.lit(1)).alias("sales_orders"))
     return (lines.join(counts, grain, "left")
             .select(grain, "sales_revenue", "sales_units", "sales_lines", "sales_orders"))
 
 
-def daily_sales(kept: DataFrame, orders: DataFrame) -> DataFrame:
-    return _series(kept, orders, "day")
+def daily_sales(kept: DataFrame) -> DataFrame:
+    return _series(kept, "day")
 
 
-def monthly_sales(kept: DataFrame, orders: DataFrame) -> DataFrame:
-    return _series(kept, orders, "month")
+def monthly_sales(kept: DataFrame) -> DataFrame:
+    return _series(kept, "month")
 
 
 def product_sales(kept: DataFrame) -> DataFrame:

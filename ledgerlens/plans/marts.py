@@ -68,11 +68,11 @@ class Marts:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return sales.daily_sales(self.kept, self.orders)
+        return sales.daily_sales(self.kept)
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return sales.monthly_sales(self.kept, self.orders)
+        return sales.monthly_sales(self.kept)
 
     # ---- products and markets ------------------------------------------
     @cached_property
