@@ -60,5 +60,6 @@ class Params:
 
     # Physical tuning: rows a side may have to be broadcast.
     broadcast_row_limit: int = 2_000_000
-    # Range partitions used by the distributed running-total helper.
-    rank_partitions: int = 64
+    # Range partitions of the distributed running-total helper; 0 means the
+    # session's spark.sql.shuffle.partitions (sized for the cluster).
+    rank_partitions: int = 0

@@ -17,14 +17,17 @@ from ledgerlens.session import ensure_checkpoint_dir
 
 
 def running_totals(df: DataFrame, order: list[Column], weights: dict[str, Column],
-                   partitions: int = 64) -> DataFrame:
+                   partitions: int = 0) -> DataFrame:
     """Add ``_pos`` (1-based position) and, for each weight, ``<name>`` = the
     inclusive running sum of that weight in the given total order.
 
-    ``order`` must be a total order (end it with a unique key).
+    ``order`` must be a total order (end it with a unique key).  ``partitions``
+    range partitions are used (0: the session's shuffle partitions).
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    if not partitions:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = df.withColumns({f"_w_{k}": v for k, v in weights.items()})
     ranged = (staged.repartitionByRange(partitions, *order)
               .withColumn("_part", F.spark_partition_id())
@@ -51,7 +54,7 @@ def running_totals(df: DataFrame, order: list[Column], weights: dict[str, Column
     return out.drop(*drop)
 
 
-def average_rank_pct(df: DataFrame, value: str, out: str, partitions: int = 64) -> DataFrame:
+def average_rank_pct(df: DataFrame, value: str, out: str, partitions: int = 0) -> DataFrame:
     """Percentile rank with ties sharing their average 1-based rank.
 
     pct = (rows below v + (rows equal to v + 1) / 2) / n.  The running sums run
@@ -68,7 +71,7 @@ def average_rank_pct(df: DataFrame, value: str, out: str, partitions: int = 64)
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: dict[str, float], group: str | None = None,
-                    partitions: int = 64) -> DataFrame:
+                    partitions: int = 0) -> DataFrame:
     """Exact quantiles with linear interpolation (as pandas / numpy default).
 
     For n values sorted ascending, quantile q sits at 0-based position
