@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import Params
+from ledgerlens.functions import fmt
 from ledgerlens.functions.classify import MERCHANDISE
 from ledgerlens.functions.text import in_months
 from ledgerlens.operators.joins import join_null_safe
@@ -203,11 +204,13 @@ def report_tables(sweep: DataFrame, profiles: DataFrame, products: DataFrame, co
     tp = top_n(products, [F.col("sales_revenue").desc(), F.col("stock_code")], 5).select(
         F.lit("top_product").alias("section"), F.col("rank").alias("position"),
         F.col("stock_code").alias("label"), F.col("sales_revenue").alias("value"),
-        F.col("product_description").alias("detail"))
+        F.concat(fmt.product_label(F.col("product_description"), F.col("stock_code")), F.lit(", "),
+                 fmt.money(F.col("sales_revenue"))).alias("detail"))
     tc = top_n(countries, [F.col("sales_revenue").desc(), F.col("country").asc_nulls_last()], 5).select(
         F.lit("top_market").alias("section"), F.col("rank").alias("position"),
         F.col("country").alias("label"), F.col("sales_revenue").alias("value"),
-        F.concat(F.format_number(F.col("revenue_share") * 100, 1), F.lit("% of revenue")).alias("detail"))
+        F.concat(fmt.money(F.col("sales_revenue")), F.lit(", "), fmt.percent(F.col("revenue_share")),
+                 F.lit(" of revenue")).alias("detail"))
     keys = ["gross", "net", "orders", "customers", "aov", "units"]
     kr = core.select(*[F.col(c).cast("double").alias(c) for c in keys]).unpivot([], keys, "label", "value")
     rk = ["comparable_growth", "repeat_customer_rate", "return_line_rate"]

@@ -38,6 +38,39 @@ class ContractError(AssertionError):
     """A consumer-facing table lacks a required column; nothing was published."""
 
 
+class InputError(AssertionError):
+    """The input is empty or holds values the analytics cannot use."""
+
+
+def require_rows(df: DataFrame, what: str) -> None:
+    if df.isEmpty():
+        raise InputError(f"{what} has no rows")
+
+
+def require_finite(df: DataFrame, columns: list[str], what: str) -> None:
+    """Fail when any listed column holds NaN, an infinity or NULL."""
+    bad = None
+    for c in columns:
+        e = F.col(c).isNull() | F.isnan(F.col(c).cast("double")) | (F.abs(F.col(c).cast("double")) == float("inf"))
+        bad = e if bad is None else bad | e
+    if not df.filter(bad).isEmpty():
+        raise InputError(f"{what} holds NaN, infinite or missing values in {columns}")
+
+
+def load_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A published table for a consumer, checked for its required columns."""
+    df = spark.read.parquet(f"{out_dir}/{name}")
+    missing = set(REQUIRED_COLUMNS.get(name, ())) - set(df.columns)
+    if missing:
+        raise ContractError(f"{name} lacks required columns: {sorted(missing)}")
+    return df
+
+
+def load_summary(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A published JSON summary (one row)."""
+    return spark.read.json(f"{out_dir}/{name}.json")
+
+
 def published_tables(m: Marts) -> dict[str, DataFrame]:
     """The sixteen tables, keyed by published name (raw customer ids dropped)."""
     rfm_table = (m.rfm.join(m.segments.select("customer_key", "cluster_id"), "customer_key", "left")
@@ -154,11 +187,18 @@ def validation_report(m: Marts, checks: DataFrame, lineage: DataFrame) -> DataFr
 def run(spark: SparkSession, data_dir: str, out_dir: str, m: Marts | None = None) -> DataFrame:
     """Build, reconcile, check and publish; returns (output_name, rows)."""
     m = m or Marts(spark, data_dir, materialise=True)
+    require_rows(m.raw, "invoice_lines")
+    require_rows(m.batches, "line_batches")
     # The check table is a handful of rows: collect once, gate, and keep the
     # collected rows for the report (no recomputation of the checks).
     rows = reconcile.enforce(m.checks)
     checks = spark.createDataFrame(rows, m.checks.schema)
     tables = published_tables(m)
+    require_finite(tables["clustering_evaluation"], ["silhouette_sampled", "seed_stability_ari", "inertia"],
+                   "clustering evaluation")
+    require_finite(m.features, ["f_recency", "f_frequency", "f_monetary"], "clustering features")
+    require_finite(tables["customer_rfm"], ["recency", "frequency_orders", "monetary_value", "risk_score"],
+                   "customer profiles")
     enforce_contract(contract_check(spark, tables))
     lineage = file_lineage(spark, [table_path(data_dir, "invoice_lines"), table_path(data_dir, "line_batches")])
     summaries = {

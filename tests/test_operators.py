@@ -214,3 +214,20 @@ def test_multi_start_kmeans_reaches_best_cost(spark):
     # The reported cost is the sum of squared distances to the returned centres.
     lab = ((x[:, None, :] - centres[None]) ** 2).sum(2).argmin(1)
     assert math.isclose(cost, ((x - centres[lab]) ** 2).sum(), rel_tol=1e-9)
+
+
+def test_formatting_helpers(spark):
+    from ledgerlens.functions import fmt
+    df = spark.createDataFrame([(1234567.0, 0.1234), (-45600.0, -0.05), (980.4, None), (None, 0.0)],
+                               "v double, p double")
+    got = df.select(fmt.money(F.col("v")).alias("m"), fmt.percent(F.col("p"), signed=True).alias("p")).collect()
+    assert [r["m"] for r in got] == ["£1.23M", "-£45.6K", "£980", "—"]
+    assert [r["p"] for r in got] == ["+12.3%", "-5.0%", "—", "0.0%"]
+
+
+def test_empty_input_is_refused(spark):
+    with pytest.raises(publish.InputError):
+        publish.require_rows(spark.createDataFrame([], LINE_SCHEMA), "invoice_lines")
+    nan = spark.createDataFrame([(1.0,), (float("nan"),)], "x double")
+    with pytest.raises(publish.InputError):
+        publish.require_finite(nan, ["x"], "scores")
