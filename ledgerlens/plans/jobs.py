@@ -9,13 +9,17 @@ when called.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.config import Params
-from ledgerlens.operators import quality, sales, views
+from ledgerlens.operators import approx, customers, kpis, quality, sales, views
 from ledgerlens.operators import lines as line_ops
+from ledgerlens.operators.recluster import recluster_iterations
+from ledgerlens.plans import publish
 from ledgerlens.plans.marts import Marts
+from ledgerlens.session import scratch_path, table_path
 from ledgerlens.sources import lines as src
+from ledgerlens.sources.lineage import file_lineage
+from ledgerlens.streaming import incremental, landing, streams
 
 PARAMS = Params()
 
@@ -146,8 +150,7 @@ def month_spanning_invoices(spark, data_dir):
 
 
 def top_products_share(spark, data_dir):
-    from ledgerlens.operators.kpis import top_products_share as tps
-    return tps(_m(spark, data_dir).product_sales)
+    return kpis.top_products_share(_m(spark, data_dir).product_sales)
 
 
 # ---- customers ------------------------------------------------------------
@@ -172,13 +175,11 @@ def customer_risk(spark, data_dir):
 
 
 def risk_level_counts(spark, data_dir):
-    from ledgerlens.operators.customers import risk_level_counts as rlc
-    return rlc(_m(spark, data_dir).risk)
+    return customers.risk_level_counts(_m(spark, data_dir).risk)
 
 
 def top_customers_share(spark, data_dir):
-    from ledgerlens.operators.kpis import top_customers_share as tcs
-    return tcs(_m(spark, data_dir).rfm)
+    return kpis.top_customers_share(_m(spark, data_dir).rfm)
 
 
 def rfm_scaled_features(spark, data_dir):
@@ -219,9 +220,8 @@ def cancellation_summary(spark, data_dir):
 
 
 def kpi_formulas(spark, data_dir):
-    from ledgerlens.operators.kpis import kpi_formulas as kf
     m = _m(spark, data_dir)
-    return kf(m.kpi_core, m.kpi_rates)
+    return kpis.kpi_formulas(m.kpi_core, m.kpi_rates)
 
 
 def opportunities(spark, data_dir):
@@ -254,9 +254,8 @@ def leading_markets(spark, data_dir):
 
 
 def headline_cards(spark, data_dir):
-    from ledgerlens.operators.kpis import headline_cards as hc
     m = _m(spark, data_dir)
-    return hc(m.kpi_core, m.kpi_rates)
+    return kpis.headline_cards(m.kpi_core, m.kpi_rates)
 
 
 def insight_facts(spark, data_dir):
@@ -331,28 +330,20 @@ def report_tables(spark, data_dir):
 
 # ---- publishing, lineage, validation -------------------------------------
 def full_batch_run(spark, data_dir):
-    from ledgerlens.plans import publish
-    from ledgerlens.session import scratch_path
     return publish.run(spark, data_dir, scratch_path(spark, "published"))
 
 
 def output_contract_check(spark, data_dir):
-    from ledgerlens.plans import publish
     return publish.contract_check(spark, publish.published_tables(_m(spark, data_dir)))
 
 
 def validation_report(spark, data_dir):
-    from ledgerlens.plans import publish
-    from ledgerlens.session import table_path
-    from ledgerlens.sources.lineage import file_lineage
     m = _m(spark, data_dir)
     lineage = file_lineage(spark, [table_path(data_dir, "invoice_lines"), table_path(data_dir, "line_batches")])
     return publish.validation_report(m, m.checks, lineage)
 
 
 def source_file_lineage(spark, data_dir):
-    from ledgerlens.session import table_path
-    from ledgerlens.sources.lineage import file_lineage
     return file_lineage(spark, [table_path(data_dir, "invoice_lines"), table_path(data_dir, "line_batches")])
 
 
@@ -360,8 +351,6 @@ def source_file_lineage(spark, data_dir):
 def _deliver_and_run(spark, data_dir, purpose, run_after_landing):
     """Land each batch (arrival order) in a fresh landing folder under the
     shared checkpoint location and run the job after each delivery."""
-    from ledgerlens.session import scratch_path
-    from ledgerlens.streaming import landing
     base = scratch_path(spark, purpose)
     lines = src.require_fields(src.lines_at(spark, data_dir))
     for b in landing.batch_ids(src.batches_at(spark, data_dir)):
@@ -371,7 +360,6 @@ def _deliver_and_run(spark, data_dir, purpose, run_after_landing):
 
 
 def stream_dedup_lines(spark, data_dir):
-    from ledgerlens.streaming import streams
     holder = {}
 
     def step(landing_dir, state_dir):
@@ -383,7 +371,6 @@ def stream_dedup_lines(spark, data_dir):
 
 
 def _stream_series(spark, data_dir, grain, purpose):
-    from ledgerlens.streaming import streams
     holder = {}
 
     def step(landing_dir, state_dir):
@@ -403,8 +390,6 @@ def stream_hourly_windows(spark, data_dir):
 
 
 def _fold(spark, data_dir, grain, purpose, first_run_batches=None):
-    from ledgerlens.session import scratch_path
-    from ledgerlens.streaming import incremental, landing
     state = scratch_path(spark, purpose)
     lines = src.require_fields(src.lines_at(spark, data_dir))
     order = landing.batch_ids(src.batches_at(spark, data_dir))
@@ -425,22 +410,17 @@ def restart_after_stop(spark, data_dir):
 
 # ---- approximate and iterative ----------------------------------------------
 def approx_daily_orders(spark, data_dir):
-    from ledgerlens.operators import approx
     return approx.approx_daily_orders(_m(spark, data_dir).kept)
 
 
 def approx_product_customers(spark, data_dir):
-    from ledgerlens.operators import approx
     return approx.approx_product_customers(_m(spark, data_dir).kept)
 
 
 def approx_customer_value_quantiles(spark, data_dir):
-    from ledgerlens.operators import approx
     return approx.approx_customer_quantiles(_m(spark, data_dir).rfm)
 
 
 def customer_recluster_iterations(spark, data_dir):
-    from ledgerlens.operators.recluster import recluster_iterations
-    from ledgerlens.streaming import landing
     m = _m(spark, data_dir)
     return recluster_iterations(m.raw, landing.batch_ids(m.batches), m.labels, PARAMS)

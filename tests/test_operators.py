@@ -11,7 +11,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.config import Params
 from ledgerlens.functions.text import trim_ws
 from ledgerlens.operators import clustering, lines, ranking, reconcile
 from ledgerlens.plans import publish
