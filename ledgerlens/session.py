@@ -22,6 +22,8 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Let Spark delete the checkpoint files of DataFrames that are gone.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Streaming de-duplication keeps one key per distinct line: keep that
         # state in RocksDB (on local disk, checkpointed) rather than the heap.
         .config("spark.sql.streaming.stateStore.providerClass",

@@ -120,13 +120,27 @@ def require_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("quantity", F.coalesce(guard.cast("bigint"), F.col("quantity")))
 
 
+def check_headers(batches: DataFrame) -> None:
+    """Every batch must deliver exactly the eight source headers, which map
+    onto the canonical columns.  One row per delivery: a small collect."""
+    for r in batches.select("sheet_id", "delivered_columns").collect():
+        cols = list(r["delivered_columns"] or [])
+        unknown = [c for c in cols if c not in SOURCE_HEADERS]
+        missing = [c for c in SOURCE_HEADERS if c not in cols]
+        if unknown or missing:
+            raise ValueError(f"batch {r['sheet_id']}: unknown headers {unknown}, missing {missing}")
+
+
 def ingest(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Every delivered line with its batch's name and arrival time, repeats kept.
 
-    Strings are passed through untouched; the customer number becomes the text
-    of its integer value.  A line whose sheet_id names no batch fails the job.
-    The batch table has one row per delivery, so it is broadcast.
+    The delivered headers of every batch are checked against the canonical
+    mapping first.  Strings are passed through untouched; the customer number
+    becomes the text of its integer value.  A line whose sheet_id names no
+    batch fails the job.  The batch table has one row per delivery, so it is
+    broadcast.
     """
+    check_headers(batches)
     meta = F.broadcast(batches.select("sheet_id", "sheet_name", "received_at"))
     joined = require_fields(lines).join(meta, "sheet_id", "left")
     orphan = F.when(F.col("sheet_name").isNull() & F.col("received_at").isNull(),

@@ -230,3 +230,26 @@ def test_empty_input_is_refused(spark):
     nan = spark.createDataFrame([(1.0,), (float("nan"),)], "x double")
     with pytest.raises(publish.InputError):
         publish.require_finite(nan, ["x"], "scores")
+
+
+def test_ingest_checks_delivered_headers(spark):
+    from ledgerlens.sources.lines import BATCH_SCHEMA, SOURCE_HEADERS, check_headers
+    good = spark.createDataFrame([(1, "s", "f", T0, "x", list(SOURCE_HEADERS))], BATCH_SCHEMA)
+    check_headers(good)
+    bad = spark.createDataFrame([(1, "s", "f", T0, "x", list(SOURCE_HEADERS)[:-1] + ["Land"])], BATCH_SCHEMA)
+    with pytest.raises(ValueError):
+        check_headers(bad)
+
+
+def test_csv_delivery_maps_headers(spark, tmp_path):
+    from ledgerlens.sources.lines import read_delivered_csv, require_fields
+    # A made-up two-line export with the shop's source headers.
+    p = tmp_path / "batch.csv"
+    p.write_text("Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
+                 "500001,10001,MUG,2,2024-01-05 10:00:00,1.5,12345.0,France\n"
+                 "500002,10002,CUP,x,2024-01-05 10:00:00,1.5,,France\n")
+    df = read_delivered_csv(spark, str(p), 3)
+    assert df.columns[:3] == ["sheet_id", "invoice", "stock_code"]
+    with pytest.raises(Exception):
+        require_fields(df).collect()
+    assert require_fields(df.filter(F.col("invoice") == "500001")).count() == 1
