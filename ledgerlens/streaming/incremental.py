@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.lines import distinct_lines, normalise
 from ledgerlens.sources.lines import LINE_COLUMNS
-from ledgerlens.streaming.streams import _grain_of, grain_of_line
+from ledgerlens.streaming.streams import grain_of_line, grain_of_time
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -88,7 +88,7 @@ def published(spark: SparkSession, state_dir: str, grain: str) -> DataFrame:
         F.sum("units").alias("sales_units"), F.sum("lines").alias("sales_lines"))
     inv = (spark.read.parquet(f"{state_dir}/parts/invoice").filter(F.col("batch").isin(*done))
            .groupBy("invoice").agg(F.max("last_date").alias("d")))
-    orders = inv.groupBy(_grain_of("d", grain)).agg(F.count(F.lit(1)).alias("sales_orders"))
+    orders = inv.groupBy(grain_of_time("d", grain)).agg(F.count(F.lit(1)).alias("sales_orders"))
     return sums.join(orders, grain, "left").select(grain, "sales_revenue", "sales_units", "sales_lines", "sales_orders")
 
 

@@ -176,3 +176,17 @@ def test_sampled_silhouette_close_to_exact(spark, root):
     overall = got[got["cluster_id"].isna()]
     assert overall["customers"].iloc[0] == len(x)
     assert abs(overall["mean_silhouette"].iloc[0] - s.mean()) <= 0.02
+
+
+def test_recluster_iterations_carry_segments(spark, d):
+    it = jobs.customer_recluster_iterations(spark, d).toPandas()
+    batches = sorted(it["through_batch"].unique())
+    assert sorted(it["iteration"].unique()) == list(range(1, len(batches) + 1))
+    rfm_n = jobs.customer_rfm(spark, d).count()
+    last = it[it["iteration"] == it["iteration"].max()]
+    assert last["customers"].sum() == rfm_n
+    assert set(last["cluster_id"]) <= {0, 1, 2, 3}
+    first = it[it["iteration"] == 1]
+    assert first["moved_customers"].isna().all()
+    assert (it[it["iteration"] > 1]["moved_customers"] >= 0).all()
+    assert (it[it["iteration"] > 1]["lloyd_steps"] >= 1).all()
