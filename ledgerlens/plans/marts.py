@@ -133,9 +133,10 @@ class Marts:
     @cached_property
     def rfm_by_id(self) -> DataFrame:
         r = customers.customer_rfm_by_id(self.kept, self.orders, self.params)
-        # Several customer tables read it; the surrogate key step already
-        # checkpointed its input, this keeps the keyed table itself.
-        return r.checkpoint(eager=True)
+        # Several customer tables read it.  Its input is already reliably
+        # checkpointed by the surrogate-key step, so a lost cached block is
+        # recomputed cheaply from there.
+        return r.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def rfm(self) -> DataFrame:
