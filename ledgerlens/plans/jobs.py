@@ -424,3 +424,18 @@ def approx_customer_value_quantiles(spark, data_dir):
 def customer_recluster_iterations(spark, data_dir):
     m = _m(spark, data_dir)
     return recluster_iterations(m.raw, landing.batch_ids(m.batches), m.labels, PARAMS)
+
+
+# Hour windows count as settled once lines a day later than their end have arrived.
+LATENESS = "1 DAY"
+
+
+def settled_hour_windows(spark, data_dir):
+    holder = {}
+
+    def step(landing_dir, state_dir):
+        holder["state"] = state_dir
+        streams.run_partials(spark, landing_dir, state_dir, "hour")
+
+    _deliver_and_run(spark, data_dir, "stream-settled", step)
+    return streams.settled_windows(spark, holder["state"], LATENESS)

@@ -94,3 +94,13 @@ def test_stream_restart_replays_unfinished_batch(spark, small):
         streams.run_partials(spark, f"{base}/landing", f"{base}/state", "day", on_batch=fail_once)
     streams.run_partials(spark, f"{base}/landing", f"{base}/state", "day")
     assert_same_rows(streams.merged_series(spark, f"{base}/state", "day"), small, sales_sql.DAILY_SALES_SQL)
+
+
+def test_settled_windows_flag(spark, small):
+    w = jobs.settled_hour_windows(spark, small).toPandas()
+    assert set(w.columns) >= {"window_start", "window_end", "sales_revenue", "settled"}
+    latest = w["window_start"].max()
+    import pandas as pd
+    expect = w["window_end"] <= latest - pd.Timedelta(days=1)
+    assert (w["settled"] == expect).all()
+    assert w["settled"].any() and not w["settled"].all()
