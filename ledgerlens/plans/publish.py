@@ -7,6 +7,8 @@ three summaries as one-line JSON documents, all under ``out_dir``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,7 +186,7 @@ def validation_report(m: Marts, checks: DataFrame, lineage: DataFrame) -> DataFr
     return one
 
 
-def run(spark: SparkSession, data_dir: str, out_dir: str, m: Marts | None = None) -> DataFrame:
+def run(spark: SparkSession, data_dir: str, out_dir: str, m: Marts | None = None, writers: int = 4) -> DataFrame:
     """Build, reconcile, check and publish; returns (output_name, rows)."""
     m = m or Marts(spark, data_dir, materialise=True)
     require_rows(m.raw, "invoice_lines")
@@ -206,13 +208,22 @@ def run(spark: SparkSession, data_dir: str, out_dir: str, m: Marts | None = None
         "cancellation_return_summary": _no_nan(m.cancellations),
         "validation_report": _no_nan(validation_report(m, checks, lineage)),
     }
-    counts = []
-    for name, df in tables.items():
+
+    def write_table(item):
+        name, df = item
         path = f"{out_dir}/{name}"
         df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    for name, df in summaries.items():
+        return name, spark.read.parquet(path).count()
+
+    def write_summary(item):
+        name, df = item
         path = f"{out_dir}/{name}.json"
         df.coalesce(1).write.mode("overwrite").json(path)
-        counts.append((name, spark.read.json(path).count()))
+        return name, spark.read.json(path).count()
+
+    # The writes are independent jobs over small marts: submitting them
+    # together keeps the executors busy instead of idling between jobs.
+    with ThreadPoolExecutor(max_workers=writers) as pool:
+        counts = list(pool.map(write_table, tables.items()))
+        counts += list(pool.map(write_summary, summaries.items()))
     return spark.createDataFrame(counts, "output_name string, rows bigint")
