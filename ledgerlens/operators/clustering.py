@@ -281,11 +281,31 @@ def k_sweep(features: DataFrame, params: Params) -> DataFrame:
     return spark.createDataFrame(rows, "k int, silhouette_sampled double, seed_stability_ari double, inertia double")
 
 
+def settle(features: DataFrame, centres, max_steps: int = 100):
+    """Lloyd steps from ``centres`` until no customer changes cluster, so every
+    customer ends in the cluster whose member mean is nearest.  Each step is
+    one aggregation (k rows back) and one count of changed labels."""
+    centres = [tuple(c) for c in centres]
+    for _ in range(max_steps):
+        rows = (features.withColumn("_l", nearest_label(centres, list(FEATURES))).groupBy("_l")
+                .agg(*[F.avg(f).alias(f) for f in FEATURES]).collect())
+        means = list(centres)
+        for r in rows:
+            means[r["_l"]] = tuple(r[f] for f in FEATURES)
+        moved = features.filter(nearest_label(centres, list(FEATURES))
+                                != nearest_label(means, list(FEATURES))).count()
+        centres = means
+        if moved == 0:
+            break
+    return centres
+
+
 def segment_assignments(features: DataFrame, labels: DataFrame, params: Params) -> DataFrame:
     """customer_key, cluster_id (0..k-1 by ascending mean value), segment,
     plus the features (for silhouette) and monetary value."""
     feats = features.checkpoint(eager=True)
     [(_, _, centres)] = fit_restarts(feats, params.k_selected, [_seeds(params.seed, params.restarts_final)], params)
+    centres = settle(feats, centres)
     lab = canonical_labels(label_with_centres(feats, centres))
     names = F.broadcast(labels.select(F.col("cluster_id").cast("int").alias("cluster_id"), "segment"))
     return lab.join(names, "cluster_id", "left")

@@ -190,3 +190,13 @@ def test_recluster_iterations_carry_segments(spark, d):
     assert first["moved_customers"].isna().all()
     assert (it[it["iteration"] > 1]["moved_customers"] >= 0).all()
     assert (it[it["iteration"] > 1]["lloyd_steps"] >= 1).all()
+
+
+def test_segment_members_are_nearest_their_mean(spark, d):
+    feats = jobs.rfm_scaled_features(spark, d).join(jobs.customer_segments(spark, d), "customer_key").toPandas()
+    cols = ["f_recency", "f_frequency", "f_monetary"]
+    means = feats.groupby("cluster_id")[cols].mean()
+    x = feats[cols].to_numpy()
+    dist = ((x[:, None, :] - means.to_numpy()[None]) ** 2).sum(axis=2)
+    nearest = means.index.to_numpy()[dist.argmin(axis=1)]
+    assert (nearest == feats["cluster_id"].to_numpy()).all()
