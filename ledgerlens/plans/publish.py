@@ -172,6 +172,8 @@ def validation_report(m: Marts, checks: DataFrame, lineage: DataFrame) -> DataFr
         signals.select(F.struct(*signals.columns)).scalar().alias("signals"),
         m.dup_impact.select(F.struct(*m.dup_impact.columns)).scalar().alias("duplicate_impact"),
         arr(m.record_types, "record_type", "rows", "duplicates", "signed_value").alias("record_types"),
+        arr(quality.record_types_by_sheet(m.raw), "sheet_id", "record_type", "rows", "duplicates")
+        .alias("record_types_by_batch"),
         arr(diag, *diag.columns).alias("batches"),
         m.orders.select(F.count(F.lit(1))).scalar().alias("distinct_sale_invoices"),
         sale.select(F.count_distinct("customer_id")).scalar().alias("distinct_customers_on_sales"),
