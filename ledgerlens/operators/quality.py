@@ -36,8 +36,10 @@ def _dup_columns():
     }
 
 
-def dup_metrics_by_sheet(raw: DataFrame) -> DataFrame:
-    p = per_sheet_patterns(raw).withColumns(_dup_columns())
+def dup_metrics_by_sheet(raw: DataFrame, per_sheet: DataFrame | None = None) -> DataFrame:
+    """``per_sheet`` (from :func:`per_sheet_patterns`) may be passed when the
+    caller already built it for other audit tables."""
+    p = (per_sheet if per_sheet is not None else per_sheet_patterns(raw)).withColumns(_dup_columns())
     return p.groupBy("sheet_id").agg(
         F.sum("n").alias("rows"), F.sum("same").alias("same_sheet"),
         F.sum("prior").alias("prior_sheet"), F.sum("dups").alias("global_duplicates"))
@@ -119,20 +121,21 @@ def record_type_counts(kept: DataFrame) -> DataFrame:
         F.sum(F.col("copies") * F.col("line_value")).cast("double").alias("signed_value"))
 
 
-def record_types_by_sheet(raw: DataFrame) -> DataFrame:
-    p = per_sheet_patterns(raw).withColumns(_dup_columns())
+def record_types_by_sheet(raw: DataFrame, per_sheet: DataFrame | None = None) -> DataFrame:
+    p = (per_sheet if per_sheet is not None else per_sheet_patterns(raw)).withColumns(_dup_columns())
     typed = normalise(p)
     return typed.groupBy("sheet_id", "record_type").agg(
         F.sum("n").alias("rows"), F.sum("dups").alias("duplicates"))
 
 
-def sheet_diagnostics(raw: DataFrame, kept: DataFrame, batches: DataFrame) -> DataFrame:
+def sheet_diagnostics(raw: DataFrame, kept: DataFrame, batches: DataFrame,
+                      per_sheet: DataFrame | None = None) -> DataFrame:
     basic = raw.groupBy("sheet_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("invoice_date").alias("first_date"), F.max("invoice_date").alias("last_date"),
         F.count_if(F.col("description").isNull()).alias("missing_description"),
         F.count_if(F.col("customer_id").isNull()).alias("missing_customer"))
-    dups = dup_metrics_by_sheet(raw).drop("rows")
+    dups = dup_metrics_by_sheet(raw, per_sheet).drop("rows")
     last_sale = sale_lines(kept).groupBy("sheet_id").agg(F.max("invoice_date").alias("last_sale"))
     b = batches.select("sheet_id", "sheet_name")
     j = b.join(basic, "sheet_id", "left").join(dups, "sheet_id", "left").join(last_sale, "sheet_id", "left")

@@ -219,6 +219,11 @@ class Marts:
     def dup_impact(self) -> DataFrame:
         return quality.dup_impact(self.kept)
 
+    @cached_property
+    def per_sheet(self) -> DataFrame:
+        """Copies of each distinct line per sheet; shared by the audit tables."""
+        return quality.per_sheet_patterns(self.raw).persist(StorageLevel.MEMORY_AND_DISK)
+
     # ---- rules ----------------------------------------------------------
     @cached_property
     def opportunities(self) -> DataFrame:

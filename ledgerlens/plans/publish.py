@@ -147,7 +147,7 @@ def validation_report(m: Marts, checks: DataFrame, lineage: DataFrame) -> DataFr
     spark = m.spark
     hist = quality.dup_multiplicity_histogram(m.kept)
     missing = quality.missing_by_column(m.raw)
-    diag = quality.sheet_diagnostics(m.raw, m.kept, m.batches)
+    diag = quality.sheet_diagnostics(m.raw, m.kept, m.batches, m.per_sheet)
     signals = quality.signal_counts(m.kept)
     schema_rows = src.first_batch_schema(m.batches, m.raw)
     schema_df = spark.createDataFrame(schema_rows, "delivered string, canonical string, spark_type string")
@@ -172,7 +172,7 @@ def validation_report(m: Marts, checks: DataFrame, lineage: DataFrame) -> DataFr
         signals.select(F.struct(*signals.columns)).scalar().alias("signals"),
         m.dup_impact.select(F.struct(*m.dup_impact.columns)).scalar().alias("duplicate_impact"),
         arr(m.record_types, "record_type", "rows", "duplicates", "signed_value").alias("record_types"),
-        arr(quality.record_types_by_sheet(m.raw), "sheet_id", "record_type", "rows", "duplicates")
+        arr(quality.record_types_by_sheet(m.raw, m.per_sheet), "sheet_id", "record_type", "rows", "duplicates")
         .alias("record_types_by_batch"),
         arr(diag, *diag.columns).alias("batches"),
         m.orders.select(F.count(F.lit(1))).scalar().alias("distinct_sale_invoices"),
