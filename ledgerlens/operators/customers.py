@@ -36,6 +36,18 @@ def reference_date(kept: DataFrame) -> Column:
     return sale_lines(kept).select(F.date_add(F.to_date(F.max("invoice_date")), 1)).scalar()
 
 
+def customer_values(kept: DataFrame, orders: DataFrame) -> DataFrame:
+    """Monetary value and order count per identified customer, without the
+    surrogate key (enough for portfolio rates and shares)."""
+    s = sale_lines(kept).filter(F.col("customer_id").isNotNull())
+    base = s.groupBy("customer_id").agg(F.sum("line_value").cast("double").alias("monetary_value"))
+    freq = (orders.filter(F.col("customer_id").isNotNull())
+            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("frequency_orders")))
+    return base.join(freq, "customer_id", "left").select(
+        "customer_id", "monetary_value",
+        F.coalesce("frequency_orders", F.lit(0).cast("bigint")).alias("frequency_orders"))
+
+
 def customer_rfm_by_id(kept: DataFrame, orders: DataFrame, params: Params) -> DataFrame:
     """RFM per raw customer id, with its surrogate key (internal form)."""
     s = sale_lines(kept).filter(F.col("customer_id").isNotNull())

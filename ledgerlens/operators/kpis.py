@@ -84,13 +84,14 @@ def top_customers_share(rfm: DataFrame) -> DataFrame:
 
 
 def kpi_rates(kept: DataFrame, rfm: DataFrame, products: DataFrame, params: Params) -> DataFrame:
+    """``rfm`` needs monetary_value and frequency_orders per customer."""
     sale_n = F.count_if(F.col("is_sale"))
     ret_n = F.count_if(F.col("is_return"))
     repeat = rfm.select(F.when(F.count(F.lit(1)) > 0, F.avg((F.col("frequency_orders") > 1).cast("double")))).scalar()
     growth = comparable_growth(kept, params).select("growth").scalar()
     total_c = rfm.select(F.sum("monetary_value")).scalar()
-    top_c = (rfm.orderBy(F.col("monetary_value").desc(), F.col("customer_key")).limit(10)
-             .select(F.sum("monetary_value")).scalar())
+    # Ties at rank ten do not change the sum, so no tie-break is needed.
+    top_c = rfm.orderBy(F.col("monetary_value").desc()).limit(10).select(F.sum("monetary_value")).scalar()
     p_share = top_products_share(products).select("share").scalar()
     return kept.agg((ret_n / F.greatest(sale_n, F.lit(1))).cast("double").alias("return_line_rate")).select(
         "return_line_rate",

@@ -138,6 +138,10 @@ class Marts:
         # recomputed cheaply from there.
         return r.persist(StorageLevel.MEMORY_AND_DISK)
 
+    @cached_property
+    def customer_values(self) -> DataFrame:
+        return customers.customer_values(self.kept, self.orders)
+
     @cached_property
     def rfm(self) -> DataFrame:
         return customers.customer_rfm(self.rfm_by_id)
@@ -200,7 +204,7 @@ class Marts:
 
     @cached_property
     def kpi_rates(self) -> DataFrame:
-        return kpis.kpi_rates(self.kept, self.rfm, self.product_sales, self.params)
+        return kpis.kpi_rates(self.kept, self.customer_values, self.product_sales, self.params)
 
     @cached_property
     def kpi_coverage(self) -> DataFrame:
