@@ -140,7 +140,16 @@ def test_approximations_within_bounds(spark, d):
 
 
 def test_full_run_publishes_every_output(spark, d):
-    out = jobs.full_batch_run(spark, d).toPandas().set_index("output_name")["rows"]
+    from ledgerlens.plans import publish
+    from ledgerlens.session import scratch_path
+    where = scratch_path(spark, "test-publish")
+    out = publish.run(spark, d, where).toPandas().set_index("output_name")["rows"]
+    risk = publish.load_published(spark, where, "customer_risk")
+    assert risk.count() == out["customer_risk"]
+    assert "customer_id" not in publish.load_published(spark, where, "order_metrics").columns
+    kpi = publish.load_summary(spark, where, "kpi_summary").first().asDict()
+    assert math.isclose(kpi["gross"], jobs.kpi_sales_core(spark, d).first()["gross"])
+    assert len(kpi["formulas"].asDict()) == 17
     assert len(out) == 19
     assert out["time_series_daily"] == jobs.daily_sales(spark, d).count()
     assert out["customer_rfm"] == jobs.customer_rfm(spark, d).count()
