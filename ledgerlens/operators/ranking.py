@@ -1,7 +1,8 @@
-"""Global order statistics without a single-task window.
+"""Global order statistics without an unbounded single-task window.
 
-A ``Window.orderBy`` with no partition moves every row to one task.  Here the
-rows are range-partitioned on the order keys, the partition of each row is
+A ``Window.orderBy`` with no partition moves every row to one task, so it is
+used only when a count proves the table small.  Otherwise the rows are
+range-partitioned on the order keys, the partition of each row is
 pinned by a reliable checkpoint (the range boundaries are sampled, so a
 recomputation could otherwise draw different ones), each partition computes
 its local running sums, and a tiny table of per-partition totals (one row per
@@ -10,14 +11,20 @@ partition, so its window and broadcast are bounded) supplies the offsets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import ensure_checkpoint_dir
 
 
+# Tables up to this many rows are ranked in one ordered window (after a count
+# proves the bound); larger ones take the range-partitioned path.
+SINGLE_TASK_ROWS = 100_000
+
+
 def running_totals(df: DataFrame, order: list[Column], weights: dict[str, Column],
-                   partitions: int = 0) -> DataFrame:
+                   partitions: int = 0, single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
     """Add ``_pos`` (1-based position) and, for each weight, ``<name>`` = the
     inclusive running sum of that weight in the given total order.
 
@@ -25,10 +32,17 @@ def running_totals(df: DataFrame, order: list[Column], weights: dict[str, Column
     range partitions are used (0: the session's shuffle partitions).
     """
     spark = df.sparkSession
+    staged = df.withColumns({f"_w_{k}": v for k, v in weights.items()}).persist(StorageLevel.MEMORY_AND_DISK)
+    if staged.limit(single_task_rows + 1).count() <= single_task_rows:
+        # Proven small: one ordered window is bounded and deterministic.
+        w = Window.orderBy(*order)
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = staged.withColumns({"_pos": F.row_number().over(w).cast("long"),
+                                  **{k: F.sum(f"_w_{k}").over(upto) for k in weights}})
+        return out.drop(*[f"_w_{k}" for k in weights])
     ensure_checkpoint_dir(spark)
     if not partitions:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = df.withColumns({f"_w_{k}": v for k, v in weights.items()})
     ranged = (staged.repartitionByRange(partitions, *order)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
