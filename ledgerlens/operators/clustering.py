@@ -45,8 +45,9 @@ def scaled_features(rfm: DataFrame) -> DataFrame:
 
 def fit_restarts(features: DataFrame, k: int, seed_sets: list[list[int]], params: Params):
     """Best (lowest cost) centres within each seed set; all restarts of the
-    union of the sets run together (shared seeds run once)."""
-    model = MultiStartKMeans(features, "customer_key", list(FEATURES))
+    union of the sets run together (shared seeds run once).  ``features``
+    must already be checkpointed."""
+    model = MultiStartKMeans(features, "customer_key", list(FEATURES), cut_lineage=False)
     try:
         seeds = sorted(set().union(*map(set, seed_sets)))
         res = model.fit(k, seeds, params.kmeans_max_iter, params.kmeans_tol)
@@ -260,7 +261,7 @@ def k_sweep(features: DataFrame, params: Params) -> DataFrame:
     feats = features.checkpoint(eager=True)
     sets = {base: _seeds(base, params.restarts_evaluate) for base in (params.seed, params.stability_seed)}
     runs = [(k, s) for k in params.k_candidates for base in sets for s in sets[base]]
-    model = MultiStartKMeans(feats, "customer_key", list(FEATURES))
+    model = MultiStartKMeans(feats, "customer_key", list(FEATURES), cut_lineage=False)
     try:
         res = model.fit_many(runs, params.kmeans_max_iter, params.kmeans_tol)
     finally:

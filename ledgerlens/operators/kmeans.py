@@ -54,15 +54,19 @@ _PART = T.StructType([T.StructField("r", T.IntegerType()), T.StructField("c", T.
 class MultiStartKMeans:
     """Fits ``len(seeds)`` K-Means restarts of one k together."""
 
-    def __init__(self, points: DataFrame, key: str, features: list[str], rows_per_partition: int = 100_000):
+    def __init__(self, points: DataFrame, key: str, features: list[str], rows_per_partition: int = 100_000,
+                 cut_lineage: bool = True):
         spark = points.sparkSession
         ensure_checkpoint_dir(spark)
         self.spark = spark
         self.features = list(features)
         self.key = key
-        # Short lineage and one cached copy for the many passes; small inputs
-        # are packed into fewer partitions (each pass is one task per partition).
-        pts = points.select(key, *features).checkpoint(eager=True)
+        # Short lineage (unless the caller already checkpointed the input) and
+        # one cached copy for the many passes; small inputs are packed into
+        # fewer partitions (each pass is one task per partition).
+        pts = points.select(key, *features)
+        if cut_lineage:
+            pts = pts.checkpoint(eager=True)
         n = pts.count()
         parts = max(1, min(pts.rdd.getNumPartitions(), -(-n // rows_per_partition)))
         self.points = pts.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)

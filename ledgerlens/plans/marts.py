@@ -160,7 +160,9 @@ class Marts:
 
     @cached_property
     def segments_full(self) -> DataFrame:
-        return clustering.segment_assignments(self.features, self.labels, self.params).checkpoint(eager=True)
+        # Built from checkpointed features and literal centres: a short lineage.
+        return clustering.segment_assignments(self.features, self.labels, self.params).persist(
+            StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def segments(self) -> DataFrame:
