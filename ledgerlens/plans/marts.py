@@ -133,9 +133,9 @@ class Marts:
     @cached_property
     def rfm_by_id(self) -> DataFrame:
         r = customers.customer_rfm_by_id(self.kept, self.orders, self.params)
-        # Several customer tables read it.  Its input is already reliably
-        # checkpointed by the surrogate-key step, so a lost cached block is
-        # recomputed cheaply from there.
+        # Several customer tables read it.  The surrogate-key step either
+        # checkpoints its input (large tables) or ranks a table proven small,
+        # so a lost cached block is recomputed deterministically and cheaply.
         return r.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
