@@ -104,3 +104,20 @@ def test_settled_windows_flag(spark, small):
     expect = w["window_end"] <= latest - pd.Timedelta(days=1)
     assert (w["settled"] == expect).all()
     assert w["settled"].any() and not w["settled"].all()
+
+
+def test_bounded_dedup_state_with_long_delay_is_exact(spark, root):
+    """With a delay longer than any lateness in the data, bounded state drops
+    the same repeats as unbounded state."""
+    d = f"{root}/sf0.001"
+    lines = src.require_fields(src.lines_at(spark, d))
+    order = landing.batch_ids(src.batches_at(spark, d))
+    base = scratch_path(spark, "test-bounded-dedup")
+    for b in order:
+        landing.land_batch(lines, f"{base}/landing", b)
+        streams.run_dedup(spark, f"{base}/landing", f"{base}/state", f"{base}/out", keep_state_for="800 days")
+    got = spark.read.schema(src.LINE_SCHEMA).parquet(f"{base}/out")
+    want = distinct_lines(src.lines_at(spark, d)).drop("copies")
+    cols = list(src.LINE_COLUMNS)
+    assert got.count() == want.count()
+    assert got.select("sheet_id", *cols).exceptAll(want.select("sheet_id", *cols)).count() == 0
