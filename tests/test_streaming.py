@@ -121,3 +121,17 @@ def test_bounded_dedup_state_with_long_delay_is_exact(spark, root):
     cols = list(src.LINE_COLUMNS)
     assert got.count() == want.count()
     assert got.select("sheet_id", *cols).exceptAll(want.select("sheet_id", *cols)).count() == 0
+
+
+def test_stream_extremes_match_batch(spark, small):
+    base = scratch_path(spark, "test-extremes")
+    lines = src.require_fields(src.lines_at(spark, small))
+    for b in landing.batch_ids(src.batches_at(spark, small)):
+        landing.land_batch(lines, f"{base}/landing", b)
+        streams.run_partials(spark, f"{base}/landing", f"{base}/state", "day")
+    got = streams.merged_extremes(spark, f"{base}/state").first()
+    kept = jobs.classify_lines(spark, small).filter(~F.col("is_duplicate"))
+    want = kept.agg(F.min("invoice_date").alias("a"), F.max("invoice_date").alias("b"),
+                    F.max(F.when(F.col("is_sale"), F.col("invoice_date"))).alias("c"),
+                    F.count(F.lit(1)).alias("n")).first()
+    assert (got["first_line"], got["last_line"], got["last_sale"], got["kept_lines"]) == tuple(want)
