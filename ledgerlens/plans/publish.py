@@ -131,14 +131,17 @@ def _no_nan(df: DataFrame) -> DataFrame:
 
 
 def kpi_summary(m: Marts) -> DataFrame:
+    """One row: every KPI of the core, rate and coverage tables plus the
+    definition of each headline KPI.  Each source is a one-row aggregate, so
+    the three rows are collected once and combined."""
     core, rates, cov = m.kpi_core, m.kpi_rates, m.kpi_coverage
-    formulas = kpis.kpi_formulas(core, rates)
-    defs = formulas.select(F.map_from_entries(F.collect_list(F.struct("metric", "definition")))).scalar()
-    parts = {c: core.select(c).scalar() for c in core.columns}
-    parts.update({c: rates.select(c).scalar() for c in rates.columns})
-    parts.update({c: cov.select(c).scalar() for c in cov.columns})
-    one = m.spark.range(1).select(*[v.alias(k) for k, v in parts.items()], defs.alias("formulas"))
-    return _no_nan(one)
+    values = {}
+    for df in (core, rates, cov):
+        values.update(df.first().asDict())
+    values["formulas"] = dict(kpis.KPI_DEFINITIONS)
+    schema = T.StructType(core.schema.fields + rates.schema.fields + cov.schema.fields
+                          + [T.StructField("formulas", T.MapType(T.StringType(), T.StringType()))])
+    return _no_nan(m.spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], schema))
 
 
 def validation_report(m: Marts, checks: DataFrame, lineage: DataFrame) -> DataFrame:
