@@ -209,3 +209,19 @@ def test_segment_members_are_nearest_their_mean(spark, d):
     dist = ((x[:, None, :] - means.to_numpy()[None]) ** 2).sum(axis=2)
     nearest = means.index.to_numpy()[dist.argmin(axis=1)]
     assert (nearest == feats["cluster_id"].to_numpy()).all()
+
+
+def test_tampered_orders_fail_their_checks(spark, d):
+    from ledgerlens.operators import reconcile
+    from ledgerlens.plans.marts import Marts
+    m = Marts(spark, d)
+    first = m.orders.orderBy("invoice").first()["invoice"]
+    tampered = m.orders.filter(F.col("invoice") != first)
+    checks = reconcile.reconciliation_checks(
+        m.kept, m.raw_rows, tampered, m.daily, m.record_types, m.kpi_core, m.kpi_coverage,
+        m.rfm_by_id, m.profiles, m.risk_inputs, m.dup_impact, m.params).toPandas().set_index("check_name")
+    for name in ("gross_vs_orders", "units_vs_orders", "orders_kpi"):
+        assert not checks.loc[name, "ok"]
+    assert checks.loc["gross_vs_daily", "ok"]
+    with pytest.raises(reconcile.ReconciliationError):
+        reconcile.enforce(spark.createDataFrame(checks.reset_index()))
