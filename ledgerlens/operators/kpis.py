@@ -168,8 +168,11 @@ def kpi_formulas(core: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def headline_cards(core: DataFrame, rates: DataFrame) -> DataFrame:
-    r = {c: rates.select(c).scalar() for c in ("comparable_growth", "repeat_customer_rate", "return_line_rate")}
-    return core.select("gross", "net", "orders", "customers", "aov",
-                       r["comparable_growth"].alias("comparable_growth"), "units",
-                       r["repeat_customer_rate"].alias("repeat_customer_rate"),
-                       r["return_line_rate"].alias("return_line_rate"))
+    """Core KPIs plus three rates; the rate table is one row, read once."""
+    r = rates.first()
+
+    def lit(name: str):
+        return F.lit(r[name]).cast("double").alias(name)
+
+    return core.select("gross", "net", "orders", "customers", "aov", lit("comparable_growth"), "units",
+                       lit("repeat_customer_rate"), lit("return_line_rate"))
