@@ -6,7 +6,8 @@ bounded table: restarts x k x 3 numbers), each partition assigns its points
 to the nearest centre of every restart with NumPy and emits one partial row
 per (restart, cluster) -- count, coordinate sums, squared-error sum -- and a
 Spark aggregation merges the partials.  Only R x k rows reach the driver per
-step.
+step.  Runs with different k (a k sweep) share the same passes: their centre
+arrays are padded to the largest k and the padding never attracts points.
 
 Initialisation is k-means++ for every restart at once: the next centre of a
 restart is the point with the smallest -ln(u)/D^2 (an exponential race, which
@@ -71,9 +72,6 @@ class MultiStartKMeans:
         parts = max(1, min(pts.rdd.getNumPartitions(), -(-n // rows_per_partition)))
         self.points = pts.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def _x(self, pdf: pd.DataFrame) -> np.ndarray:
-        return pdf[self.features].to_numpy(dtype=np.float64)
-
     def _init(self, ks: np.ndarray, seeds: list[int]) -> np.ndarray:
         """k-means++ centres for every restart r (ks[r] centres, padded)."""
         feats, key = self.features, self.key
