@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 from ledgerlens.config import Params
 from ledgerlens.operators.kmeans import MultiStartKMeans, best_of, nearest_label
 from ledgerlens.operators.ranking import exact_quantiles
+from ledgerlens.session import ship_code_by_value
+
+ship_code_by_value()
 
 FEATURES = ("f_recency", "f_frequency", "f_monetary")
 RAW = {"f_recency": "recency", "f_frequency": "frequency_orders", "f_monetary": "monetary_value"}

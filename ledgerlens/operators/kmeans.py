@@ -24,7 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import ensure_checkpoint_dir, ship_code_by_value
+
+ship_code_by_value()
 
 _M64 = np.uint64(0xFFFFFFFFFFFFFFFF)
 

@@ -348,6 +348,16 @@ def source_file_lineage(spark, data_dir):
 
 
 # ---- arrival-order processing ---------------------------------------------
+def _state_partitions(spark, data_dir) -> int:
+    """State partitions for the streams: at least the session's parallelism,
+    one more per 64 MB of delivered lines."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "invoice_lines"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(path).getLength()
+    return max(spark.sparkContext.defaultParallelism, -(-size // (64 << 20)))
+
+
 def _deliver_and_run(spark, data_dir, purpose, run_after_landing):
     """Land each batch (arrival order) in a fresh landing folder under the
     shared checkpoint location and run the job after each delivery."""
@@ -364,7 +374,8 @@ def stream_dedup_lines(spark, data_dir):
 
     def step(landing_dir, state_dir):
         holder["out"] = f"{state_dir}/distinct_lines"
-        streams.run_dedup(spark, landing_dir, state_dir, holder["out"])
+        streams.run_dedup(spark, landing_dir, state_dir, holder["out"],
+                          state_partitions=_state_partitions(spark, data_dir))
 
     _deliver_and_run(spark, data_dir, "stream-dedup", step)
     return spark.read.schema(src.LINE_SCHEMA).parquet(holder["out"])
@@ -375,7 +386,8 @@ def _stream_series(spark, data_dir, grain, purpose):
 
     def step(landing_dir, state_dir):
         holder["state"] = state_dir
-        streams.run_partials(spark, landing_dir, state_dir, grain)
+        streams.run_partials(spark, landing_dir, state_dir, grain,
+                             state_partitions=_state_partitions(spark, data_dir))
 
     _deliver_and_run(spark, data_dir, purpose, step)
     return streams.merged_series(spark, holder["state"], grain)
@@ -435,7 +447,8 @@ def settled_hour_windows(spark, data_dir):
 
     def step(landing_dir, state_dir):
         holder["state"] = state_dir
-        streams.run_partials(spark, landing_dir, state_dir, "hour")
+        streams.run_partials(spark, landing_dir, state_dir, "hour",
+                             state_partitions=_state_partitions(spark, data_dir))
 
     _deliver_and_run(spark, data_dir, "stream-settled", step)
     return streams.settled_windows(spark, holder["state"], LATENESS)

@@ -36,6 +36,16 @@ def build_session(app_name: str = "ledgerlens", master: str | None = None,
     return spark
 
 
+def ship_code_by_value() -> None:
+    """Serialise this package's functions by value when Spark sends them to
+    Python workers (Arrow-batch steps), so executors do not need the package
+    installed or on their path."""
+    import ledgerlens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(ledgerlens)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
