@@ -29,8 +29,8 @@ def components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("child").agg(F.min("parent").alias("least"))
         moved = large.join(least, "child")
         small = moved.select(F.col("parent").alias("child"), F.col("least").alias("parent")).union(least.select("child", F.col("least").alias("parent"))).where("child != parent").distinct().checkpoint()
-        changed = small.exceptAll(now).isEmpty() and now.exceptAll(small).isEmpty()
+        settled = small.exceptAll(now).isEmpty() and now.exceptAll(small).isEmpty()
         now = small
-        if changed:
+        if settled:
             break
     return now.select(F.col("child").alias("node"), F.col("parent").alias("component")).union(now.select("parent", "parent").distinct())

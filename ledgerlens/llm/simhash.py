@@ -1,7 +1,8 @@
 """Near duplicates by SimHash: documents whose fingerprints differ in few bits.
 
-Candidates come from an embedding: a fingerprint is cut into 16 segments of
-four bits, and its numbers of set bits per segment are a point in space.  One
+Candidates come from an embedding: a fingerprint is cut into 21 segments of
+three bits (the last has four), and its numbers of set bits per segment are a
+point in space.  One
 differing bit moves the point by one step along one axis, so the Manhattan
 distance of two points never exceeds the fingerprints' bit distance.  Each
 point is put into the grid cells within half the distance; two points that are
@@ -28,7 +29,7 @@ from ledgerlens.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
-SEGMENTS = 16
+SEGMENTS = 21
 _UPPER = bytes.maketrans(bytes(range(0x41, 0x5B)), bytes(range(0x61, 0x7B)))
 
 
@@ -69,7 +70,8 @@ def _cell(bits: Column) -> Column:
     """The point of a fingerprint: three bits for each segment's count, and one more than it."""
     cell = F.lit(0).cast("long")
     for i in range(SEGMENTS):
-        cell = cell + F.shiftleft((F.bit_count(F.shiftrightunsigned(bits, 4 * i).bitwiseAND(F.lit(15))) + 1).cast("long"), 3 * i)
+        segment = F.shiftrightunsigned(bits, 3 * i).bitwiseAND(F.lit(7 if i < SEGMENTS - 1 else 15))
+        cell = cell + F.shiftleft((F.bit_count(segment) + 1).cast("long"), 3 * i)
     return cell
 
 
