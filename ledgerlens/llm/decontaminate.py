@@ -34,7 +34,8 @@ class Patterns:
     def __init__(self, strings: dict[bytes, set[str]], length: int) -> None:
         self.length, self.block = length, min(2, length)
         self.strings, self.items = list(strings), [sorted(x) for x in strings.values()]
-        words = np.array([_hashes(s) for s in self.strings], np.uint64)
+        spans = SpanHash()
+        words = np.array([_hashes(s, spans) for s in self.strings], np.uint64)
         blocks = self.blocks(words.ravel()).reshape(words.shape)
         last = blocks[:, -1]
         order = np.argsort(last, kind="stable")
@@ -87,13 +88,13 @@ def _words(text: str) -> list[bytes]:
     return [lower[a:b] for a, b in zip(starts, ends, strict=True)]
 
 
-def _hashes(string: bytes) -> np.ndarray:
-    data, spans = np.frombuffer(string, np.uint8), SpanHash()
+def _hashes(string: bytes, spans: SpanHash) -> np.ndarray:
+    data = np.frombuffer(string, np.uint8)
     spans.load(data)
     return spans(*find_words(data, np.array([0, len(data)]), WORD_BYTES)[:2])
 
 
-def _pattern_blocks(benchmark: DataFrame, key: str, text: str, window: int) -> Iterator[list[tuple[str | None, str]]]:
+def _pattern_blocks(benchmark: DataFrame, key: str, text: str) -> Iterator[list[tuple[str | None, str]]]:
     block, size = [], 0
     for item in benchmark.select(F.col(key).cast("string"), text).where(F.col(text).isNotNull()).toLocalIterator():
         block.append(tuple(item))
@@ -122,13 +123,13 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, key: str = "doc_i
     occurrence of a test string) and ``items`` (sorted ids, as strings, of items
     with occurrences).  Null texts have no words."""
     context = docs.sparkSession.sparkContext
-    shared = [context.broadcast(block) for block in _pattern_blocks(benchmark, item_key, item_text, window)]
+    shared = [context.broadcast(block) for block in _pattern_blocks(benchmark, item_key, item_text)]
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         only = compile_patterns(shared[0].value, window) if len(shared) == 1 else None
         spans = SpanHash()
         for batch in batches:
-            n_words, n_hit, items = np.zeros((2, batch.num_rows), np.int64)[0], np.zeros(batch.num_rows, np.int64), [set() for _ in range(batch.num_rows)]
+            n_words, n_hit, items = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64), [set() for _ in range(batch.num_rows)]
             slices = []
             for first, data, offsets in text_slices(batch.column(1)):
                 starts, ends, rows = find_words(data, offsets, WORD_BYTES)
