@@ -26,7 +26,7 @@ class Params:
     restarts_evaluate: int = 20
     restarts_final: int = 30
     silhouette_sample: int = 2500
-    kmeans_max_iter: int = 30
+    kmeans_max_iter: int = 300
     kmeans_tol: float = 1e-4
 
     # Risk score weights and bands.
@@ -58,8 +58,6 @@ class Params:
     # Segment featured first in ordered opportunities.
     featured_category: str = "High-value at-risk customers"
 
-    # Physical tuning: rows a side may have to be broadcast.
-    broadcast_row_limit: int = 2_000_000
     # Range partitions of the distributed running-total helper; 0 means the
     # session's spark.sql.shuffle.partitions (sized for the cluster).
     rank_partitions: int = 0

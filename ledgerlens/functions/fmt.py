@@ -19,7 +19,7 @@ def money(c: Column, decimals: int = 0) -> Column:
     a = F.abs(c)
     sign = F.when(c < 0, F.lit("-")).otherwise(F.lit(""))
     body = (F.when(a >= 1_000_000, F.concat(F.format_number(a / 1_000_000, 2), F.lit("M")))
-            .when(a >= 1_000, F.concat(F.format_number(a / 1_000, 1), F.lit("K")))
+            .when(a >= 10_000, F.concat(F.format_number(a / 1_000, 1), F.lit("K")))
             .otherwise(F.format_number(a, decimals)))
     return F.when(c.isNull(), F.lit(DASH)).otherwise(F.concat(sign, F.lit(CURRENCY), body))
 

@@ -60,7 +60,8 @@ def fit_restarts(features: DataFrame, k: int, seed_sets: list[list[int]], params
 
 
 def _seeds(base: int, restarts: int) -> list[int]:
-    return [base + i for i in range(max(restarts, 1))]
+    """Seeds of one fit's restarts; two fits with different bases share none."""
+    return [base * 10_000 + i for i in range(max(restarts, 1))]
 
 
 def label_with_centres(features: DataFrame, centres) -> DataFrame:
@@ -285,10 +286,11 @@ def k_sweep(features: DataFrame, params: Params) -> DataFrame:
     return spark.createDataFrame(rows, "k int, silhouette_sampled double, seed_stability_ari double, inertia double")
 
 
-def settle(features: DataFrame, centres, max_steps: int = 100):
+def settle(features: DataFrame, centres, max_steps: int = 1000):
     """Lloyd steps from ``centres`` until no customer changes cluster, so every
     customer ends in the cluster whose member mean is nearest.  Each step is
-    one aggregation (k rows back) and one count of changed labels."""
+    one aggregation (k rows back) and one count of changed labels.  Raises an
+    error if customers still move after ``max_steps``."""
     centres = [tuple(c) for c in centres]
     for _ in range(max_steps):
         rows = (features.withColumn("_l", nearest_label(centres, list(FEATURES))).groupBy("_l")
@@ -300,8 +302,8 @@ def settle(features: DataFrame, centres, max_steps: int = 100):
                                 != nearest_label(means, list(FEATURES))).count()
         centres = means
         if moved == 0:
-            break
-    return centres
+            return centres
+    raise RuntimeError(f"customers still change their segment after {max_steps} steps")
 
 
 def segment_assignments(features: DataFrame, labels: DataFrame, params: Params) -> DataFrame:
@@ -337,23 +339,16 @@ def cluster_profiles(rfm: DataFrame, segments: DataFrame, params: Params) -> Dat
         F.try_divide(F.col("revenue"), total).alias("revenue_share"))
 
 
-def segment_silhouette(segments: DataFrame, per_cluster: int, seed: int, max_points: int = 200_000) -> DataFrame:
+def segment_silhouette(segments: DataFrame, per_cluster: int, seed: int) -> DataFrame:
     """Per-cluster and overall mean silhouette of the final assignment.
 
-    Scores every customer when there are at most ``max_points`` of them,
-    otherwise a seeded uniform sample of about that many (the mean of a
-    uniform sample estimates the mean of all); ``customers`` is always the
-    true cluster size.  Each scored point is compared with a bounded
-    per-cluster reference sample.
+    Scores every customer against a reference sample of ``per_cluster`` members
+    of each cluster, so the cost is linear in the number of customers.
     """
     labelled = segments.select("customer_key", F.col("cluster_id").alias("label"), *FEATURES)
     ref, sizes = reference_sample(labelled, per_cluster, seed)
     n = sum(sizes.values())
-    points = labelled
-    if n > max_points:
-        u = (F.abs(F.xxhash64(F.col("customer_key"), F.lit(seed + 1))) % 1_000_000_007) / 1_000_000_007.0
-        points = labelled.filter(u < max_points / n)
-    s = silhouette_points(points, ref, sizes)
+    s = silhouette_points(labelled, ref, sizes)
     per = s.groupBy("label").agg(F.avg("silhouette").alias("mean_silhouette"))
     counts = segments.sparkSession.createDataFrame(list(sizes.items()), "label int, customers long")
     # One row per cluster (k rows): bounded broadcast.

@@ -1,4 +1,4 @@
-"""Join helpers that broadcast only sides of a checked size."""
+"""Joins in which null keys meet."""
 
 from __future__ import annotations
 
@@ -6,15 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Join condition matching NULL keys to NULL keys (pandas merge semantics)."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Equi-join on ``keys`` where NULL equals NULL; key columns taken from the left."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
@@ -24,14 +15,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
         c = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = c if cond is None else cond & c
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for ``df`` if it has at most ``max_rows`` rows.
-
-    Runs a count (cheap on an aggregated or checkpointed input); above the bound
-    the plain DataFrame is returned and Spark shuffles both sides (AQE can still
-    switch to a broadcast at run time, and splits skewed partitions).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -57,7 +57,7 @@ _PART = T.StructType([T.StructField("r", T.IntegerType()), T.StructField("c", T.
 class MultiStartKMeans:
     """Fits ``len(seeds)`` K-Means restarts of one k together."""
 
-    def __init__(self, points: DataFrame, key: str, features: list[str], rows_per_partition: int = 100_000,
+    def __init__(self, points: DataFrame, key: str, features: list[str],
                  cut_lineage: bool = True):
         spark = points.sparkSession
         ensure_checkpoint_dir(spark)
@@ -65,14 +65,11 @@ class MultiStartKMeans:
         self.features = list(features)
         self.key = key
         # Short lineage (unless the caller already checkpointed the input) and
-        # one cached copy for the many passes; small inputs are packed into
-        # fewer partitions (each pass is one task per partition).
+        # one cached copy for the many passes.
         pts = points.select(key, *features)
         if cut_lineage:
             pts = pts.checkpoint(eager=True)
-        n = pts.count()
-        parts = max(1, min(pts.rdd.getNumPartitions(), -(-n // rows_per_partition)))
-        self.points = pts.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        self.points = pts.persist(StorageLevel.MEMORY_AND_DISK)
 
     def _init(self, ks: np.ndarray, seeds: list[int]) -> np.ndarray:
         """k-means++ centres for every restart r (ks[r] centres, padded)."""
@@ -103,8 +100,9 @@ class MultiStartKMeans:
                         i = int(np.argmin(w))
                         if np.isfinite(w[i]) and (r not in best or w[i] < best[r][0]):
                             best[r] = (float(w[i]), x[i].tolist())
-                yield pd.DataFrame({"r": list(best), "w": [v[0] for v in best.values()],
-                                    "x": [v[1] for v in best.values()]}, columns=["r", "w", "x"])
+                if best:
+                    yield pd.DataFrame({"r": list(best), "w": [v[0] for v in best.values()],
+                                        "x": [v[1] for v in best.values()]})
 
             rows = (self.points.mapInPandas(pick, _PICK).groupBy("r")
                     .agg(F.min_by("x", "w").alias("x")).collect())
@@ -147,8 +145,9 @@ class MultiStartKMeans:
                                        minlength=R * k)
             keep = n > 0
             ids = np.nonzero(keep)[0]
-            yield pd.DataFrame({"r": (ids // k).astype("int32"), "c": (ids % k).astype("int32"),
-                                "n": n[keep], "s": [row.tolist() for row in s[keep]], "sse": sse[keep]})
+            if len(ids):
+                yield pd.DataFrame({"r": (ids // k).astype("int32"), "c": (ids % k).astype("int32"),
+                                    "n": n[keep], "s": [row.tolist() for row in s[keep]], "sse": sse[keep]})
 
         rows = (self.points.mapInPandas(partial, _PART).groupBy("r", "c")
                 .agg(F.sum("n").alias("n"),

@@ -54,25 +54,28 @@ def recluster_iterations(raw: DataFrame, order: list[int], labels: DataFrame, pa
         upto = raw.filter(F.col("sheet_id").isin(*order[:it]))
         kept = kept_lines(upto)
         orders = sales.order_facts(kept)
-        rfm = customers.customer_rfm(customers.customer_rfm_by_id(kept, orders, params))
-        feats = clustering.scaled_features(rfm)
+        by_id = customers.customer_rfm_by_id(kept, orders, params)
+        # Keys are positions and shift as customers join; numbers stay.
+        numbers = by_id.select("customer_key", "customer_id")
+        feats = clustering.scaled_features(customers.customer_rfm(by_id))
         if prev is None:
             assigned = clustering.segment_assignments(feats, labels, params)
             lab = assigned.select("customer_key", "monetary_value", *FEATURES,
                                   F.col("cluster_id").alias("label"))
             steps = 0
         else:
-            carried = feats.join(prev.select("customer_key", F.col("label").alias("_prev")), "customer_key", "left")
+            carried = (feats.join(numbers, "customer_key")
+                       .join(prev.select("customer_id", F.col("label").alias("_prev")), "customer_id", "left"))
             starts = {r["_prev"]: tuple(r[f] for f in FEATURES) for r in
                       carried.filter(F.col("_prev").isNotNull()).groupBy("_prev")
                       .agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()}
             k = params.k_selected
             centres = [starts.get(i, (0.0, 0.0, 0.0)) for i in range(k)]
             lab, _, steps = lloyd(feats, centres, params.kmeans_max_iter, params.kmeans_tol)
-        lab = lab.checkpoint(eager=True)
+        lab = lab.join(numbers, "customer_key").checkpoint(eager=True)
         moved = F.lit(None).cast("bigint")
         if prev is not None:
-            moved_df = lab.join(prev.select("customer_key", F.col("label").alias("_p")), "customer_key")
+            moved_df = lab.join(prev.select("customer_id", F.col("label").alias("_p")), "customer_id")
             moved = moved_df.select(F.count_if(F.col("label") != F.col("_p"))).scalar()
         inertia = clustering.inertia(lab)
         per = lab.groupBy(F.col("label").alias("cluster_id")).agg(
@@ -84,7 +87,7 @@ def recluster_iterations(raw: DataFrame, order: list[int], labels: DataFrame, pa
             F.col("cluster_id").cast("int").alias("cluster_id"), "segment", "customers", "avg_monetary",
             *[f"mean_{f}" for f in FEATURES],
             moved.alias("moved_customers"), F.lit(inertia).alias("inertia"), F.lit(steps).alias("lloyd_steps")))
-        prev = lab.select("customer_key", "label")
+        prev = lab.select("customer_id", "label")
     result = out[0]
     for o in out[1:]:
         result = result.unionByName(o)

@@ -175,7 +175,7 @@ def customer_risk(spark, data_dir):
 
 
 def risk_level_counts(spark, data_dir):
-    return customers.risk_level_counts(_m(spark, data_dir).risk)
+    return customers.risk_level_counts(_m(spark, data_dir).risk_without_segments)
 
 
 def top_customers_share(spark, data_dir):

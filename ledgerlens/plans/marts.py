@@ -189,6 +189,11 @@ class Marts:
     def risk(self) -> DataFrame:
         return self._risk(True)
 
+    @cached_property
+    def risk_without_segments(self) -> DataFrame:
+        """The same scores without the clustered segment, so nothing is fitted."""
+        return self._risk(False)
+
     @cached_property
     def risk_inputs(self) -> DataFrame:
         j = (self.rfm_by_id.join(self.spend_windows.select("customer_key", "activity_decline"), "customer_key")
@@ -233,7 +238,7 @@ class Marts:
     # ---- rules ----------------------------------------------------------
     @cached_property
     def opportunities(self) -> DataFrame:
-        return rules.opportunities(self.risk, self.countries, self.products, self.kpi_rates, self.params)
+        return rules.opportunities(self.risk_without_segments, self.countries, self.products, self.kpi_rates, self.params)
 
     @cached_property
     def recommendations(self) -> DataFrame:

@@ -223,7 +223,7 @@ def run(spark: SparkSession, data_dir: str, out_dir: str, m: Marts | None = None
     def write_summary(item):
         name, df = item
         path = f"{out_dir}/{name}.json"
-        df.coalesce(1).write.mode("overwrite").json(path)
+        df.coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)
         return name, spark.read.json(path).count()
 
     # The writes are independent jobs over small marts: submitting them

@@ -137,11 +137,10 @@ def ingest(lines: DataFrame, batches: DataFrame) -> DataFrame:
     The delivered headers of every batch are checked against the canonical
     mapping first.  Strings are passed through untouched; the customer number
     becomes the text of its integer value.  A line whose sheet_id names no
-    batch fails the job.  The batch table has one row per delivery, so it is
-    broadcast.
+    batch fails the job.
     """
     check_headers(batches)
-    meta = F.broadcast(batches.select("sheet_id", "sheet_name", "received_at"))
+    meta = batches.select("sheet_id", "sheet_name", "received_at")
     joined = require_fields(lines).join(meta, "sheet_id", "left")
     orphan = F.when(F.col("sheet_name").isNull() & F.col("received_at").isNull(),
                     F.raise_error(F.lit("invoice line whose sheet_id has no delivered batch")))

@@ -164,13 +164,12 @@ def test_checks_all_pass(spark, root, scale):
     assert len(c) == 13 and c["ok"].all()
 
 
-def test_sampled_silhouette_close_to_exact(spark, root):
-    """Scoring a uniform sample of points estimates the exact mean."""
+def test_silhouette_matches_brute_force(spark, root):
     from ledgerlens.operators import clustering
     from ledgerlens.plans.marts import Marts
     m = Marts(spark, f"{root}/sf0.1")
     seg = m.segments_full
-    got = clustering.segment_silhouette(seg, 4000, 42, max_points=1000).toPandas()
+    got = clustering.segment_silhouette(seg, 4000, 42).toPandas()
     p = seg.select("cluster_id", *clustering.FEATURES).toPandas()
     x = p[list(clustering.FEATURES)].to_numpy()
     lab = p["cluster_id"].to_numpy()
@@ -225,3 +224,10 @@ def test_tampered_orders_fail_their_checks(spark, d):
     assert checks.loc["gross_vs_daily", "ok"]
     with pytest.raises(reconcile.ReconciliationError):
         reconcile.enforce(spark.createDataFrame(checks.reset_index()))
+
+
+def test_restarts_of_two_fits_share_no_seed():
+    from ledgerlens.config import Params
+    from ledgerlens.operators.clustering import _seeds
+    p = Params()
+    assert not set(_seeds(p.seed, 1000)) & set(_seeds(p.stability_seed, 1000))

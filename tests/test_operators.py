@@ -255,12 +255,14 @@ def test_csv_delivery_maps_headers(spark, tmp_path):
     assert require_fields(df.filter(F.col("invoice") == "500001")).count() == 1
 
 
-def test_running_totals_paths_agree(spark):
+def test_running_totals_match_a_sorted_table(spark):
     rng = np.random.default_rng(5)
     pdf = pd.DataFrame({"k": np.arange(300), "v": rng.integers(0, 20, size=300).astype(float)})
     df = spark.createDataFrame(pdf)
     order = [F.col("v").desc(), F.col("k")]
-    small = ranking.running_totals(df, order, {"cum": F.col("v")}).toPandas().sort_values("k")
-    big = ranking.running_totals(df, order, {"cum": F.col("v")}, partitions=5, single_task_rows=10).toPandas().sort_values("k")
-    assert (small["_pos"].to_numpy() == big["_pos"].to_numpy()).all()
-    assert np.allclose(small["cum"], big["cum"])
+    want = pdf.sort_values(["v", "k"], ascending=[False, True])
+    for partitions in (0, 1, 5, 400):
+        got = ranking.running_totals(df, order, {"cum": F.col("v")}, partitions).toPandas().sort_values("_pos")
+        assert got["_pos"].tolist() == list(range(1, 301))
+        assert got["k"].tolist() == want["k"].tolist()
+        assert np.allclose(got["cum"], want["v"].cumsum())
