@@ -174,6 +174,11 @@ def customer_risk(spark, data_dir):
     return _m(spark, data_dir).risk
 
 
+def customer_risk_without_segments(spark, data_dir):
+    """Churn risk per customer from its rules alone: no clusters are fitted."""
+    return _m(spark, data_dir).risk_without_segments.drop("segment")
+
+
 def risk_level_counts(spark, data_dir):
     return customers.risk_level_counts(_m(spark, data_dir).risk_without_segments)
 
