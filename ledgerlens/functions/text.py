@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Edge white space as Python's str.strip() sees it: Unicode White_Space plus the
-# four ASCII information separators (U+001C..U+001F).  \A and \z anchor to the
-# whole string, unlike ^ and $ which stop before a final line break in Java.
-_EDGE_WS = r"(?U)\A[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+\z"
+# White space as Python's str.strip() sees it: Unicode White_Space plus the four
+# ASCII information separators (U+001C..U+001F).
+WHITE_SPACE = ("\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 
 def trim_ws(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tabs, no-break spaces too)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def customer_text(col: Column | str) -> Column:

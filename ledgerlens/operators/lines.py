@@ -54,7 +54,10 @@ def normalise(df: DataFrame) -> DataFrame:
         *extra,
     )
     pclass = C.product_class(F.col("stock_code"), F.col("description"))
-    with_class = trimmed.withColumn("product_classification", pclass)
+    # The class is a long expression that flags and filters use many times over.
+    # As the output of a generator it is computed once a line; as a plain column
+    # the optimizer would copy it into each use.
+    with_class = trimmed.select("*", F.inline(F.array(F.struct(pclass.alias("product_classification")))))
     inv, q, p, pc = (F.col("invoice"), F.col("quantity"), F.col("unit_price"),
                      F.col("product_classification"))
     return with_class.withColumns({

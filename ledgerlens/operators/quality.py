@@ -51,7 +51,9 @@ def dup_multiplicity_histogram(kept: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("patterns")))
 
 
-def dup_impact(kept: DataFrame) -> DataFrame:
+def dup_impact(kept: DataFrame, raw: DataFrame) -> DataFrame:
+    """What removing repeats changes.  Invoices before the removal come from the
+    delivered lines themselves, so an invoice lost on the way would show."""
     extra = F.col("copies") - 1
     sale = F.col("is_sale")
     raw_value = F.col("quantity") * F.col("unit_price")
@@ -63,7 +65,7 @@ def dup_impact(kept: DataFrame) -> DataFrame:
         F.sum(F.when(sale, extra * F.col("quantity")).otherwise(0)).alias("dup_sale_units"),
         F.count_distinct(F.when(sale & (extra > 0), F.col("invoice"))).alias("dup_sale_invoices"),
     )
-    before = kept.filter(sale).select("invoice").distinct()
+    before = sale_lines(normalise(raw)).select("invoice").distinct()
     after = sale_lines(kept).select("invoice").distinct()
     lost = before.join(after, "invoice", "left_anti").select(F.count(F.lit(1))).scalar()
     return agg.select(

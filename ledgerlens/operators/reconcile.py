@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import Params
-from ledgerlens.operators.customers import risk_columns
 from ledgerlens.operators.lines import sale_lines
 
 
@@ -36,11 +35,11 @@ def rfm_rebuild_mismatches(kept: DataFrame, orders: DataFrame, rfm_by_id: DataFr
     """Customers whose RFM differs from a rebuild out of order_facts.
 
     The line-level RFM credits a customer with the lines carrying its number;
-    the rebuild credits a whole invoice to the invoice's customer.  The two
-    differ by design on invoices whose sale lines do not all carry one and the
-    same customer number (a second number, or lines without one), so
-    customers named on such invoices are compared on frequency only; all
-    others on value, frequency and last purchase.
+    an order belongs whole to the invoice's customer.  The two differ on mixed
+    invoices, whose sale lines do not all carry one and the same number.  Value
+    and last purchase are therefore rebuilt from the orders of all other
+    invoices plus the customer's own lines on mixed ones; the number of orders
+    is rebuilt from all orders.
     """
     s = sale_lines(kept)
     mixed = (s.groupBy("invoice")
@@ -48,19 +47,34 @@ def rfm_rebuild_mismatches(kept: DataFrame, orders: DataFrame, rfm_by_id: DataFr
                   F.count(F.lit(1)).alias("lines"))
              .filter((F.col("n") > 1) | ((F.col("n") == 1) & (F.col("named") < F.col("lines"))))
              .select("invoice"))
-    touched = (s.filter(F.col("customer_id").isNotNull()).join(mixed, "invoice", "left_semi")
-               .select("customer_id").distinct().withColumn("_shared", F.lit(True)))
-    rebuilt = (orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.sum("order_value").alias("e_mon"), F.count(F.lit(1)).alias("e_freq"), F.max("order_date").alias("e_last")))
+    own_lines = (s.filter(F.col("customer_id").isNotNull()).join(mixed, "invoice", "left_semi")
+                 .select("customer_id", F.col("line_value").cast("double").alias("value"),
+                         F.col("invoice_date").alias("at"), F.lit(0).alias("orders")))
+    named = orders.filter(F.col("customer_id").isNotNull()).join(
+        mixed.withColumn("_mixed", F.lit(True)), "invoice", "left")
+    whole = F.col("_mixed").isNull()
+    rebuilt = (named.select("customer_id", F.when(whole, F.col("order_value")).alias("value"),
+                            F.when(whole, F.col("order_date")).alias("at"), F.lit(1).alias("orders"))
+               .unionByName(own_lines).groupBy("customer_id").agg(
+        F.sum("value").alias("e_mon"), F.sum("orders").alias("e_freq"), F.max("at").alias("e_last")))
     j = (rfm_by_id.select("customer_id", "monetary_value", "frequency_orders", "last_purchase")
-         .join(rebuilt, "customer_id", "full_outer").join(touched, "customer_id", "left"))
-    shared_c = F.coalesce(F.col("_shared"), F.lit(False))
-    freq_ok = F.coalesce(F.col("frequency_orders") == F.col("e_freq"), F.lit(False)) | (
-        F.col("frequency_orders").eqNullSafe(F.lit(0)) & F.col("e_freq").isNull())
-    mon_ok = _close(F.col("monetary_value"), F.col("e_mon"))
-    last_ok = F.coalesce(F.col("last_purchase") == F.col("e_last"), F.lit(False))
-    ok = F.col("monetary_value").isNotNull() & freq_ok & (shared_c | (mon_ok & last_ok))
-    return j.filter(~ok)
+         .join(rebuilt, "customer_id", "full_outer"))
+    same = (_close(F.col("monetary_value"), F.col("e_mon"))
+            & F.col("frequency_orders").eqNullSafe(F.col("e_freq"))
+            & F.col("last_purchase").eqNullSafe(F.col("e_last")))
+    return j.filter(~same)
+
+
+def expected_risk_score(params: Params) -> Column:
+    """The risk score written out from its definition, apart from the code that
+    scores customers: weighted recency, decline and returned share of value."""
+    returned = -F.col("return_value")
+    share = (F.when((F.col("monetary_value") == 0) | (returned <= 0), 0.0)
+             .when(returned >= F.col("monetary_value"), 1.0)
+             .otherwise(F.try_divide(returned, F.col("monetary_value"))))
+    return (F.col("recency_pct") * (100 * params.weight_recency)
+            + F.col("activity_decline") * (100 * params.weight_decline)
+            + share * (100 * params.weight_returns))
 
 
 def reconciliation_checks(kept: DataFrame, raw_rows: Column, orders: DataFrame, daily: DataFrame,
@@ -76,7 +90,7 @@ def reconciliation_checks(kept: DataFrame, raw_rows: Column, orders: DataFrame,
     c = {k: core.select(F.col(k).cast("double")).scalar() for k in ("gross", "units", "orders", "customers")}
     ident = coverage.select(F.col("identified_revenue").cast("double")).scalar()
     unident = coverage.select(F.col("unidentified_revenue").cast("double")).scalar()
-    recomputed = risk_inputs.withColumn("_expected", risk_columns(params)["risk_score"])
+    recomputed = risk_inputs.withColumn("_expected", expected_risk_score(params))
     bad_risk = _count(recomputed.filter(~_close(F.col("risk_score"), F.col("_expected"))))
     checks = [
         ("gross_vs_orders", c["gross"], _sum(orders, "order_value"), True),

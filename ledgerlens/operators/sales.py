@@ -7,7 +7,7 @@ only in the output.  Distinct order and customer counts are exact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import month_of
@@ -28,17 +28,19 @@ def order_facts(kept: DataFrame) -> DataFrame:
 
     order_date is the invoice's latest line time.  customer_id and country are
     taken from the smallest sheet_id that has a non-NULL value (smallest value
-    there), via ``min(struct)``, which partially aggregates (no window, no sort
-    of a hot invoice).
+    there).  Lines are first summed per invoice, sheet, customer and country, so
+    that ``min(struct)``, which sorts its input, sees about one row an invoice.
     """
-    s = sale_lines(kept)
+    s = sale_lines(kept).groupBy("invoice", "sheet_id", "customer_id", "country").agg(
+        F.max("invoice_date").alias("last_date"), F.sum("line_value").alias("value"),
+        F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n"))
     pick_c = F.when(F.col("customer_id").isNotNull(), F.struct("sheet_id", "customer_id"))
     pick_k = F.when(F.col("country").isNotNull(), F.struct("sheet_id", "country"))
     agg = s.groupBy("invoice").agg(
-        F.max("invoice_date").alias("order_date"),
-        F.sum("line_value").alias("_value"),
-        F.sum("quantity").alias("order_units"),
-        F.count(F.lit(1)).alias("lines"),
+        F.max("last_date").alias("order_date"),
+        F.sum("value").alias("_value"),
+        F.sum("units").alias("order_units"),
+        F.sum("n").alias("lines"),
         F.min(pick_c).alias("_c"),
         F.min(pick_k).alias("_k"),
     )
@@ -54,16 +56,21 @@ def order_facts(kept: DataFrame) -> DataFrame:
 
 
 def _series(kept: DataFrame, grain: str) -> DataFrame:
-    """Revenue by each line's own day/month; orders by the invoice's last date
-    (the order_date of order_facts, recomputed here as a plain max so the plan
-    has no customer/country pick)."""
-    sale = sale_lines(kept)
-    lines = sale.groupBy(grain).agg(*_sales_measures())
-    last = sale.groupBy("invoice").agg(F.max("invoice_date").alias("_d"))
-    bucket = F.to_date("_d") if grain == "day" else month_of("_d")
-    counts = last.groupBy(bucket.alias(grain)).agg(F.count(F.lit(1)).alias("sales_orders"))
-    return (lines.join(counts, grain, "left")
-            .select(grain, "sales_revenue", "sales_units", "sales_lines", "sales_orders"))
+    """Revenue by each line's own day/month; orders by the invoice's last date.
+
+    One pass over the lines makes a row per invoice and day/month.  An invoice
+    counts as an order in the row that holds its last line; the window that
+    finds it sees one row per day/month of an invoice, however many lines it has.
+    """
+    per_invoice = sale_lines(kept).groupBy("invoice", grain).agg(
+        F.sum("line_value").alias("value"), F.sum("quantity").alias("units"),
+        F.count(F.lit(1)).alias("n"), F.max("invoice_date").alias("last_date"))
+    ends_here = F.col("last_date") == F.max("last_date").over(Window.partitionBy("invoice"))
+    return per_invoice.withColumn("ends_here", ends_here).groupBy(grain).agg(
+        F.sum("value").cast("double").alias("sales_revenue"),
+        F.sum("units").alias("sales_units"),
+        F.sum("n").alias("sales_lines"),
+        F.sum(F.when(F.col("ends_here"), F.lit(1))).alias("sales_orders"))
 
 
 def daily_sales(kept: DataFrame) -> DataFrame:

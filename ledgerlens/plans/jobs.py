@@ -28,6 +28,11 @@ def _m(spark: SparkSession, data_dir: str) -> Marts:
     return Marts(spark, data_dir, PARAMS)
 
 
+def _one_pass(spark: SparkSession, data_dir: str) -> Marts:
+    """For jobs that read the lines once: nothing is stored on the way."""
+    return Marts(spark, data_dir, PARAMS, one_pass=True)
+
+
 # ---- ingest and line fact -------------------------------------------------
 def ingest_line_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.ingest(src.lines_at(spark, data_dir), src.batches_at(spark, data_dir))
@@ -40,7 +45,7 @@ def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- audit --------------------------------------------------------------
 def record_type_counts(spark, data_dir):
-    return _m(spark, data_dir).record_types
+    return _one_pass(spark, data_dir).record_types
 
 
 def record_types_by_sheet(spark, data_dir):
@@ -52,7 +57,7 @@ def dup_metrics_by_sheet(spark, data_dir):
 
 
 def dup_multiplicity_histogram(spark, data_dir):
-    return quality.dup_multiplicity_histogram(_m(spark, data_dir).kept)
+    return quality.dup_multiplicity_histogram(_one_pass(spark, data_dir).kept)
 
 
 def dup_impact(spark, data_dir):
@@ -64,7 +69,7 @@ def missing_by_column(spark, data_dir):
 
 
 def signal_counts(spark, data_dir):
-    return quality.signal_counts(_m(spark, data_dir).kept)
+    return quality.signal_counts(_one_pass(spark, data_dir).kept)
 
 
 def sheet_diagnostics(spark, data_dir):
@@ -73,36 +78,36 @@ def sheet_diagnostics(spark, data_dir):
 
 
 def conflicting_invoices(spark, data_dir):
-    return sales.conflicting_invoices(_m(spark, data_dir).kept)
+    return sales.conflicting_invoices(_one_pass(spark, data_dir).kept)
 
 
 # ---- orders, series, products, markets ------------------------------------
 def order_facts(spark, data_dir):
-    return _m(spark, data_dir).orders
+    return _one_pass(spark, data_dir).orders
 
 
 def daily_sales(spark, data_dir):
-    return _m(spark, data_dir).daily
+    return _one_pass(spark, data_dir).daily
 
 
 def monthly_sales(spark, data_dir):
-    return _m(spark, data_dir).monthly
+    return _one_pass(spark, data_dir).monthly
 
 
 def invoice_product_month(spark, data_dir):
-    return sales.invoice_product_month(_m(spark, data_dir).kept)
+    return sales.invoice_product_month(_one_pass(spark, data_dir).kept)
 
 
 def product_descriptions(spark, data_dir):
-    return _m(spark, data_dir).descriptions
+    return _one_pass(spark, data_dir).descriptions
 
 
 def product_sales(spark, data_dir):
-    return _m(spark, data_dir).product_sales
+    return _one_pass(spark, data_dir).product_sales
 
 
 def product_monthly(spark, data_dir):
-    return _m(spark, data_dir).product_monthly
+    return _one_pass(spark, data_dir).product_monthly
 
 
 def country_sales(spark, data_dir):
@@ -110,19 +115,19 @@ def country_sales(spark, data_dir):
 
 
 def country_monthly(spark, data_dir):
-    return _m(spark, data_dir).country_monthly
+    return _one_pass(spark, data_dir).country_monthly
 
 
 def returns_by_product(spark, data_dir):
-    return _m(spark, data_dir).returns_product
+    return _one_pass(spark, data_dir).returns_product
 
 
 def returns_by_country(spark, data_dir):
-    return _m(spark, data_dir).returns_country
+    return _one_pass(spark, data_dir).returns_country
 
 
 def product_growth(spark, data_dir):
-    return _m(spark, data_dir).product_growth
+    return _one_pass(spark, data_dir).product_growth
 
 
 def country_growth(spark, data_dir):
@@ -130,7 +135,7 @@ def country_growth(spark, data_dir):
 
 
 def comparable_growth(spark, data_dir):
-    return _m(spark, data_dir).comparable_growth
+    return _one_pass(spark, data_dir).comparable_growth
 
 
 def product_metrics(spark, data_dir):
@@ -146,7 +151,7 @@ def product_pareto(spark, data_dir):
 
 
 def month_spanning_invoices(spark, data_dir):
-    return sales.month_spanning_invoices(_m(spark, data_dir).kept)
+    return sales.month_spanning_invoices(_one_pass(spark, data_dir).kept)
 
 
 def top_products_share(spark, data_dir):
@@ -155,7 +160,7 @@ def top_products_share(spark, data_dir):
 
 # ---- customers ------------------------------------------------------------
 def customer_returns(spark, data_dir):
-    return _m(spark, data_dir).customer_returns
+    return _one_pass(spark, data_dir).customer_returns
 
 
 def customer_rfm(spark, data_dir):
@@ -209,7 +214,7 @@ def segment_silhouette(spark, data_dir):
 
 # ---- KPIs and rules ---------------------------------------------------------
 def kpi_sales_core(spark, data_dir):
-    return _m(spark, data_dir).kpi_core
+    return _one_pass(spark, data_dir).kpi_core
 
 
 def kpi_rates(spark, data_dir):
@@ -217,11 +222,11 @@ def kpi_rates(spark, data_dir):
 
 
 def kpi_coverage(spark, data_dir):
-    return _m(spark, data_dir).kpi_coverage
+    return _one_pass(spark, data_dir).kpi_coverage
 
 
 def cancellation_summary(spark, data_dir):
-    return _m(spark, data_dir).cancellations
+    return _one_pass(spark, data_dir).cancellations
 
 
 def kpi_formulas(spark, data_dir):
@@ -247,7 +252,7 @@ TREND_MONTHS = ("2023-01", "2024-11")
 
 
 def monthly_trend_in_range(spark, data_dir):
-    return views.monthly_trend_in_range(_m(spark, data_dir).daily, *TREND_RANGE)
+    return views.monthly_trend_in_range(_one_pass(spark, data_dir).daily, *TREND_RANGE)
 
 
 def leading_products(spark, data_dir):
@@ -353,22 +358,21 @@ def source_file_lineage(spark, data_dir):
 
 
 # ---- arrival-order processing ---------------------------------------------
-def _state_partitions(spark, data_dir) -> int:
-    """State partitions for the streams: at least the session's parallelism,
-    one more per 64 MB of delivered lines."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "invoice_lines"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size = fs.getContentSummary(path).getLength()
-    return max(spark.sparkContext.defaultParallelism, -(-size // (64 << 20)))
+STATE_PARTITIONS = "spark.ledgerlens.statePartitions"
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions of the streams, from the session's settings; unset, one
+    per core.  Spark fixes the number when a stream first starts."""
+    return int(spark.conf.get(STATE_PARTITIONS, str(spark.sparkContext.defaultParallelism)))
 
 
 def _deliver_and_run(spark, data_dir, purpose, run_after_landing):
-    """Land each batch (arrival order) in a fresh landing folder under the
+    """Land each batch (in order of its number) in a fresh landing folder under the
     shared checkpoint location and run the job after each delivery."""
     base = scratch_path(spark, purpose)
     lines = src.require_fields(src.lines_at(spark, data_dir))
-    for b in landing.batch_ids(src.batches_at(spark, data_dir)):
+    for b in landing.sheet_ids(lines):
         landing.land_batch(lines, f"{base}/landing", b)
         run_after_landing(f"{base}/landing", f"{base}/state")
     return base
@@ -380,7 +384,7 @@ def stream_dedup_lines(spark, data_dir):
     def step(landing_dir, state_dir):
         holder["out"] = f"{state_dir}/distinct_lines"
         streams.run_dedup(spark, landing_dir, state_dir, holder["out"],
-                          state_partitions=_state_partitions(spark, data_dir))
+                          state_partitions=_state_partitions(spark))
 
     _deliver_and_run(spark, data_dir, "stream-dedup", step)
     return spark.read.schema(src.LINE_SCHEMA).parquet(holder["out"])
@@ -392,7 +396,7 @@ def _stream_series(spark, data_dir, grain, purpose):
     def step(landing_dir, state_dir):
         holder["state"] = state_dir
         streams.run_partials(spark, landing_dir, state_dir, grain,
-                             state_partitions=_state_partitions(spark, data_dir))
+                             state_partitions=_state_partitions(spark))
 
     _deliver_and_run(spark, data_dir, purpose, step)
     return streams.merged_series(spark, holder["state"], grain)
@@ -409,7 +413,7 @@ def stream_hourly_windows(spark, data_dir):
 def _fold(spark, data_dir, grain, purpose, first_run_batches=None):
     state = scratch_path(spark, purpose)
     lines = src.require_fields(src.lines_at(spark, data_dir))
-    order = landing.batch_ids(src.batches_at(spark, data_dir))
+    order = landing.sheet_ids(lines)
     if first_run_batches is not None:
         # A run that stops early; the next run resumes after its last batch.
         incremental.run(spark, lines, order, state, grain, max_batches=first_run_batches)
@@ -427,11 +431,11 @@ def restart_after_stop(spark, data_dir):
 
 # ---- approximate and iterative ----------------------------------------------
 def approx_daily_orders(spark, data_dir):
-    return approx.approx_daily_orders(_m(spark, data_dir).kept)
+    return approx.approx_daily_orders(_one_pass(spark, data_dir).kept)
 
 
 def approx_product_customers(spark, data_dir):
-    return approx.approx_product_customers(_m(spark, data_dir).kept)
+    return approx.approx_product_customers(_one_pass(spark, data_dir).kept)
 
 
 def approx_customer_value_quantiles(spark, data_dir):
@@ -440,10 +444,10 @@ def approx_customer_value_quantiles(spark, data_dir):
 
 def customer_recluster_iterations(spark, data_dir):
     m = _m(spark, data_dir)
-    return recluster_iterations(m.raw, landing.batch_ids(m.batches), m.labels, PARAMS)
+    return recluster_iterations(m.raw, landing.sheet_ids(m.raw), m.labels, PARAMS)
 
 
-# Hour windows count as settled once lines a day later than their end have arrived.
+# How long after its end an hour may still get lines before they count as late.
 LATENESS = "1 DAY"
 
 
@@ -453,7 +457,7 @@ def settled_hour_windows(spark, data_dir):
     def step(landing_dir, state_dir):
         holder["state"] = state_dir
         streams.run_partials(spark, landing_dir, state_dir, "hour",
-                             state_partitions=_state_partitions(spark, data_dir))
+                             state_partitions=_state_partitions(spark))
 
     _deliver_and_run(spark, data_dir, "stream-settled", step)
     return streams.settled_windows(spark, holder["state"], LATENESS)

@@ -5,6 +5,7 @@ defined on first use from the tables it depends on, so a job that needs only
 the daily series never plans clustering.  With ``materialise=True`` (the full
 batch run) the kept-line fact is written once with a reliable checkpoint and
 every mart reads that instead of re-reading and re-deduplicating the input.
+With ``one_pass=True`` nothing is stored: for jobs that read the lines once.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ from ledgerlens.sources import lines as src
 
 class Marts:
     def __init__(self, spark: SparkSession, data_dir: str, params: Params | None = None,
-                 materialise: bool = False, raw: DataFrame | None = None):
+                 materialise: bool = False, raw: DataFrame | None = None, one_pass: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.params = params or Params()
         self.materialise = materialise
         self._raw = raw
+        self.one_pass = one_pass
 
     # ---- inputs -------------------------------------------------------
     @cached_property
@@ -53,18 +55,21 @@ class Marts:
             # The full run reads the fact for every mart: write it once.
             ensure_checkpoint_dir(self.spark)
             return k.checkpoint(eager=True)
+        if self.one_pass:
+            return k
         # Reused by several actions of one job (subqueries, checkpoints);
         # evicted blocks are recomputed from the (deterministic) lineage.
         return k.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def raw_rows(self):
-        return self.kept.select(F.sum("copies")).scalar()
+        return self.raw.select(F.count(F.lit(1))).scalar()
 
     # ---- orders and series --------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:
-        return sales.order_facts(self.kept).persist(StorageLevel.MEMORY_AND_DISK)
+        o = sales.order_facts(self.kept)
+        return o if self.one_pass else o.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -228,7 +233,7 @@ class Marts:
 
     @cached_property
     def dup_impact(self) -> DataFrame:
-        return quality.dup_impact(self.kept)
+        return quality.dup_impact(self.kept, self.raw)
 
     @cached_property
     def per_sheet(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 State lives in a folder:
 
-* ``seen/batch=<id>``   distinct lines first delivered by that batch;
+* ``seen/batch=<id>``   distinct lines first delivered by that batch, by month;
 * ``parts/<grain>/batch=<id>`` and ``parts/invoice/batch=<id>`` partial sums
   and per-invoice last sale time of the lines the batch added;
 * ``done/batch=<id>``   a marker written last: the durable record that the
@@ -18,11 +18,11 @@ the per-invoice partials.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.lines import distinct_lines, normalise
-from ledgerlens.sources.lines import LINE_COLUMNS
+from ledgerlens.sources.lines import LINE_COLUMNS, LINE_SCHEMA
 from ledgerlens.streaming.streams import grain_of_line, grain_of_time
 
 
@@ -41,11 +41,19 @@ def merged_batches(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(int(r["batch"]) for r in spark.read.parquet(done).select("batch").distinct().collect())
 
 
-def _seen_before(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame | None:
+def _month_number() -> Column:
+    return F.year("invoice_date") * 100 + F.month("invoice_date")
+
+
+def _seen_before(spark: SparkSession, state_dir: str, batch_id: int, batch: DataFrame) -> DataFrame | None:
+    """Lines of earlier batches in the months that ``batch`` has lines for:
+    identical lines share their date, so no other month can hold a repeat."""
     seen = f"{state_dir}/seen"
     if not _exists(spark, seen):
         return None
-    return spark.read.parquet(seen).filter(F.col("batch") < batch_id).select(*LINE_COLUMNS)
+    months = [r["m"] for r in batch.select(_month_number().alias("m")).distinct().collect()]
+    earlier = spark.read.parquet(seen).filter((F.col("batch") < batch_id) & F.col("month").isin(months))
+    return earlier.select(*LINE_COLUMNS)
 
 
 def _anti_null_safe(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -61,12 +69,14 @@ def merge_batch(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir:
                 on_step=None) -> None:
     """Fold one delivered batch into the state (idempotent)."""
     step = on_step or (lambda *_: None)
-    batch = distinct_lines(lines.filter(F.col("sheet_id") == batch_id))
-    prior = _seen_before(spark, state_dir, batch_id)
+    delivered = lines.filter(F.col("sheet_id") == batch_id)
+    batch = distinct_lines(delivered)
+    prior = _seen_before(spark, state_dir, batch_id, delivered)
     new = batch if prior is None else _anti_null_safe(batch, prior)
-    new.select(*LINE_COLUMNS).write.mode("overwrite").parquet(f"{state_dir}/seen/batch={batch_id}")
+    (new.select(*LINE_COLUMNS, _month_number().alias("month"))
+     .write.mode("overwrite").partitionBy("month").parquet(f"{state_dir}/seen/batch={batch_id}"))
     step(batch_id, "seen")
-    fresh = spark.read.parquet(f"{state_dir}/seen/batch={batch_id}").withColumns(
+    fresh = spark.read.schema(LINE_SCHEMA).parquet(f"{state_dir}/seen/batch={batch_id}").withColumns(
         {"sheet_id": F.lit(batch_id).cast("bigint"), "copies": F.lit(1).cast("bigint")})
     sale = normalise(fresh).filter(F.col("is_sale")).withColumn("_g", grain_of_line(grain))
     (sale.groupBy("_g").agg(F.sum("line_value").alias("revenue"), F.sum("quantity").alias("units"),

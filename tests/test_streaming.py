@@ -1,5 +1,7 @@
 """Arrival-order jobs equal the batch marts; restarts neither lose nor repeat."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ class Stop(Exception):
 def test_stop_inside_a_batch_then_restart(spark, small):
     """A run dies after writing part of a batch; the rerun repairs it."""
     lines = src.require_fields(src.lines_at(spark, small))
-    order = landing.batch_ids(src.batches_at(spark, small))
+    order = landing.sheet_ids(src.lines_at(spark, small))
     state = scratch_path(spark, "test-restart")
 
     def die(batch, step):
@@ -78,7 +80,7 @@ def test_stream_restart_replays_unfinished_batch(spark, small):
     before committing it; the restart replays that micro-batch in place."""
     base = scratch_path(spark, "test-stream-restart")
     lines = src.require_fields(src.lines_at(spark, small))
-    order = landing.batch_ids(src.batches_at(spark, small))
+    order = landing.sheet_ids(src.lines_at(spark, small))
     landing.land_batch(lines, f"{base}/landing", order[0])
     streams.run_partials(spark, f"{base}/landing", f"{base}/state", "day")
     for b in order[1:]:
@@ -96,14 +98,24 @@ def test_stream_restart_replays_unfinished_batch(spark, small):
     assert_same_rows(streams.merged_series(spark, f"{base}/state", "day"), small, sales_sql.DAILY_SALES_SQL)
 
 
-def test_settled_windows_flag(spark, small):
-    w = jobs.settled_hour_windows(spark, small).toPandas()
-    assert set(w.columns) >= {"window_start", "window_end", "sales_revenue", "settled"}
-    latest = w["window_start"].max()
-    import pandas as pd
-    expect = w["window_end"] <= latest - pd.Timedelta(days=1)
-    assert (w["settled"] == expect).all()
-    assert w["settled"].any() and not w["settled"].all()
+def test_settled_hours_count_lines_that_come_later(spark):
+    """Two made-up deliveries: the second brings a line for an hour that the
+    first has left two days behind."""
+    base = scratch_path(spark, "test-settled")
+
+    def line(sheet, invoice, at):
+        return (sheet, invoice, "22041", "LANTERN", 2, datetime.fromisoformat(at), 1.5, 12345.0, "France")
+
+    lines = spark.createDataFrame([
+        line(1, "500001", "2023-03-01T09:10:00"), line(1, "500002", "2023-03-01T09:40:00"),
+        line(1, "500003", "2023-03-03T15:00:00"), line(2, "500004", "2023-03-01T09:50:00"),
+        line(2, "500005", "2023-03-03T15:30:00")], src.LINE_SCHEMA)
+    for b in landing.sheet_ids(lines):
+        landing.land_batch(lines, f"{base}/landing", b)
+        streams.run_partials(spark, f"{base}/landing", f"{base}/state", "hour", state_partitions=2)
+    got = {r["window_start"].isoformat(): (r["settled"], r["late_lines"], r["sales_lines"])
+           for r in streams.settled_windows(spark, f"{base}/state", "1 DAY").collect()}
+    assert got == {"2023-03-01T09:00:00": (True, 1, 3), "2023-03-03T15:00:00": (False, 0, 2)}
 
 
 def test_bounded_dedup_state_with_long_delay_is_exact(spark, root):
@@ -111,7 +123,7 @@ def test_bounded_dedup_state_with_long_delay_is_exact(spark, root):
     the same repeats as unbounded state."""
     d = f"{root}/sf0.001"
     lines = src.require_fields(src.lines_at(spark, d))
-    order = landing.batch_ids(src.batches_at(spark, d))
+    order = landing.sheet_ids(src.lines_at(spark, d))
     base = scratch_path(spark, "test-bounded-dedup")
     for b in order:
         landing.land_batch(lines, f"{base}/landing", b)
@@ -126,7 +138,7 @@ def test_bounded_dedup_state_with_long_delay_is_exact(spark, root):
 def test_stream_extremes_match_batch(spark, small):
     base = scratch_path(spark, "test-extremes")
     lines = src.require_fields(src.lines_at(spark, small))
-    for b in landing.batch_ids(src.batches_at(spark, small)):
+    for b in landing.sheet_ids(src.lines_at(spark, small)):
         landing.land_batch(lines, f"{base}/landing", b)
         streams.run_partials(spark, f"{base}/landing", f"{base}/state", "day")
     got = streams.merged_extremes(spark, f"{base}/state").first()
