@@ -66,7 +66,8 @@ def _proposals(text: str) -> Iterator[tuple[str, re.Match, float]]:
     for m in _emails(text):
         yield "email", m, 0.9
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        # Leading zeros go first: Python refuses to convert very long numbers.
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             yield "ip", m, 0.7
     for m in CARD.finditer(text):
         if 16 <= len(m[0]) and 16 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):

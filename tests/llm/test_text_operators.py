@@ -101,7 +101,7 @@ def test_patience_aligns_common_lines():
 def test_personal_data_matches_plain_patterns(spark):
     # Made-up addresses and numbers; the card passes Luhn's check, the account mod 97.
     texts = [*ODD, "mail a.b@c.de_f@g.hi, x@y no", "4111 1111 1111 1111 and 4111 1111 1111 1112", "ip 10.0.0.1 1.2.3.4.5.6.7.8 999.1.1.1", "+49 (30) 1234-567 +1", "🎉 DE89 3704 0044 0532 0130 00",
-             "call 555-123-4567", "ref 555-123-4567", "1" * 50_000, "1." * 20_000, "a@" * 20_000]
+             "call 555-123-4567", "ref 555-123-4567", "1" * 50_000, "1." * 20_000, "a@" * 20_000, "0" * 50_000 + "1.1.1.1"]
     digits = lambda s: re.sub("[^0-9]", "", s)
     plain = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True), "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(p) <= 255 for p in s.split("."))),
              "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 16 <= len(digits(s)) <= 19 and luhn(digits(s))), "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 8 <= len(digits(s)) <= 15)}
@@ -111,7 +111,7 @@ def test_personal_data_matches_plain_patterns(spark):
             want = [(k, m.start(), m.end()) for k, (p, fits) in plain.items() for m in re.finditer(p, text) if fits(m[0])]
             assert [(s["kind"], s["start"], s["end"]) for s in row.spans if s["kind"] in plain] == want
     found = {r.doc_id: [s["kind"] for s in r.spans] for r in find_personal_data(table(spark, texts)).collect()}
-    assert found[11] == ["iban"] and found[12] == ["local_phone"] and found[13] == []
+    assert found[11] == ["iban"] and found[12] == ["local_phone"] and found[13] == [] and found[len(texts) - 1] == ["ip"]
     assert mod97("DE89370400440532013000") and not mod97("DE88370400440532013000")
 
 
