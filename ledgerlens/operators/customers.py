@@ -152,3 +152,33 @@ def risk_level_counts(risk: DataFrame) -> DataFrame:
                     F.coalesce("customers", F.lit(0).cast("bigint")).alias("customers"),
                     F.coalesce("value", F.lit(0.0)).alias("value"), "_o")
             .orderBy("_o").drop("_o"))
+
+
+def segment_risk_profile(risk: DataFrame, high_score: float) -> DataFrame:
+    """Per segment: customers, and those at high risk with their past revenue."""
+    high, valuable = F.col("risk_score") >= high_score, F.col("is_high_value_at_risk")
+    count = lambda flag: F.count(F.when(flag, F.lit(1)))
+    value = lambda flag: F.coalesce(F.sum(F.when(flag, F.col("customer_value"))), F.lit(0.0))
+    return risk.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"), count(high).alias("high_risk_customers"),
+        (count(high) / F.count(F.lit(1))).alias("high_risk_share"), value(high).alias("high_risk_value"),
+        count(valuable).alias("high_value_at_risk"), value(valuable).alias("high_value_at_risk_value"))
+
+
+def risk_backtest(risk: DataFrame, rfm_by_id: DataFrame, later_sales: DataFrame) -> DataFrame:
+    """What customers rated at an earlier date bought afterwards, per level.
+
+    ``risk`` and ``rfm_by_id`` come from lines before that date only;
+    ``later_sales`` are the sale lines of the period that tests the rating."""
+    later = later_sales.groupBy("customer_id").agg(F.sum("line_value").cast("double").alias("later_value"))
+    rated = (risk.select("customer_key", "risk_level", "customer_value")
+             .join(rfm_by_id.select("customer_key", "customer_id"), "customer_key").join(later, "customer_id", "left"))
+    found = rated.groupBy("risk_level").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("later_value").alias("buyers"),
+        F.sum("customer_value").alias("earlier_value"), F.sum("later_value").alias("later_value"))
+    # Three literal rows: a bounded broadcast.
+    levels = risk.sparkSession.createDataFrame([(level,) for level in RISK_LEVELS], "risk_level string")
+    zero = lambda c, kind: F.coalesce(c, F.lit(0).cast(kind)).alias(c)
+    return found.join(F.broadcast(levels), "risk_level", "right").select(
+        "risk_level", zero("customers", "bigint"), zero("buyers", "bigint"),
+        (F.col("buyers") / F.col("customers")).alias("buyer_share"), zero("earlier_value", "double"), zero("later_value", "double"))

@@ -105,3 +105,19 @@ SELECT * FROM (
   SELECT row_number() OVER (ORDER BY risk_priority DESC, customer_value DESC, customer_key) AS rank,
          customer_key, risk_priority, customer_value, risk_score, recommended_action
   FROM risk3 WHERE is_high_value_at_risk) WHERE rank <= 100""")
+
+# The rating knows only lines before the cut-off, and its spend windows end there.
+_RATED = (_q("SELECT customer_id, risk_level, risk2.customer_value FROM risk2 JOIN rfm USING (customer_key)")
+          .replace("FROM invoice_lines", "FROM invoice_lines WHERE invoice_date < TIMESTAMP '2024-09-01'")
+          .replace("'2024-06' AND '2024-11'", "'2024-03' AND '2024-08'").replace("'2023-12' AND '2024-05'", "'2023-09' AND '2024-02'"))
+_LATER = with_lines("""
+SELECT customer_id, sum(line_value) AS later_value FROM sales
+WHERE day BETWEEN DATE '2024-09-01' AND DATE '2024-11-30' GROUP BY customer_id""")
+RISK_BACKTEST_SQL = f"""
+WITH rated AS ({_RATED}), later AS ({_LATER})
+SELECT lv.risk_level, count(r.customer_id) AS customers, count(later_value) AS buyers,
+       count(later_value) / nullif(count(r.customer_id), 0) AS buyer_share,
+       coalesce(sum(r.customer_value), 0) AS earlier_value, coalesce(sum(later_value), 0) AS later_value
+FROM (VALUES ('High'), ('Moderate'), ('Low')) lv(risk_level)
+LEFT JOIN rated r USING (risk_level) LEFT JOIN later USING (customer_id) GROUP BY lv.risk_level
+"""

@@ -71,6 +71,37 @@ def opportunities(risk: DataFrame, countries: DataFrame, products: DataFrame,
     return out.select(*OPP_COLUMNS)
 
 
+#: For each category of opportunity what it means and, around the subject, what to do.
+ACTIONS = {
+    "High-value at-risk customers": (
+        "Valuable customers buy less than they did; losing them costs more revenue than new customers soon bring in.",
+        "Have service staff contact each of these customers in person and settle what keeps them away.", ""),
+    "Growing market": (
+        "Demand in this market grows with enough orders behind it to be more than chance.",
+        "Review capacity and customer acquisition in ", "; check margin and repeat purchases before spending more."),
+    "Strong growing product": (
+        "This product sells more than a year ago, across many orders.",
+        "Check stock and presentation of ", "; watch its margin and returns before buying more."),
+    "Customer revenue concentration": (
+        "A few customers carry much of the revenue, so losing one of them would show in the results.",
+        "Protect the key accounts and broaden the next tier of customers.", ""),
+    "Market revenue concentration": (
+        "One market carries most of the revenue, so a weak season there hits the whole business.",
+        "Protect service in ", " and test expansion in secondary markets."),
+}
+
+
+def opportunity_actions(opps: DataFrame) -> DataFrame:
+    """Every opportunity with its meaning for the business and an action."""
+    meaning, action = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for category, (why, before, after) in ACTIONS.items():
+        here = F.col("category") == category
+        subject = F.coalesce("subject", F.lit("this market")) if after else F.lit("")
+        meaning = F.when(here, F.lit(why)).otherwise(meaning)
+        action = F.when(here, F.concat(F.lit(before), subject, F.lit(after))).otherwise(action)
+    return opps.select("category", "subject", "priority", meaning.alias("business_meaning"), action.alias("recommended_action"))
+
+
 WIN_BACK = ("win_back", "High", "Win-back offer to lapsed valuable customers; review why they stopped buying.")
 PROTECT = ("protect_repeat", "Medium", "Protect repeat buying with service priority and relevant range updates.")
 ONBOARD = ("onboarding", "Medium", "Onboard toward a second and third order with timely follow-up.")

@@ -225,3 +225,13 @@ FROM cj)
 """
 
 COUNTRY_METRICS_SQL = with_lines(COUNTRY_METRICS_CTES + "SELECT * FROM cm", orders=True)
+
+SALES_ALERTS_SQL = f"""
+WITH daily AS ({DAILY_SALES_SQL}),
+based AS (SELECT day, sales_revenue, avg(sales_revenue) OVER base AS expected_revenue,
+                 stddev_pop(sales_revenue) OVER base AS spread, count(*) OVER base AS n
+          FROM daily WINDOW base AS (ORDER BY day RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT day, sales_revenue, expected_revenue, spread,
+       CASE WHEN sales_revenue > expected_revenue THEN 'high' ELSE 'low' END AS direction
+FROM based WHERE n >= 14 AND abs(sales_revenue - expected_revenue) > 3 * spread
+"""

@@ -73,3 +73,27 @@ SELECT l.sheet_id, b.sheet_name, b.received_at, l.invoice, l.stock_code, l.descr
        l.unit_price, CAST(CAST(l.customer_id AS BIGINT) AS VARCHAR) AS customer_id, l.country
 FROM invoice_lines l JOIN line_batches b USING (sheet_id)
 """
+
+DASHBOARD_FOR_SELECTION_SQL = with_lines("""
+, top AS (SELECT stock_code FROM sales GROUP BY stock_code ORDER BY count(*) DESC, stock_code LIMIT 1),
+chosen AS (SELECT DISTINCT month FROM sales WHERE day BETWEEN DATE '2024-01-15' AND DATE '2024-09-15'),
+figures AS (
+  SELECT 'monthly_revenue' AS view, NULL AS item, month, sum(line_value) AS value
+  FROM sales WHERE day BETWEEN DATE '2024-01-15' AND DATE '2024-09-15' GROUP BY month
+  UNION ALL
+  SELECT 'monthly_orders', NULL, month, (SELECT count(*) FROM orders o WHERE o.month = chosen.month
+                                         AND o.day BETWEEN DATE '2024-01-15' AND DATE '2024-09-15') FROM chosen
+  UNION ALL
+  SELECT 'product_revenue', stock_code, NULL, sum(line_value) FROM sales JOIN top USING (stock_code) GROUP BY stock_code
+  UNION ALL
+  SELECT 'product_trend', stock_code, month, sum(line_value) FROM sales JOIN top USING (stock_code)
+  WHERE month BETWEEN '2024-01' AND '2024-09' GROUP BY stock_code, month
+  UNION ALL
+  SELECT 'market_revenue', country, NULL, sum(line_value) FROM sales WHERE country IN ('Germany', 'France') GROUP BY country
+  UNION ALL
+  SELECT 'market_returns', country, NULL, sum(line_value) FROM returns WHERE country IN ('Germany', 'France') GROUP BY country
+  UNION ALL
+  SELECT 'market_trend', country, month, sum(line_value) FROM sales
+  WHERE country IN ('Germany', 'France') AND month BETWEEN '2024-01' AND '2024-09' GROUP BY country, month
+)
+SELECT * FROM figures""", orders=True)

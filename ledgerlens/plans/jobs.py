@@ -8,18 +8,22 @@ when called.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.config import Params
-from ledgerlens.operators import approx, customers, kpis, quality, sales, views
+from ledgerlens.operators import approx, behaviour, customers, forecast, kpis, quality, rules, sales, views
 from ledgerlens.operators import lines as line_ops
 from ledgerlens.operators.recluster import recluster_iterations
 from ledgerlens.plans import publish
+from ledgerlens.plans.dashboard import Selection, selected_figures
 from ledgerlens.plans.marts import Marts
 from ledgerlens.session import scratch_path, table_path
 from ledgerlens.sources import lines as src
 from ledgerlens.sources.lineage import file_lineage
-from ledgerlens.streaming import incremental, landing, streams
+from ledgerlens.streaming import incremental, landing, refresh, streams
 
 PARAMS = Params()
 
@@ -429,6 +433,13 @@ def restart_after_stop(spark, data_dir):
     return _fold(spark, data_dir, "month", "restart-monthly", first_run_batches=1)
 
 
+def refresh_marts_by_batch(spark, data_dir):
+    state = scratch_path(spark, "refresh")
+    lines = src.require_fields(src.lines_at(spark, data_dir))
+    refresh.run(spark, lines, landing.sheet_ids(lines), state)
+    return refresh.change_log(spark, state)
+
+
 # ---- approximate and iterative ----------------------------------------------
 def approx_daily_orders(spark, data_dir):
     return approx.approx_daily_orders(_one_pass(spark, data_dir).kept)
@@ -461,3 +472,55 @@ def settled_hour_windows(spark, data_dir):
 
     _deliver_and_run(spark, data_dir, "stream-settled", step)
     return streams.settled_windows(spark, holder["state"], LATENESS)
+
+
+def sales_alerts(spark, data_dir):
+    return streams.sales_alerts(stream_daily_sales(spark, data_dir))
+
+
+# ---- buying behaviour, forecasts and follow-up ------------------------------
+def cohort_retention(spark, data_dir):
+    return behaviour.cohort_retention(_one_pass(spark, data_dir).kept)
+
+
+def customer_purchase_profile(spark, data_dir):
+    m = _m(spark, data_dir)
+    return behaviour.customer_purchase_profile(m.kept, m.rfm_by_id)
+
+
+def complementary_products(spark, data_dir):
+    return behaviour.complementary_products(_m(spark, data_dir).kept)
+
+
+def returns_to_sales(spark, data_dir):
+    return behaviour.returns_to_sales(_m(spark, data_dir).kept)
+
+
+def demand_forecast(spark, data_dir):
+    return forecast.demand_forecast(_one_pass(spark, data_dir).kept, "2024-09")
+
+
+def segment_risk_profile(spark, data_dir):
+    return customers.segment_risk_profile(_m(spark, data_dir).risk, PARAMS.band_moderate)
+
+
+def opportunity_actions(spark, data_dir):
+    return rules.opportunity_actions(_m(spark, data_dir).opportunities)
+
+
+def risk_backtest(spark, data_dir):
+    """Rates customers as of September 2024 and follows them for three months."""
+    lines, cut_off = src.lines_at(spark, data_dir), F.to_date(F.lit("2024-09-01"))
+    params = replace(PARAMS, recent_months=("2024-03", "2024-08"), prior_months=("2023-09", "2024-02"))
+    past = Marts(spark, data_dir, params, raw=lines.filter(F.to_date("invoice_date") < cut_off))
+    after = F.to_date("invoice_date").between(cut_off, F.to_date(F.lit("2024-11-30")))
+    later = Marts(spark, data_dir, PARAMS, raw=lines.filter(after), one_pass=True).kept
+    return customers.risk_backtest(past.risk_without_segments, past.rfm_by_id, line_ops.sale_lines(later))
+
+
+def dashboard_for_selection(spark, data_dir):
+    """The dashboard for two markets and the busiest product over eight months."""
+    m = _m(spark, data_dir)
+    busiest = m.product_sales.orderBy(F.desc("sales_lines"), "stock_code").first()
+    chosen = Selection("2024-01-15", "2024-09-15", ("Germany", "France"), busiest and busiest["stock_code"])
+    return selected_figures(m, chosen)

@@ -26,7 +26,7 @@ from ledgerlens.sources.lines import LINE_COLUMNS, LINE_SCHEMA
 from ledgerlens.streaming.streams import grain_of_line, grain_of_time
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -36,7 +36,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def merged_batches(spark: SparkSession, state_dir: str) -> list[int]:
     """Batches with a durable completion marker."""
     done = f"{state_dir}/done"
-    if not _exists(spark, done):
+    if not exists(spark, done):
         return []
     return sorted(int(r["batch"]) for r in spark.read.parquet(done).select("batch").distinct().collect())
 
@@ -49,7 +49,7 @@ def _seen_before(spark: SparkSession, state_dir: str, batch_id: int, batch: Data
     """Lines of earlier batches in the months that ``batch`` has lines for:
     identical lines share their date, so no other month can hold a repeat."""
     seen = f"{state_dir}/seen"
-    if not _exists(spark, seen):
+    if not exists(spark, seen):
         return None
     months = [r["m"] for r in batch.select(_month_number().alias("m")).distinct().collect()]
     earlier = spark.read.parquet(seen).filter((F.col("batch") < batch_id) & F.col("month").isin(months))
@@ -65,19 +65,24 @@ def _anti_null_safe(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(r, cond, "left_anti")
 
 
-def merge_batch(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir: str, grain: str,
-                on_step=None) -> None:
-    """Fold one delivered batch into the state (idempotent)."""
-    step = on_step or (lambda *_: None)
+def store_new_lines(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
+    """Stores and returns the distinct lines that no earlier batch delivered."""
     delivered = lines.filter(F.col("sheet_id") == batch_id)
     batch = distinct_lines(delivered)
     prior = _seen_before(spark, state_dir, batch_id, delivered)
     new = batch if prior is None else _anti_null_safe(batch, prior)
     (new.select(*LINE_COLUMNS, _month_number().alias("month"))
      .write.mode("overwrite").partitionBy("month").parquet(f"{state_dir}/seen/batch={batch_id}"))
-    step(batch_id, "seen")
-    fresh = spark.read.schema(LINE_SCHEMA).parquet(f"{state_dir}/seen/batch={batch_id}").withColumns(
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{state_dir}/seen/batch={batch_id}").withColumns(
         {"sheet_id": F.lit(batch_id).cast("bigint"), "copies": F.lit(1).cast("bigint")})
+
+
+def merge_batch(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir: str, grain: str,
+                on_step=None) -> None:
+    """Fold one delivered batch into the state (idempotent)."""
+    step = on_step or (lambda *_: None)
+    fresh = store_new_lines(spark, lines, batch_id, state_dir)
+    step(batch_id, "seen")
     sale = normalise(fresh).filter(F.col("is_sale")).withColumn("_g", grain_of_line(grain))
     (sale.groupBy("_g").agg(F.sum("line_value").alias("revenue"), F.sum("quantity").alias("units"),
                             F.count(F.lit(1)).alias("lines"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlens.operators import customers_sql, kpis_sql, lines_sql, quality_sql, sales_sql, views_sql
+from ledgerlens.operators import behaviour_sql, customers_sql, forecast_sql, kpis_sql, lines_sql, quality_sql, sales_sql, views_sql
 from ledgerlens.plans import jobs
 from tests.compare import assert_same_rows
 
@@ -61,6 +61,14 @@ CASES = {
     "largest_returns": views_sql.LARGEST_RETURNS_SQL,
     "product_monthly_trend": views_sql.PRODUCT_MONTHLY_TREND_SQL,
     "monthly_trend_in_range": views_sql.MONTHLY_TREND_IN_RANGE_SQL,
+    "dashboard_for_selection": views_sql.DASHBOARD_FOR_SELECTION_SQL,
+    "cohort_retention": behaviour_sql.COHORT_RETENTION_SQL,
+    "customer_purchase_profile": behaviour_sql.CUSTOMER_PURCHASE_PROFILE_SQL,
+    "complementary_products": behaviour_sql.COMPLEMENTARY_PRODUCTS_SQL,
+    "returns_to_sales": behaviour_sql.RETURNS_TO_SALES_SQL,
+    "demand_forecast": forecast_sql.DEMAND_FORECAST_SQL,
+    "risk_backtest": customers_sql.RISK_BACKTEST_SQL,
+    "sales_alerts": sales_sql.SALES_ALERTS_SQL,
     "ingest_line_batches": views_sql.INGEST_LINE_BATCHES_SQL,
 }
 

@@ -8,8 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import customers_sql
+from ledgerlens.operators import customers_sql, rules
 from ledgerlens.plans import jobs
+from ledgerlens.plans.dashboard import Selection, dashboard
+from ledgerlens.plans.marts import Marts
 from tests.compare import assert_same_rows, duck
 
 
@@ -231,3 +233,37 @@ def test_restarts_of_two_fits_share_no_seed():
     from ledgerlens.operators.clustering import _seeds
     p = Params()
     assert not set(_seeds(p.seed, 1000)) & set(_seeds(p.stability_seed, 1000))
+
+
+def test_segment_risk_adds_up_to_the_risk_table(spark, d):
+    risk = jobs.customer_risk(spark, d).collect()
+    rows = jobs.segment_risk_profile(spark, d).collect()
+    assert sum(r.customers for r in rows) == len(risk)
+    high = [r for r in risk if r.risk_score >= 75]
+    assert sum(r.high_risk_customers for r in rows) == len(high)
+    assert sum(r.high_risk_value for r in rows) == pytest.approx(sum(r.customer_value for r in high))
+    valuable = [r for r in risk if r.is_high_value_at_risk]
+    assert sum(r.high_value_at_risk for r in rows) == len(valuable)
+    assert sum(r.high_value_at_risk_value for r in rows) == pytest.approx(sum(r.customer_value for r in valuable))
+    assert all(r.high_risk_share == r.high_risk_customers / r.customers for r in rows)
+
+
+def test_every_opportunity_has_an_action(spark):
+    subjects = {"High-value at-risk customers": None, "Growing market": "Norway", "Strong growing product": "85123A",
+                "Customer revenue concentration": None, "Market revenue concentration": "United Kingdom"}
+    opps = spark.createDataFrame([(c, s, "High") for c, s in subjects.items()], "category string, subject string, priority string")
+    rows = rules.opportunity_actions(opps).collect()
+    assert {r.category: r.subject for r in rows} == subjects
+    assert all(r.business_meaning and (r.subject or "") in r.recommended_action for r in rows)
+
+
+def test_dashboard_follows_the_selection(spark, d):
+    m = Marts(spark, d)
+    everything = dashboard(m, Selection())
+    assert everything["figures"].filter("view = 'market_revenue'").count() == m.country_sales.count()
+    segment = everything["segment_profiles"].first().segment
+    chosen = dashboard(m, Selection(segments=(segment,)))
+    assert [r.segment for r in chosen["segment_profiles"].collect()] == [segment]
+    assert [r.segment for r in chosen["recommendations"].collect()] == [segment]
+    members = {r.customer_key for r in m.segments.filter(F.col("segment") == segment).collect()}
+    assert {r.customer_key for r in chosen["priority_customers"].collect()} <= members

@@ -5,11 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.lines import distinct_lines
+from ledgerlens.operators.lines import distinct_lines, kept_lines
 from ledgerlens.plans import jobs
 from ledgerlens.session import scratch_path
 from ledgerlens.sources import lines as src
-from ledgerlens.streaming import incremental, landing, streams
+from ledgerlens.streaming import incremental, landing, refresh, streams
 from tests.compare import assert_same_rows
 from ledgerlens.operators import sales_sql
 
@@ -147,3 +147,28 @@ def test_stream_extremes_match_batch(spark, small):
                     F.max(F.when(F.col("is_sale"), F.col("invoice_date"))).alias("c"),
                     F.count(F.lit(1)).alias("n")).first()
     assert (got["first_line"], got["last_line"], got["last_sale"], got["kept_lines"]) == tuple(want)
+
+
+def test_refreshed_tables_equal_the_marts_of_all_lines_so_far(spark, small):
+    state, lines = scratch_path(spark, "test-refresh"), src.lines_at(spark, small)
+    refresh.run(spark, lines, [1, 2], state, max_batches=1)
+    assert refresh.merged(spark, state) == [1]
+    refresh.run(spark, lines, [1, 2], state)
+    before = None
+    for batch in (1, 2):
+        kept = kept_lines(lines.filter(F.col("sheet_id") <= batch)).persist()
+        log = {r.output_name: r for r in refresh.change_log(spark, state).filter(F.col("sheet_id") == batch).collect()}
+        now = {}
+        for name, want in refresh.tables_of(kept).items():
+            keys = refresh.KEYS[name]
+            now[name] = {tuple(r[k] for k in keys): tuple(r) for r in want.collect()}
+            stored = {tuple(r[k] for k in keys): tuple(r) for r in refresh.table(spark, state, name, batch).collect()}
+            assert stored == now[name]
+            old = before[name] if before else {}
+            changed = sum(1 for k, row in stored.items() if k in old and old[k] != row)
+            assert (log[name].rows, log[name].rows_added, log[name].rows_changed) == (len(stored), len(stored.keys() - old.keys()), changed)
+        before = now
+    # The second batch again, under a new number: nothing in it is new.
+    again = lines.union(lines.filter("sheet_id = 2").withColumn("sheet_id", F.lit(3).cast("bigint")).select(lines.columns))
+    refresh.run(spark, again, [1, 2, 3], state)
+    assert refresh.change_log(spark, state).filter("sheet_id = 3 AND rows_added + rows_changed > 0").isEmpty()
