@@ -1,13 +1,16 @@
 """The full batch job: build every mart, reconcile, check contracts, publish.
 
 Nothing is written until every blocking reconciliation check and the output
-contract check pass.  Tables are written as zstd Parquet (overwrite) and the
-three summaries as one-line JSON documents, all under ``out_dir``.
+contract check pass.  Tables are written as zstd Parquet and the three summaries
+as one-line JSON documents, in a new folder under ``out_dir/runs``.  A record in
+``out_dir/published`` comes last and replaces the former run for all readers at
+once, so a failed write never leaves them old and new tables mixed.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql import types as T
 from ledgerlens.operators import kpis, quality, reconcile
 from ledgerlens.plans.marts import Marts
 from ledgerlens.sources import lines as src
-from ledgerlens.sources.lineage import file_lineage
+from ledgerlens.sources.lineage import file_lineage, fingerprint
 from ledgerlens.session import table_path
 
 # Columns each consumer-facing table must carry for the dashboard and report.
@@ -59,9 +62,15 @@ def require_finite(df: DataFrame, columns: list[str], what: str) -> None:
         raise InputError(f"{what} holds NaN, infinite or missing values in {columns}")
 
 
+def latest_run(spark: SparkSession, out_dir: str) -> str:
+    """Folder of the last run that was published whole."""
+    runs = spark.read.schema("run string").parquet(f"{out_dir}/published")
+    return f"{out_dir}/runs/{runs.agg(F.max('run')).first()[0]}"
+
+
 def load_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A published table for a consumer, checked for its required columns."""
-    df = spark.read.parquet(f"{out_dir}/{name}")
+    df = spark.read.parquet(f"{latest_run(spark, out_dir)}/{name}")
     missing = set(REQUIRED_COLUMNS.get(name, ())) - set(df.columns)
     if missing:
         raise ContractError(f"{name} lacks required columns: {sorted(missing)}")
@@ -70,7 +79,7 @@ def load_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A published JSON summary (one row)."""
-    return spark.read.json(f"{out_dir}/{name}.json")
+    return spark.read.json(f"{latest_run(spark, out_dir)}/{name}.json")
 
 
 def published_tables(m: Marts) -> dict[str, DataFrame]:
@@ -146,7 +155,8 @@ def kpi_summary(m: Marts) -> DataFrame:
 
 def validation_report(m: Marts, checks: DataFrame, lineage: DataFrame) -> DataFrame:
     """One nested row: counts, date range, missing values, repeats, signals,
-    per-batch diagnostics, checks, first batch schema and file lineage."""
+    per-batch diagnostics, checks, first batch schema, and number, size and
+    fingerprint of the source files (``file_lineage`` lists them)."""
     spark = m.spark
     hist = quality.dup_multiplicity_histogram(m.kept)
     missing = quality.missing_by_column(m.raw)
@@ -186,13 +196,14 @@ def validation_report(m: Marts, checks: DataFrame, lineage: DataFrame) -> DataFr
             "stock_code", "product_description", "sales_units", "sales_orders", "sales_revenue").alias("unusual_volume_products"),
         arr(checks, "check_name", "lhs", "rhs", "ok", "blocking").alias("checks"),
         arr(schema_df, "delivered", "canonical", "spark_type").alias("first_batch_schema"),
-        arr(lineage, "file_path", "size_bytes", "sha256").alias("source_files"),
+        fingerprint(lineage).select(F.struct("files", "bytes", "fingerprint")).scalar().alias("source_files"),
     )
     return one
 
 
 def run(spark: SparkSession, data_dir: str, out_dir: str, m: Marts | None = None, writers: int = 4) -> DataFrame:
-    """Build, reconcile, check and publish; returns (output_name, rows)."""
+    """Build, reconcile, check and publish; returns (output_name, rows).  The
+    run's folder also holds ``source_files``, the list of files it has read."""
     m = m or Marts(spark, data_dir, materialise=True)
     require_rows(m.raw, "invoice_lines")
     require_rows(m.batches, "line_batches")
@@ -208,6 +219,10 @@ def run(spark: SparkSession, data_dir: str, out_dir: str, m: Marts | None = None
                    "customer profiles")
     enforce_contract(contract_check(spark, tables))
     lineage = file_lineage(spark, [table_path(data_dir, "invoice_lines"), table_path(data_dir, "line_batches")])
+    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+    run_dir = f"{out_dir}/runs/{run_id}"
+    lineage.write.parquet(f"{run_dir}/source_files")
+    lineage = spark.read.parquet(f"{run_dir}/source_files")
     summaries = {
         "kpi_summary": kpi_summary(m),
         "cancellation_return_summary": _no_nan(m.cancellations),
@@ -216,14 +231,14 @@ def run(spark: SparkSession, data_dir: str, out_dir: str, m: Marts | None = None
 
     def write_table(item):
         name, df = item
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+        path = f"{run_dir}/{name}"
+        df.write.option("compression", "zstd").parquet(path)
         return name, spark.read.parquet(path).count()
 
     def write_summary(item):
         name, df = item
-        path = f"{out_dir}/{name}.json"
-        df.coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)
+        path = f"{run_dir}/{name}.json"
+        df.coalesce(1).write.json(path, ignoreNullFields=False)
         return name, spark.read.json(path).count()
 
     # The writes are independent jobs over small marts: submitting them
@@ -231,4 +246,5 @@ def run(spark: SparkSession, data_dir: str, out_dir: str, m: Marts | None = None
     with ThreadPoolExecutor(max_workers=writers) as pool:
         counts = list(pool.map(write_table, tables.items()))
         counts += list(pool.map(write_summary, summaries.items()))
+    spark.createDataFrame([(run_id,)], "run string").coalesce(1).write.mode("append").parquet(f"{out_dir}/published")
     return spark.createDataFrame(counts, "output_name string, rows bigint")

@@ -153,6 +153,9 @@ def test_full_run_publishes_every_output(spark, d):
     assert math.isclose(kpi["gross"], jobs.kpi_sales_core(spark, d).first()["gross"])
     assert len(kpi["formulas"].asDict()) == 17
     assert len(out) == 19
+    # A run that stops before its record leaves readers with the one before.
+    spark.range(1).write.parquet(f"{where}/runs/99991231T000000.000000/customer_risk")
+    assert publish.load_published(spark, where, "customer_risk").count() == out["customer_risk"]
     assert out["time_series_daily"] == jobs.daily_sales(spark, d).count()
     assert out["customer_rfm"] == jobs.customer_rfm(spark, d).count()
     assert out["order_metrics"] == jobs.order_facts(spark, d).count()

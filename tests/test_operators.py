@@ -4,6 +4,7 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
+import hashlib
 import math
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import trim_ws
 from ledgerlens.operators import clustering, lines, ranking, reconcile
 from ledgerlens.plans import publish
+from ledgerlens.sources.lineage import file_lineage
 from ledgerlens.sources.lines import LINE_SCHEMA
 
 T0 = dt.datetime(2024, 1, 5, 10, 0)
@@ -266,3 +268,13 @@ def test_running_totals_match_a_sorted_table(spark):
         assert got["_pos"].tolist() == list(range(1, 301))
         assert got["k"].tolist() == want["k"].tolist()
         assert np.allclose(got["cum"], want["v"].cumsum())
+
+
+def test_file_hashes_match_hashlib(spark, tmp_path):
+    contents = {"a.parquet": b"", "b.bin": b"x" * 3000, "c d%20é.parquet": bytes(range(256)) * 40}
+    for name, data in contents.items():
+        (tmp_path / name).write_bytes(data)
+    want = {name: (len(data), hashlib.sha256(data).hexdigest()) for name, data in contents.items() if data}
+    for whole_bytes in (1 << 30, 3000, -1):  # all at once, the longest in chunks, all in chunks
+        rows = file_lineage(spark, [str(tmp_path)], whole_bytes).collect()
+        assert {r.file_path.rsplit("/", 1)[1]: (r.size_bytes, r.sha256) for r in rows} == want
