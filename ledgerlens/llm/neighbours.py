@@ -5,7 +5,8 @@ the unit ball and lifted onto a sphere, where the largest inner product is the
 smallest distance, and a vantage-point tree halves them by their distance to a
 chosen vector, again and again.  By the triangle inequality a half cannot hold
 a nearer vector if the query is too far from it; ``relax`` multiplies that gap,
-so that more halves are skipped: 1 gives the exact result, more is faster.
+so that more halves are skipped.  1 gives the exact result; more loses
+neighbours, nearly all of them where a few vectors are much longer than the rest.
 
 Queries travel in blocks: a block descends a tree together, and each node and
 leaf costs one matrix product for the queries that still need it.
@@ -24,8 +25,6 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 8192
 QUERY_ROWS = 512
 LEAF = 64
-#: Recall of the 20 nearest was over 0.95 on clustered vectors of 64 dimensions.
-RELAX = 1.2
 
 
 def usable(vector: Column) -> Column:
@@ -44,6 +43,7 @@ class Tree:
         scaled = self.vectors / np.linalg.norm(self.vectors, axis=1).max()
         lift = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", scaled, scaled)))
         self.sphere, self.leaf = np.column_stack([scaled, lift]), leaf
+        self.lengths = np.linalg.norm(scaled, axis=1)
         self.nodes: dict[int, tuple[np.ndarray, float, float]] = {}
         random, order, todo = np.random.default_rng(seed), np.arange(len(ids)), [(0, 0, len(ids))]
         while todo:
@@ -57,7 +57,7 @@ class Tree:
             order[low:high], away = rows[nearer], away[nearer]
             self.nodes[node] = vantage, away[:middle - low].max(), away[middle - low:].min()
             todo += [(2 * node + 1, low, middle), (2 * node + 2, middle, high)]
-        self.ids, self.vectors, self.sphere = self.ids[order], self.vectors[order], self.sphere[order]
+        self.ids, self.vectors, self.sphere, self.lengths = self.ids[order], self.vectors[order], self.sphere[order], self.lengths[order]
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, relax: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query rows, ids and scores of up to ``k`` vectors for each query,
@@ -68,8 +68,10 @@ class Tree:
         home = np.full(len(unit), -1)
 
         def look(node: int, low: int, high: int, rows: np.ndarray) -> None:
-            # Rounded, so that equal vectors tie whatever their place in the product.
-            scores = np.round(unit[rows] @ self.sphere[low:high].T, 12)
+            # Rounded, so that equal vectors tie whatever their place in the product;
+            # by each vector's own length, so that short ones keep their digits.
+            lengths = self.lengths[low:high]
+            scores = np.round(unit[rows] @ self.sphere[low:high].T / lengths, 12) * lengths
             scores[query_ids[rows][:, None] == self.ids[None, low:high]] = -np.inf
             better = (scores >= best[rows, -1:]).any(axis=1) & (home[rows] != node)
             rows, scores = rows[better], scores[better]
@@ -109,7 +111,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, relax: float = RELAX, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, relax: float = 1.0, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the inner
     product) of the ``k`` nearest ``vectors`` found for each query, all if there
     are fewer; ties go to the smaller id.  Keys are integers; a query never

@@ -93,3 +93,17 @@ def test_neighbours_match_brute_force(spark):
         assert exact.vec_id[exact.query_id == q].tolist() == np.lexsort((np.arange(1500), -scores))[:20].tolist()
     few = vectors.where("vec_id < 3")
     assert nearest(few, few).count() == 6 and nearest(few.where("false"), few).count() == 0
+
+
+def test_neighbours_of_very_different_lengths(spark):
+    random = np.random.default_rng(4)
+    x = random.normal(size=(2000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    for longest in (10, 1e10):
+        x[7] *= longest
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        got = nearest(vectors, vectors.where("vec_id % 50 = 0")).toPandas().sort_values(["query_id", "rank"])
+        for q in range(0, 2000, 50):
+            scores = x @ x[q]
+            scores[q] = -np.inf
+            assert got.vec_id[got.query_id == q].tolist() == np.argsort(-scores)[:20].tolist()
