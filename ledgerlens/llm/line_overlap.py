@@ -1,12 +1,17 @@
 """Removes passages that a document shares with an earlier one, line by line.
 
-Hashes of shared lines find the documents that overlap: each line links its
-later documents to the first that has it.  A rare line so yields all pairs that
-matter, and even the most common one no more pairs than it has documents.  Each
-pair is aligned with a patience diff: lines that occur once in both anchor the
-alignment, and equal lines next to an anchor extend it.
-Aligned blocks of at least ``MIN_WORDS`` words are deleted from the later
-document.  The first document with a line always keeps it.
+A passage is a run of lines with at least ``MIN_WORDS`` words.  The shortest
+such runs from each line on, and up to each line, cover every passage; those
+that an earlier document has too are found by their hashes and deleted, in
+whatever order or number they occur and whichever documents share them.
+
+Passages with something put in between or taken out are found by alignment.
+Each shared line links its later documents to the first that has it, so even
+the most common one yields no more pairs than it has documents.  Each pair is
+aligned with a patience diff: lines that occur once in both anchor the
+alignment, and equal lines next to an anchor extend it.  Aligned blocks of at
+least ``MIN_WORDS`` words are deleted from the later document, too.  The first
+document with a line always keeps it.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,16 +79,56 @@ def _blocks(aligned: list[int], words: list[int], least: int) -> list[int]:
     return kept
 
 
+def shortest_runs(hashes: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends (exclusive) and hashes of the shortest runs of lines with at
+    least ``least`` words, from each line on and up to each line."""
+    total, every = np.append(0, np.cumsum(words)), np.arange(len(words))
+    ends = np.searchsorted(total, total[:-1] + least)
+    starts = np.searchsorted(total, total[1:] - least, "right") - 1
+    runs = np.concatenate([np.column_stack([every, ends])[ends <= len(words)], np.column_stack([starts, every + 1])[starts >= 0]])
+    first, end = np.unique(runs, axis=0).T
+    mixed, at = np.zeros(len(first), np.uint64), first.copy()
+    while (more := at < end).any():
+        mixed[more] = (mixed[more] ^ hashes[at[more]].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed[more] ^= mixed[more] >> np.uint64(32)
+        at += 1
+    return first, end, mixed.view(np.int64)
+
+
+def _repeated_runs(whole: DataFrame, kind: str, min_words: int) -> DataFrame:
+    """``doc`` and ``at``: lines in runs that an earlier document has too."""
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, runs, lines, sizes = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+            for i in range(batch.num_rows):
+                at, hashes, words = (column[i].values.to_numpy() for column in batch.columns[1:])
+                first, end, run = shortest_runs(hashes, words, min_words)
+                docs.append(len(run))
+                runs.append(run)
+                sizes.append(size := end - first)
+                lines.append(at[np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)])
+            owner = pa.array(np.repeat(np.arange(len(docs)), docs), pa.int64())
+            stops = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), pa.array(np.concatenate(runs)), pa.ListArray.from_arrays(stops, pa.array(np.concatenate(lines)))], names=["doc", "run", "lines"])
+
+    runs = whole.select("doc", "lines.at", "lines.hash", "lines.words").mapInArrow(per_batch, f"doc {kind}, run bigint, lines array<int>")
+    shared = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("run", "first")
+    return runs.join(shared, "run").where("first < doc").select("doc", F.explode("lines").alias("at"))
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``key`` and ``removed``, sorted line numbers (from 0) to delete, of the
     documents that repeat something.  Lines without words count as blank: they
     are part of no alignment.  Rows with equal keys count as one document's."""
     line = F.posexplode(F.split(text, "\n")).alias("at", "line")
-    lines = docs.select(F.col(key).alias("doc"), line).select("doc", "at", F.xxhash64(F.btrim("line", F.lit(" \t\r"))).alias("hash"), F.regexp_count("line", F.lit(WORD)).alias("words")).where("words > 0").checkpoint()
+    lines = docs.select(F.col(key).alias("doc"), line).select("doc", "at", F.xxhash64(F.btrim("line", F.lit(" \t\r"))).alias("hash"), F.regexp_count("line", F.lit(WORD)).alias("words")).where("words > 0")
+    # A set, so that a document delivered twice has its lines once.
+    whole = lines.groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("at", "hash", "words"))).alias("lines")).checkpoint()
+    lines = whole.select("doc", F.explode("lines.hash").alias("hash"))
     shared = lines.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("hash", "first")
     # A hot line is a key of one row on the shared side, so Spark can split the other.
     pairs = lines.join(shared, "hash").where("first < doc").select("doc", "first").distinct()
-    whole = lines.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("at", "hash", "words"))).alias("lines"))
     pairs = pairs.join(whole, "doc").join(whole.select(F.col("doc").alias("first"), F.col("lines.hash").alias("earlier")), "first").select("doc", "lines.at", "lines.hash", "lines.words", "earlier")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +140,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
 
     kind = docs.schema[key].dataType.simpleString()
     found = pairs.mapInArrow(align, f"doc {kind}, removed array<int>").select("doc", F.explode("removed").alias("at"))
+    found = found.unionByName(_repeated_runs(whole, kind, min_words))
     return found.groupBy(F.col("doc").alias(key)).agg(F.array_sort(F.collect_set("at")).alias("removed"))
 
 

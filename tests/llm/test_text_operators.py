@@ -92,6 +92,12 @@ def test_repeated_passages_leave_the_later_document(spark):
     assert got[1].removed == [0, 1, 2]
 
 
+def test_passage_of_short_lines_with_different_first_holders(spark):
+    short = [prose(i, 8) for i in range(80, 87)]
+    got = {r.doc_id: r.removed for r in delete_repeats(table(spark, [*short, "\n".join(short), "\n".join(["mine", *short])])).collect()}
+    assert got == {**{i: [] for i in range(8)}, 8: list(range(1, 8))}
+
+
 def test_patience_aligns_common_lines():
     assert patience([1, 2, 3, 9, 4], [7, 1, 2, 8, 3, 4]) == [0, 1, 2, 4]
     assert patience([1, 1, 1], [1, 1]) == [0, 1]
