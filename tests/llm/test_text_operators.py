@@ -98,6 +98,12 @@ def test_passage_of_short_lines_with_different_first_holders(spark):
     assert got == {**{i: [] for i in range(8)}, 8: list(range(1, 8))}
 
 
+def test_passages_in_any_order_and_number(spark):
+    a, b = ("\n".join(prose(i, 20) for i in seeds) for seeds in ((90, 91, 92), (93, 94, 95)))
+    got = {r.doc_id: r.text for r in delete_repeats(table(spark, [f"{a}\n{b}\nx\n{b}", f"{b}\n{a}", f"y\n{b}\nz"])).collect()}
+    assert got[1] == "" and got[2] == "y\nz"
+
+
 def test_patience_aligns_common_lines():
     assert patience([1, 2, 3, 9, 4], [7, 1, 2, 8, 3, 4]) == [0, 1, 2, 4]
     assert patience([1, 1, 1], [1, 1]) == [0, 1]
