@@ -29,7 +29,15 @@ EMAIL, EMAIL_HERE = re.compile(r"(?<![A-Za-z0-9._%+-])" + _EMAIL), re.compile(_E
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+#: Characters of an account number by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FK FO FI GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+#: The account number at a start, by length; without one, all that could belong to it.
+IBANS = {length: re.compile(f"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])") for length in IBAN_LENGTHS.values()}
+IBANS[None] = re.compile("[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3,5}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9.-])")
 CONTEXT = {
     "email": re.compile(r"(?i)\b(e-?mail|contact|write|kontakt|correo|courriel)"),
@@ -61,6 +69,17 @@ def _emails(text: str) -> Iterator[re.Match]:
         match = EMAIL_HERE.match(text, match.end()) or EMAIL.search(text, match.end())
 
 
+def _accounts(text: str) -> Iterator[re.Match]:
+    """Account numbers of their country's length, whatever words follow."""
+    start = IBAN_START.search(text)
+    while start:
+        match = IBANS[IBAN_LENGTHS.get(start[0][:2])].match(text, start.start())
+        fits = match and mod97(match[0].replace(" ", ""))
+        if fits:
+            yield match
+        start = IBAN_START.search(text, (match if fits else start).end())
+
+
 def _proposals(text: str) -> Iterator[tuple[str, re.Match, float]]:
     """Confirmed matches by kind and start, with the score of their own proof."""
     for m in _emails(text):
@@ -75,9 +94,8 @@ def _proposals(text: str) -> Iterator[tuple[str, re.Match, float]]:
     for m in PHONE.finditer(text):
         if 8 <= len(_digits(m[0])) <= 15:
             yield "phone", m, 0.7
-    for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", m, 0.9
+    for m in _accounts(text):
+        yield "iban", m, 0.9
     for m in LOCAL_PHONE.finditer(text):
         if 9 <= len(_digits(m[0])) <= 12:
             yield "local_phone", m, 0.4

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.components import components
 from ledgerlens.llm.decontaminate import find_benchmark_text
 from ledgerlens.llm.line_overlap import delete_repeats, patience
-from ledgerlens.llm.personal_data import find_personal_data, luhn, mod97
+from ledgerlens.llm.personal_data import find_personal_data, luhn, mod97, spans_in
 from ledgerlens.llm.quality import fit_quality
 from ledgerlens.llm.simhash import near_duplicates
 from ledgerlens.llm.toxicity import fit_toxicity, swap_terms
@@ -127,6 +127,14 @@ def test_personal_data_matches_plain_patterns(spark):
     assert mod97("DE89370400440532013000") and not mod97("DE88370400440532013000")
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Made-up texts around example numbers that pass mod 97.
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    for text, want in ((f"IBAN {german} BIC COBADEFFXXX", [german]), (f"{german} 100 EUR", [german]), (f"{british} {german} AND {british} 7", [british, german, british]),
+                       (f"AB12 {german} X", [german]), (f"{german}9", []), ("DE88370400440532013000 100 EUR", [])):
+        assert [text[s["start"]:s["end"]] for s in spans_in(text) if s["kind"] == "iban"] == want
+
+
 def test_identity_terms_do_not_carry_toxicity(spark):
     # Made-up sentences: in the training rows one group appears mostly in insults.
     texts, toxic = [], []
