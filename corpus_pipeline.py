@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontaminate import find_benchmark_text
 from ledgerlens.llm.mixing import mix
-from ledgerlens.llm.queries import SOURCE_WEIGHTS, tokens_of
+from ledgerlens.llm.queries import MIX_SHARE, SOURCE_WEIGHTS, tokens_of
 from ledgerlens.llm.simhash import near_duplicates
 from ledgerlens.llm.toxicity import fit_toxicity
 from ledgerlens.session import scratch_path, table_path
@@ -40,7 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and leaves out documents so that sources have their weights."""
-    return mix(docs, SOURCE_WEIGHTS).withColumn("n_chars", F.length("text").cast("long"))
+    return mix(docs, SOURCE_WEIGHTS, MIX_SHARE).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
