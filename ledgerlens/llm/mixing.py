@@ -2,7 +2,8 @@
 
 Documents of a source fall into at most ``BLOCKS`` blocks by a hash.  A source
 is read whole as often as its target allows, and the rest is covered by blocks
-in a random order, the last of them in part.  The drawn blocks then go to the
+in a random order; of the last one, documents are taken in a random order up to
+the target, and only the one that crosses it is cut.  The drawn blocks then go to the
 output shards through a tree: the shards are halved again and again, and at
 each node the blocks of every source are divided between the halves by a
 multivariate hypergeometric draw, so each shard gets the same number of blocks
@@ -111,35 +112,53 @@ def targets(sources: DataFrame, weights: tuple[float, ...], share: float, most:
 
 
 def _sized(docs: DataFrame, key: str, text: str, source: str, seed: int) -> DataFrame:
-    return docs.select(F.col(key).alias("key"), F.col(source).alias("source"), n_words(F.col(text)).alias("size"), F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(BLOCKS)).cast("int").alias("block"))
+    return docs.select(F.col(key).alias("key"), F.col(source).alias("source"), n_words(F.col(text)).alias("size"), F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(BLOCKS)).cast("int").alias("block"), _turn(key, text, seed).alias("turn"))
+
+
+def _turn(key: str, text: str, seed: int) -> Column:
+    """A document's place in the order in which its block is taken."""
+    return F.xxhash64(key, text, F.lit(seed + 1))
+
+
+def _cuts(sized: DataFrame, rows: DataFrame) -> DataFrame:
+    """``number``, ``edge`` and ``rest`` of each source with a block drawn in
+    part: the turn of the document that crosses the target, and its words up to
+    there.  Rows equal in key and text share them."""
+    cut = rows.where("left > 0 and left < block_size").select(F.col("source").alias("from"), F.col("block").alias("cut"), "number", "left")
+    turns = sized.join(F.broadcast(cut), F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("cut"))).groupBy("number", "left", "turn").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
+    before = F.sum("words").over(Window.partitionBy("number").orderBy("turn")) - F.col("words")
+    return turns.withColumn("before", before).where("before < left and left <= before + words").select("number", F.col("turn").alias("edge"), F.floor((F.col("left") - F.col("before")) / F.col("n")).alias("rest"))
 
 
 def plan_draws(sized: DataFrame, weights: tuple[float, ...], share: float, most: float, levels: int, seed: int) -> DataFrame:
     """One row per source and block: ``source_size``, ``target`` and ``draws``,
-    an array of shard, copy and part (1: the whole block)."""
+    an array of shard, copy, edge and rest (see ``_cuts``; null: the whole block)."""
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("block_size")).checkpoint()
     sources = targets(blocks.groupBy("source").agg(F.sum("block_size").alias("source_size")), weights, share, most).checkpoint()
     order = Window.partitionBy("number").orderBy(F.xxhash64("block", "number", F.lit(seed)), "block")
     before = F.sum("block_size").over(order) - F.col("block_size")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rows = blocks.join(sources, blocks["source"].eqNullSafe(sources["source"])).drop(sources["source"]).withColumn("whole", whole)
-    part = F.when(F.col("block_size") > 0, (F.col("target") - F.col("whole") * F.col("source_size") - before) / F.col("block_size")).otherwise(0)
-    parts = F.filter(F.concat(F.array_repeat(F.lit(1.0), F.col("whole").cast("int")), F.array(F.least(F.lit(1.0), part))), lambda x: x > 0)
-    drawn = rows.withColumn("parts", parts).select("source", "number", "block", F.posexplode("parts").alias("copy", "part"))
+    rows = rows.withColumn("left", F.round(F.col("target") - F.col("whole") * F.col("source_size") - before).cast("long"))
+    times = F.col("whole") + F.when((F.col("left") > 0) & (F.col("block_size") > 0), 1).otherwise(0)
+    drawn = rows.where(times > 0).select("number", "block", F.explode(F.sequence(F.lit(0), (times - 1).cast("int"))).alias("copy"), (F.col("left") < F.col("block_size")).alias("partly"), "whole")
+    drawn = drawn.join(F.broadcast(_cuts(sized, rows)), "number", "left")
+    in_part = F.col("partly") & (F.col("copy") == F.col("whole"))
+    drawn = drawn.select("number", "block", "copy", *[F.when(in_part, F.col(c)).alias(c) for c in ("edge", "rest")])
     drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy("number").orderBy(F.xxhash64("block", "copy", "number", F.lit(seed)), "block", "copy"))).checkpoint()
     quotas = split_quotas(drawn.groupBy(F.col("number").alias("source")).agg(F.count("*").alias("quota")), levels, seed)
     ends = quotas.groupBy(F.col("source").alias("number")).agg(F.array_sort(F.collect_list(F.struct("shard", "quota"))).alias("quotas"))
     # The shards take their quotas of a source's permuted blocks one after the other.
     shard = F.aggregate("quotas", F.struct(F.col("place").cast("long").alias("left"), F.lit(-1).alias("shard")),
                         lambda a, q: F.struct((a["left"] - q["quota"]).alias("left"), F.when(a["left"] > 0, q["shard"]).otherwise(a["shard"]).alias("shard")), lambda a: a["shard"])
-    draws = drawn.join(ends, "number").groupBy("number", "block").agg(F.array_sort(F.collect_list(F.struct("copy", shard.alias("shard"), "part"))).alias("draws"))
-    return rows.join(draws, ["number", "block"], "left").select("source", "block", "source_size", "target", F.coalesce("draws", F.array().cast("array<struct<copy: int, shard: int, part: double>>")).alias("draws"))
+    draws = drawn.join(ends, "number").groupBy("number", "block").agg(F.array_sort(F.collect_list(F.struct("copy", shard.alias("shard"), "edge", "rest"))).alias("draws"))
+    return rows.join(draws, ["number", "block"], "left").select("source", "block", "source_size", "target", F.coalesce("draws", F.array().cast("array<struct<copy: int, shard: int, edge: bigint, rest: bigint>>")).alias("draws"))
 
 
-def taken_words(size: Column, key: Column, draw: Column, seed: int) -> Column:
+def taken_words(size: Column, turn: Column, draw: Column) -> Column:
     """Words that a draw takes from a document: all, or in a block drawn in part
-    that part of them, rounded up or down by chance."""
-    return F.when(draw["part"] >= 1, size).otherwise(F.floor(size * draw["part"] + _uniform(key, F.lit(seed + 1)))).cast("long")
+    none after the edge."""
+    return F.when(draw["edge"].isNull() | (turn < draw["edge"]), size).when(turn == draw["edge"], draw["rest"]).otherwise(0).cast("long")
 
 
 def draw_documents(docs: DataFrame, weights: tuple[float, ...], share: float = 1.0, most: float = 2.0, levels: int = 4, seed: int = 1,
@@ -151,22 +170,22 @@ def draw_documents(docs: DataFrame, weights: tuple[float, ...], share: float = 1
     sized = _sized(docs, key, text, source, seed).checkpoint()
     plan = plan_draws(sized, weights, share, most, levels, seed)
     rows = sized.join(plan, sized["source"].eqNullSafe(plan["source"]) & (sized["block"] == plan["block"]))
-    takes = F.transform("draws", lambda d: F.struct(d["shard"].alias("shard"), d["copy"].alias("copy"), taken_words(F.col("size"), F.col("key"), d, seed).alias("words")))
+    takes = F.transform("draws", lambda d: F.struct(d["shard"].alias("shard"), d["copy"].alias("copy"), taken_words(F.col("size"), F.col("turn"), d).alias("words")))
     return rows.select(F.col("key").alias(key), "size", "source_size", "target", F.filter(takes, lambda t: t["words"] > 0).alias("takes"))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...], share: float = 1.0, most: float = 2.0, levels: int = 4, seed: int = 1,
         key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mix itself: the columns of ``docs``, each document as often as it is
-    read, its text cut after the words taken.  Rows are partitioned by output
+    read; at most one text of each source is cut, where its target is reached.  Rows are partitioned by output
     shard and in random order within it."""
     ensure_checkpoint_dir(docs.sparkSession)
-    plan = plan_draws(_sized(docs, key, text, source, seed), weights, share, most, levels, seed)
+    plan = plan_draws(_sized(docs, key, text, source, seed).checkpoint(), weights, share, most, levels, seed)
     plan = plan.select(F.struct("source", "block", "draws").alias("__plan"))
     block = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(BLOCKS)).cast("int")
     rows = docs.join(plan, docs[source].eqNullSafe(F.col("__plan.source")) & (block == F.col("__plan.block"))).select(*[docs[c] for c in docs.columns], F.explode("__plan.draws").alias("__draw"))
-    taken = F.when(F.col("__draw.part") < 1, taken_words(n_words(F.col(text)), F.col(key), F.col("__draw"), seed))
-    cut = F.when(taken.isNull(), F.col(text)).otherwise(F.array_join(F.slice(F.split(text, WORD_START), F.lit(1), taken.cast("int") + F.when(F.rlike(text, F.lit("^[ \\t-\\r]")), 1).otherwise(0)), ""))
-    kept = rows.where(taken.isNull() | (taken > 0)).withColumn(text, cut)
+    edge, rest, turn = F.col("__draw.edge"), F.col("__draw.rest"), _turn(key, text, seed)
+    start = F.slice(F.split(text, WORD_START), F.lit(1), rest.cast("int") + F.when(F.rlike(text, F.lit("^[ \\t-\\r]")), 1).otherwise(0))
+    kept = rows.where(edge.isNull() | (turn < edge) | ((turn == edge) & (rest > 0))).withColumn(text, F.when(turn == edge, F.array_join(start, "")).otherwise(F.col(text)))
     order = F.xxhash64(key, "__draw.copy", F.lit(seed + 2))
     return kept.repartitionByRange(1 << levels, "__draw.shard", order).sortWithinPartitions("__draw.shard", order).drop("__draw")

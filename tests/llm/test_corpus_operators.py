@@ -65,6 +65,15 @@ def test_mix_reaches_targets(spark):
     assert draw_documents(docs.where("false"), (5, 2, 1)).count() == mix(docs.where("false"), (1,)).count() == 0
 
 
+def test_mix_takes_whole_documents(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat_ws(' ', array_repeat(string(id), 20)) as text", "string(id % 2) as source")
+    mixed = mix(docs, (2, 1), 0.7003).cache()
+    cut = mixed.where(F.regexp_count("text", F.lit("[0-9]+")) < 20).groupBy("source").count().collect()
+    assert all(r["count"] == 1 for r in cut) and abs(mixed.select(F.sum(F.regexp_count("text", F.lit("[0-9]+")))).first()[0] - 0.7003 * 600_000) <= 2
+    taken = draw_documents(docs, (2, 1), 0.7003).select("doc_id", F.explode("takes.words").alias("words"))
+    assert taken.exceptAll(mixed.select("doc_id", F.regexp_count("text", F.lit("[0-9]+")).cast("long"))).count() == 0
+
+
 def test_hypergeometric_draws(spark):
     n, k, m = (F.lit(x).cast("long") for x in (50, 20, 15))
     got = spark.range(4000).select(hypergeometric(n, k, m, (F.col("id") + 0.5) / 4000).alias("x")).toPandas().x
