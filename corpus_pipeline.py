@@ -19,23 +19,32 @@ from ledgerlens.llm.toxicity import fit_toxicity
 from ledgerlens.session import scratch_path, table_path
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Adds ``row``, which tells rows apart also where numbers are null or
+    repeated.  It sorts by number, null last; nulls in it equal each other."""
+    return docs.withColumn("row", F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64("text").alias("text_hash")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents whose toxicity score is below one half."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    toxic = fit_toxicity(docs, labels).score(docs).where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row(docs)
+    toxic = fit_toxicity(docs, labels).score(rows, "row").where("score >= 0.5").select("row")
+    return rows.join(toxic, "row", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest number of each group."""
-    copies = near_duplicates(docs).where("doc_id != component").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the document with the smallest number of each group, once."""
+    rows = _with_row(docs)
+    copies = near_duplicates(rows, "row").where("row != component").select("row")
+    return rows.join(copies, "row", "left_anti").dropDuplicates(["row"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents without any passage of the benchmark."""
-    found = find_benchmark_text(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row(docs)
+    found = find_benchmark_text(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), "row")
+    return rows.join(found.where("n_hit > 0").select("row"), "row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
