@@ -1,8 +1,9 @@
 """The operators applied to whole tables of a data folder.
 
 Every function takes the session and a folder with the Parquet tables
-``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``, and
-returns one row per document, page or neighbour.
+``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and
+``conversations``, and returns one row per document, page, neighbour, component
+of a vector or shared opening.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ from ledgerlens.llm.line_overlap import delete_repeats
 from ledgerlens.llm.mixing import draw_documents
 from ledgerlens.llm.neighbours import nearest
 from ledgerlens.llm.personal_data import find_personal_data
+from ledgerlens.llm.prefix_trie import conversation_turns, prefix_trie, share_openings
 from ledgerlens.llm.quality import fit_quality
+from ledgerlens.llm.repeated_phrases import delete_repeated_phrases
 from ledgerlens.llm.simhash import near_duplicates
 from ledgerlens.llm.token_files import read_tokens, write_tokens
 from ledgerlens.llm.toxicity import fit_toxicity
 from ledgerlens.llm.url_rules import judge_urls
+from ledgerlens.llm.whitening import fit_whitening, identity_error, whiten
 from ledgerlens.session import ensure_checkpoint_dir, scratch_path, table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -120,3 +124,25 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, proven), F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*proven))), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opening that conversations have once each block of 20 shares some."""
+    convs = conversation_turns(_table(spark, data_dir, "conversations")).checkpoint()
+    return prefix_trie(share_openings(convs).checkpoint())
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors on the 32 leading components of their covariance."""
+    vectors = _table(spark, data_dir, "embeddings")
+    model = fit_whitening(vectors)
+    rows = whiten(vectors, model).select("vec_id", F.posexplode("whitened").alias("at", "whitened"), F.col("deviation").cast("long").alias("deviation"))
+    explained = F.element_at(F.lit((model.values / (model.trace or 1.0)).tolist()).cast("array<double>"), F.col("at") + 1)
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                       explained.alias("explained"), F.lit(identity_error(vectors, model)).alias("identity_error"))
+
+
+def without_repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 20-word phrases that start earlier elsewhere."""
+    kept = delete_repeated_phrases(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
