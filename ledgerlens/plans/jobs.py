@@ -440,6 +440,17 @@ def refresh_marts_by_batch(spark, data_dir):
     return refresh.change_log(spark, state)
 
 
+def withdraw_batch(spark, data_dir, batch_id=None):
+    """Takes a batch (unless given, the first) out of tables that hold all batches."""
+    state = scratch_path(spark, "withdraw")
+    lines = src.require_fields(src.lines_at(spark, data_dir))
+    batches = landing.sheet_ids(lines)
+    refresh.run(spark, lines, batches, state)
+    if batches:
+        refresh.withdraw_batch(spark, lines, batches[0] if batch_id is None else batch_id, state)
+    return refresh.withdrawal_log(spark, state).drop("sheet_id")
+
+
 # ---- approximate and iterative ----------------------------------------------
 def approx_daily_orders(spark, data_dir):
     return approx.approx_daily_orders(_one_pass(spark, data_dir).kept)

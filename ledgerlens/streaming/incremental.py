@@ -8,8 +8,7 @@ State lives in a folder:
 * ``done/batch=<id>``   a marker written last: the durable record that the
   batch is merged.
 
-A batch is merged by anti-joining its distinct lines with the lines seen in
-*earlier* batches, so merging the same batch again yields the same partials
+A batch is merged by leaving out the lines seen in *earlier* batches, so merging the same batch again yields the same partials
 and overwrites them with identical data: re-delivery changes nothing, and a
 run stopped inside a batch is repaired by re-running that batch.  The
 published table sums the additive partials and recounts distinct orders from
@@ -41,19 +40,12 @@ def merged_batches(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(int(r["batch"]) for r in spark.read.parquet(done).select("batch").distinct().collect())
 
 
-def _month_number() -> Column:
+def month_number() -> Column:
     return F.year("invoice_date") * 100 + F.month("invoice_date")
 
 
-def _seen_before(spark: SparkSession, state_dir: str, batch_id: int, batch: DataFrame) -> DataFrame | None:
-    """Lines of earlier batches in the months that ``batch`` has lines for:
-    identical lines share their date, so no other month can hold a repeat."""
-    seen = f"{state_dir}/seen"
-    if not exists(spark, seen):
-        return None
-    months = [r["m"] for r in batch.select(_month_number().alias("m")).distinct().collect()]
-    earlier = spark.read.parquet(seen).filter((F.col("batch") < batch_id) & F.col("month").isin(months))
-    return earlier.select(*LINE_COLUMNS)
+def line_hash() -> Column:
+    return F.xxhash64(*LINE_COLUMNS)
 
 
 def _anti_null_safe(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -65,13 +57,25 @@ def _anti_null_safe(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(r, cond, "left_anti")
 
 
+def without_known_lines(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Lines of ``batch`` that ``known`` lacks; both have their ``line_hash``.
+
+    Identical lines share their date, so only months that the batch has lines
+    for are read.  Of these, hashes meet first: a line whose hash is unknown is
+    new, and whole lines are compared only where hashes agree."""
+    months = [r["m"] for r in batch.select(month_number().alias("m")).distinct().collect()]
+    known = known.filter(F.col("month").isin(months))
+    twins = batch.select("line_hash").intersect(known.select("line_hash"))
+    suspects, repeated = (rows.join(twins, "line_hash", "left_semi") for rows in (batch, known))
+    return batch.join(twins, "line_hash", "left_anti").unionByName(_anti_null_safe(suspects, repeated))
+
+
 def store_new_lines(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
     """Stores and returns the distinct lines that no earlier batch delivered."""
-    delivered = lines.filter(F.col("sheet_id") == batch_id)
-    batch = distinct_lines(delivered)
-    prior = _seen_before(spark, state_dir, batch_id, delivered)
-    new = batch if prior is None else _anti_null_safe(batch, prior)
-    (new.select(*LINE_COLUMNS, _month_number().alias("month"))
+    new = distinct_lines(lines.filter(F.col("sheet_id") == batch_id)).withColumn("line_hash", line_hash())
+    if exists(spark, f"{state_dir}/seen"):
+        new = without_known_lines(new, spark.read.parquet(f"{state_dir}/seen").filter(F.col("batch") < batch_id))
+    (new.select(*LINE_COLUMNS, "line_hash", month_number().alias("month"))
      .write.mode("overwrite").partitionBy("month").parquet(f"{state_dir}/seen/batch={batch_id}"))
     return spark.read.schema(LINE_SCHEMA).parquet(f"{state_dir}/seen/batch={batch_id}").withColumns(
         {"sheet_id": F.lit(batch_id).cast("bigint"), "copies": F.lit(1).cast("bigint")})

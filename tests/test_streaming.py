@@ -11,7 +11,7 @@ from ledgerlens.session import scratch_path
 from ledgerlens.sources import lines as src
 from ledgerlens.streaming import incremental, landing, refresh, streams
 from tests.compare import assert_same_rows
-from ledgerlens.operators import sales_sql
+from ledgerlens.operators import sales, sales_sql
 
 
 def _rows(df, order):
@@ -149,26 +149,82 @@ def test_stream_extremes_match_batch(spark, small):
     assert (got["first_line"], got["last_line"], got["last_sale"], got["kept_lines"]) == tuple(want)
 
 
-def test_refreshed_tables_equal_the_marts_of_all_lines_so_far(spark, small):
-    state, lines = scratch_path(spark, "test-refresh"), src.lines_at(spark, small)
+def marts_of(kept):
+    orders = sales.order_facts(kept)
+    return {
+        "order_facts": orders, "daily_sales": sales.daily_sales(kept), "monthly_sales": sales.monthly_sales(kept),
+        "product_sales": sales.product_sales(kept), "product_monthly": sales.product_monthly(kept),
+        "country_sales": sales.country_sales(kept, orders), "country_monthly": sales.country_monthly(kept),
+        "returns_by_product": sales.returns_by(kept, "stock_code"), "returns_by_country": sales.returns_by(kept, "country"),
+    }
+
+
+def keyed(name, rows):
+    return {tuple(r[k] for k in refresh.KEYS[name]): r.asDict() for r in rows.collect()}
+
+
+def check_stored_tables(spark, state, lines, batches):
+    """The stored tables equal the marts of all lines of ``batches``."""
+    kept = kept_lines(lines.filter(F.col("sheet_id").isin(batches))).persist()
+    stored = refresh.State(spark, state)
+    assert stored.merged == batches
+    found = {name: keyed(name, stored.table(name)) for name in refresh.KEYS}
+    assert found == {name: keyed(name, want) for name, want in marts_of(kept).items()}
+    return found
+
+
+def check_log(log, before, now):
+    for row in log.collect():
+        old, new = before.get(row.output_name, {}), now[row.output_name]
+        changed = sum(1 for k in old.keys() & new.keys() if old[k] != new[k])
+        assert row.rows_changed == changed, row
+        if "rows_removed" in row:
+            assert (row.rows_before, row.rows_after, row.rows_removed) == (len(old), len(new), len(old.keys() - new.keys())), row
+        else:
+            assert (row.rows, row.rows_added) == (len(new), len(new.keys() - old.keys())), row
+
+
+def test_stored_tables_follow_merged_and_withdrawn_batches(spark, root):
+    state, lines = scratch_path(spark, "test-refresh"), src.lines_at(spark, f"{root}/sf0.001")
+    log = lambda batch: refresh.change_log(spark, state).filter(F.col("sheet_id") == batch)
     refresh.run(spark, lines, [1, 2], state, max_batches=1)
-    assert refresh.merged(spark, state) == [1]
+    first = check_stored_tables(spark, state, lines, [1])
+    check_log(log(1), {}, first)
     refresh.run(spark, lines, [1, 2], state)
-    before = None
-    for batch in (1, 2):
-        kept = kept_lines(lines.filter(F.col("sheet_id") <= batch)).persist()
-        log = {r.output_name: r for r in refresh.change_log(spark, state).filter(F.col("sheet_id") == batch).collect()}
-        now = {}
-        for name, want in refresh.tables_of(kept).items():
-            keys = refresh.KEYS[name]
-            now[name] = {tuple(r[k] for k in keys): tuple(r) for r in want.collect()}
-            stored = {tuple(r[k] for k in keys): tuple(r) for r in refresh.table(spark, state, name, batch).collect()}
-            assert stored == now[name]
-            old = before[name] if before else {}
-            changed = sum(1 for k, row in stored.items() if k in old and old[k] != row)
-            assert (log[name].rows, log[name].rows_added, log[name].rows_changed) == (len(stored), len(stored.keys() - old.keys()), changed)
-        before = now
-    # The second batch again, under a new number: nothing in it is new.
-    again = lines.union(lines.filter("sheet_id = 2").withColumn("sheet_id", F.lit(3).cast("bigint")).select(lines.columns))
-    refresh.run(spark, again, [1, 2, 3], state)
-    assert refresh.change_log(spark, state).filter("sheet_id = 3 AND rows_added + rows_changed > 0").isEmpty()
+    both = check_stored_tables(spark, state, lines, [1, 2])
+    check_log(log(2), first, both)
+    # A batch of few lines touches few rows.
+    few = lines.filter("sheet_id = 2").limit(5).withColumns({"sheet_id": F.lit(3).cast("bigint"), "quantity": F.col("quantity") + 7}).select(lines.columns)
+    more = lines.union(spark.createDataFrame(few.collect(), lines.schema))
+    refresh.merge_batch(spark, more, 3, state)
+    three = check_stored_tables(spark, state, more, [1, 2, 3])
+    check_log(log(3), both, three)
+    assert spark.read.parquet(f"{state}/totals/step=3").count() < 60
+    # Delivered again, also under a new number: nothing in it is new.
+    again = more.union(more.filter("sheet_id = 2").withColumn("sheet_id", F.lit(4).cast("bigint")).select(lines.columns))
+    refresh.run(spark, again, [1, 2, 3, 4], state)
+    assert log(4).filter("rows_added + rows_changed > 0").isEmpty()
+    refresh.withdraw_batch(spark, again, 1, state)
+    rest = check_stored_tables(spark, state, again, [2, 3, 4])
+    check_log(refresh.withdrawal_log(spark, state), three, rest)
+    refresh.withdraw_batch(spark, again, 1, state)
+    assert refresh.withdrawal_log(spark, state).count() == len(refresh.KEYS)
+    refresh.merge_batch(spark, again, 1, state)
+    assert check_stored_tables(spark, state, again, [1, 2, 3, 4]) == three
+
+
+def test_withdrawing_the_only_batch_empties_all_tables(spark, root):
+    state, lines = scratch_path(spark, "test-refresh"), src.lines_at(spark, f"{root}/sf0.001").filter("sheet_id = 1")
+    refresh.run(spark, lines, [1], state)
+    refresh.withdraw_batch(spark, lines, 1, state)
+    assert refresh.State(spark, state).merged == [] and all(refresh.State(spark, state).table(name).isEmpty() for name in refresh.KEYS)
+    refresh.merge_batch(spark, lines, 1, state)
+    check_stored_tables(spark, state, lines, [1])
+
+
+def test_lines_with_equal_hashes_are_told_apart(spark):
+    # Made-up lines that all share one hash.
+    line = lambda code, customer: (1, "1", code, None, 1, datetime(2024, 5, 1), 1.0, customer, None)
+    rows = lambda *lines: spark.createDataFrame(list(lines), src.LINE_SCHEMA).withColumns({"line_hash": F.lit(7).cast("long"), "month": F.lit(202405)})
+    new = incremental.without_known_lines(rows(line("a", None), line("b", 2.0), line("c", None)), rows(line("a", None), line("b", None)))
+    assert sorted(r.stock_code for r in new.collect()) == ["b", "c"]
