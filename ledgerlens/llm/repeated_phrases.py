@@ -32,8 +32,8 @@ PHRASE_WORDS = 20
 ANCHOR_WORDS = 8
 #: From so many places on, an anchor's phrases go to shards of their own.
 HOT_PLACES = 20_000
-#: Passages of about so many words share an automaton.
-SHARD_WORDS = 200_000
+#: Passages of about so many words share an automaton, which then fits into a processor's cache.
+SHARD_WORDS = 10_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -64,26 +64,88 @@ def anchors(data: np.ndarray, offsets: np.ndarray, spans: SpanHash, size: int, g
     return rows[first], first - np.searchsorted(rows, rows[first]), count, value[place[first]]
 
 
-def _candidates(docs: DataFrame, size: int, group: int) -> DataFrame:
-    """``row`` and ``at``, ``phrases`` and ``anchor`` of every passage."""
+def _names(columns: str) -> list[str]:
+    return [column.split()[0] for column in columns.split(", ")]
+
+
+_PASSAGES = "shard bigint, words string, places binary"
+_REMOVED = "row bigint, begin int, end int"
+_SIGN = np.uint64(1 << 63)
+
+
+def _packed(places: list[tuple[int, int, int]]) -> np.ndarray:
+    """Document, row and first word of each place, in bytes that sort like the numbers."""
+    return (np.array(places, np.int64).reshape(-1, 3).view(np.uint64) ^ _SIGN).astype(">u8")
+
+
+def _unpacked(places: bytes) -> np.ndarray:
+    return (np.frombuffer(places, ">u8").astype(np.uint64) ^ _SIGN).view(np.int64).reshape(-1, 3).T
+
+
+_PLACE = np.dtype([("row", "<i8"), ("at", "<i4"), ("phrases", "<i4")])
+
+
+def _binary(data: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """One binary value up to each of ``stops``, counted in items of ``data``."""
+    offsets = np.append(0, stops * (data.nbytes // max(1, len(data)))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(stops), [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())])
+
+
+def _anchored_passages(size: int, group: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``anchor`` and ``places`` of all passages, a row for each anchor of a batch."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = SpanHash()
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, found, hashes = batch.column(0).to_numpy(), [np.zeros(0, _PLACE)], [np.zeros(0, np.int64)]
             for row, data, offsets in text_slices(batch.column(1)):
                 rows, at, count, anchor = anchors(data, offsets, spans, size, group)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[row + rows]), pa.array(at, pa.int32()), pa.array(count, pa.int32()), pa.array(anchor.astype(np.uint64).view(np.int64))], names=["row", "at", "phrases", "anchor"])
+                places = np.empty(len(rows), _PLACE)
+                places["row"], places["at"], places["phrases"] = ids[row + rows], at, count
+                found.append(places)
+                hashes.append(anchor.astype(np.uint64).view(np.int64))
+            hashes, places = np.concatenate(hashes), np.concatenate(found)
+            order = np.argsort(hashes, kind="stable")
+            hashes = hashes[order]
+            last = np.flatnonzero(np.append(hashes[1:] != hashes[:-1], True)[:len(hashes)])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[last]), _binary(places[order], last + 1)], names=["anchor", "places"])
 
-    return docs.select("row", "text").mapInArrow(per_batch, "row bigint, at int, phrases int, anchor bigint")
+    return per_batch
 
 
-def _names(columns: str) -> list[str]:
-    return [column.split()[0] for column in columns.split(", ")]
+_CANDIDATES = "row bigint, at int, phrases int, anchor bigint, hot boolean"
 
 
-_PASSAGES = "shard bigint, words string, docs array<bigint>, rows array<bigint>, starts array<int>"
-_REMOVED = "row bigint, begin int, end int"
+def _recurring_anchors(hot_places: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Passages whose anchor has several places, from rows sorted by anchor.
+
+    An anchor is held until its last row, or until it proves hot."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners, places, hot_anchor = np.zeros(0, np.int64), np.zeros(0, _PLACE), None
+
+        def passages(end: int) -> pa.RecordBatch:
+            starts = np.flatnonzero(np.append(True, owners[1:end] != owners[:end - 1])[:end])
+            n = np.diff(np.append(starts, end))
+            n = np.repeat(n, n)
+            hot = (n > hot_places) | (owners[:end] == hot_anchor if hot_anchor is not None else False)
+            kept = np.flatnonzero((n > 1) | hot)
+            return pa.RecordBatch.from_arrays([*(pa.array(places[name][kept]) for name in _PLACE.names), pa.array(owners[kept]), pa.array(hot[kept])], names=_names(_CANDIDATES))
+
+        for batch in batches:
+            if batch.num_rows:
+                found = batch.column(1).to_pylist()
+                sizes = np.fromiter(map(len, found), np.int64, len(found)) // _PLACE.itemsize
+                owners = np.concatenate([owners, np.repeat(batch.column(0).to_numpy(), sizes)])
+                places = np.concatenate([places, np.frombuffer(b"".join(found), _PLACE)])
+                end = int(np.searchsorted(owners, owners[-1]))
+                if len(owners) - end > hot_places:
+                    hot_anchor, end = owners[-1], len(owners)
+                yield passages(end)
+                owners, places = owners[end:], places[end:]
+        yield passages(len(owners))
+
+    return per_task
 
 
 def _cut_passages(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -105,10 +167,9 @@ def _cut_passages(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                             found.setdefault((xxh64_intdigest(phrase) - (1 << 63), phrase), []).append((doc, row, start))
                     else:
                         found.setdefault((anchor, b" ".join(words[at:at + phrases + size - 1])), []).append((doc, row, at))
-            places = [sorted(group) for group in found.values()]
-            ends = pa.array(np.cumsum([0, *map(len, places)]), pa.int32())
-            parts = [pa.ListArray.from_arrays(ends, pa.array([place[i] for group in places for place in group], kind)) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int32()))]
-            yield pa.RecordBatch.from_arrays([pa.array([shard for shard, _ in found], pa.int64()), pa.array([words.decode() for _, words in found], pa.string()), *parts], names=_names(_PASSAGES))
+            data = _packed([place for group in found.values() for place in sorted(group)])
+            places = _binary(data, np.cumsum([len(group) for group in found.values()], dtype=np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array([shard for shard, _ in found], pa.int64()), pa.array([words.decode() for _, words in found], pa.string()), places], names=_names(_PASSAGES))
 
     return per_batch
 
@@ -122,13 +183,13 @@ class _Letters(dict):
         return letter
 
 
-def repeats_in(passages: list[tuple], size: int) -> pa.RecordBatch:
+def repeats_in(passages: list[tuple[str, bytes]], size: int) -> pa.RecordBatch:
     """Rows and spans of words to delete: those of every phrase in the passages
-    (words, documents, rows and starts) that has an earlier place."""
+    (words and packed places) that has an earlier place."""
     letters = _Letters()
-    texts = ["".join(map(letters.__getitem__, words.split(" "))) for words, *_ in passages]
-    n_places = np.array([len(starts) for *_, starts in passages])
-    docs, rows, starts = (np.concatenate([np.asarray(p[i], np.int64) for p in passages]) for i in (1, 2, 3))
+    texts = ["".join(map(letters.__getitem__, words.split(" "))) for words, _ in passages]
+    n_places = np.array([len(places) for _, places in passages]) // 24
+    docs, rows, starts = _unpacked(b"".join([places for _, places in passages]))
     order = np.lexsort((rows, docs))
     other = np.append(False, (docs[order][1:] != docs[order][:-1]) | (rows[order][1:] != rows[order][:-1]))
     place = np.empty(len(order), np.int64)
@@ -178,12 +239,12 @@ def _read_shards(size: int, hot_places: int, words_each: int) -> Callable[[Itera
                 if weight >= words_each and (shard != last or weight >= longest):
                     yield repeats_in(held, size)
                     # A shard that goes on has one phrase: its first place is all that the rest needs.
-                    held = [(words, *(x[:1] for x in places)) for words, *places in held[begin:begin + 1]] if shard == last else []
+                    held = [(words, places[:24]) for words, places in held[begin:begin + 1]] if shard == last else []
                     begin, weight = 0, 0
                 if shard != last:
                     last, begin = shard, len(held)
                 held.append(passage)
-                weight += passage[0].count(" ") + 1 + len(passage[3])
+                weight += passage[0].count(" ") + 1 + len(passage[1]) // 24
         if held:
             yield repeats_in(held, size)
 
@@ -202,11 +263,10 @@ def delete_repeated_phrases(docs: DataFrame, key: str = "doc_id", text: str = "t
     rows with one key and different texts, either may be the earlier one, but
     always the same; equal rows count as one document and fare alike."""
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.xxhash64(key, text).alias("row"), F.coalesce(text, F.lit("")).alias("text"))
-    passages = _candidates(rows, size, group)
-    places = passages.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > hot_places).alias("hot"))
-    recurring = passages.join(places, "anchor").groupBy("row").agg(F.collect_list(F.struct("at", "phrases", "anchor", "hot")).alias("passages"))
+    passages = rows.select("row", "text").mapInArrow(_anchored_passages(size, group), "anchor bigint, places binary").repartition("anchor").sortWithinPartitions("anchor")
+    recurring = passages.mapInArrow(_recurring_anchors(hot_places), _CANDIDATES).groupBy("row").agg(F.collect_list(F.struct("at", "phrases", "anchor", "hot")).alias("passages"))
     cut = rows.join(recurring, "row").select("doc", "row", "text", "passages").mapInArrow(_cut_passages(size), _PASSAGES)
-    shards = cut.repartition("shard").sortWithinPartitions("shard", F.get("docs", F.lit(0)), F.get("rows", F.lit(0)), F.get("starts", F.lit(0)))
+    shards = cut.repartition("shard").sortWithinPartitions("shard", "places")
     removed = shards.mapInArrow(_read_shards(size, hot_places, shard_words), _REMOVED).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("removed"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
