@@ -17,7 +17,7 @@ from ledgerlens.session import build_session
 def job_names() -> list[str]:
     return sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                   if f.__module__ == jobs.__name__ and not n.startswith("_")
-                  and list(inspect.signature(f).parameters) == ["spark", "data_dir"])
+                  and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"])
 
 
 def main(argv: list[str] | None = None) -> None:

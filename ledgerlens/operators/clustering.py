@@ -1,9 +1,9 @@
 """Customer segmentation: scaled RFM features, K-Means with restarts, k sweep,
 canonical cluster numbering, profiles, silhouette and seed stability.
 
-Restarts (consecutive seeds, lowest within-cluster sum of squares wins) run
-together in :mod:`ledgerlens.operators.kmeans`, one pass over the customers
-per Lloyd step for all of them.
+Restarts (consecutive seeds, lowest within-cluster sum of squares wins) are
+tried on a weighted sample in :mod:`ledgerlens.operators.kmeans`; the winners
+take their last steps over all customers.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.config import Params
-from ledgerlens.operators.kmeans import MultiStartKMeans, best_of, nearest_label
+from ledgerlens.operators.kmeans import MultiStartKMeans, nearest_label
 from ledgerlens.operators.ranking import exact_quantiles
 from ledgerlens.session import ship_code_by_value
 
@@ -46,17 +46,14 @@ def scaled_features(rfm: DataFrame) -> DataFrame:
     return logs.select("customer_key", "monetary_value", *cols)
 
 
-def fit_restarts(features: DataFrame, k: int, seed_sets: list[list[int]], params: Params):
-    """Best (lowest cost) centres within each seed set; all restarts of the
-    union of the sets run together (shared seeds run once).  ``features``
-    must already be checkpointed."""
+def fit_restarts(features: DataFrame, fits: list[tuple[int, list[int]]], params: Params):
+    """Cost and centres of the best restart of each fit (k and seeds).
+    ``features`` must already be checkpointed."""
     model = MultiStartKMeans(features, "customer_key", list(FEATURES), cut_lineage=False)
     try:
-        seeds = sorted(set().union(*map(set, seed_sets)))
-        res = model.fit(k, seeds, params.kmeans_max_iter, params.kmeans_tol)
+        return model.fit_best(fits, params.kmeans_max_iter, params.kmeans_tol)
     finally:
         model.release()
-    return [best_of(res, s) for s in seed_sets]
 
 
 def _seeds(base: int, restarts: int) -> list[int]:
@@ -260,21 +257,12 @@ def canonical_labels(labelled: DataFrame) -> DataFrame:
 def k_sweep(features: DataFrame, params: Params) -> DataFrame:
     """(k, silhouette_sampled, seed_stability_ari, inertia) for each candidate k.
 
-    Every restart of every k (both seeds) advances in the same passes.
+    The best restarts of every k (both seeds) advance in the same passes.
     """
     feats = features.checkpoint(eager=True)
-    sets = {base: _seeds(base, params.restarts_evaluate) for base in (params.seed, params.stability_seed)}
-    runs = [(k, s) for k in params.k_candidates for base in sets for s in sets[base]]
-    model = MultiStartKMeans(feats, "customer_key", list(FEATURES), cut_lineage=False)
-    try:
-        res = model.fit_many(runs, params.kmeans_max_iter, params.kmeans_tol)
-    finally:
-        model.release()
-    best = {}
-    for k in params.k_candidates:
-        for base, seeds in sets.items():
-            seed = min(seeds, key=lambda s: (res[(k, s)][0], s))
-            best[(k, base)] = res[(k, seed)][1]
+    fits = {(k, base): _seeds(base, params.restarts_evaluate) for k in params.k_candidates for base in (params.seed, params.stability_seed)}
+    found = fit_restarts(feats, [(k, seeds) for (k, _), seeds in fits.items()], params)
+    best = {fit: centres for fit, (_, centres) in zip(fits, found, strict=True)}
     sil = sampled_silhouettes(feats, {k: best[(k, params.seed)] for k in params.k_candidates},
                               params.silhouette_sample, params.seed)
     rows = []
@@ -310,7 +298,7 @@ def segment_assignments(features: DataFrame, labels: DataFrame, params: Params)
     """customer_key, cluster_id (0..k-1 by ascending mean value), segment,
     plus the features (for silhouette) and monetary value."""
     feats = features.checkpoint(eager=True)
-    [(_, _, centres)] = fit_restarts(feats, params.k_selected, [_seeds(params.seed, params.restarts_final)], params)
+    [(_, centres)] = fit_restarts(feats, [(params.k_selected, _seeds(params.seed, params.restarts_final))], params)
     centres = settle(feats, centres)
     lab = canonical_labels(label_with_centres(feats, centres))
     names = F.broadcast(labels.select(F.col("cluster_id").cast("int").alias("cluster_id"), "segment"))

@@ -1,18 +1,15 @@
-"""Multi-start K-Means: every restart advances in the same pass over the data.
-
-Spark ML's K-Means has one initialisation per fit, so R restarts cost R passes
-per Lloyd step.  Here the R x k centres of all restarts are broadcast (a
-bounded table: restarts x k x 3 numbers), each partition assigns its points
-to the nearest centre of every restart with NumPy and emits one partial row
-per (restart, cluster) -- count, coordinate sums, squared-error sum -- and a
-Spark aggregation merges the partials.  Only R x k rows reach the driver per
-step.  Runs with different k (a k sweep) share the same passes: their centre
-arrays are padded to the largest k and the padding never attracts points.
-
-Initialisation is k-means++ for every restart at once: the next centre of a
-restart is the point with the smallest -ln(u)/D^2 (an exponential race, which
-picks a point with probability proportional to D^2), where u is a seeded hash
-of the point's key, so the draw does not depend on partitioning.
+"""K-Means with many restarts: tried on a weighted sample, finished on every point.
+
+Each restart needs many passes, so all of them run on a coreset first: a sample
+that prefers points far from the mean and weighs each by how unlikely it was, so
+that the cost of any centres on it is close to their cost on all points.  It has
+about ``CORESET`` points however many there are, and holds all points, each with
+weight one, where there are no more than that.  Every task fits some restarts on
+it, with k-means++ starts and Lloyd steps in NumPy.
+
+The best restart of each fit then takes Lloyd steps over all points until its
+centres rest.  Fits with different k share these passes: each partition sends one
+row of sums per fit and cluster.
 """
 
 from __future__ import annotations
@@ -22,186 +19,137 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.session import ensure_checkpoint_dir, ship_code_by_value
 
 ship_code_by_value()
 
-_M64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: Expected number of points in the sample that restarts are tried on.
+CORESET = 20_000
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser on uint64 arrays (wrapping arithmetic)."""
-    with np.errstate(over="ignore"):
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return x ^ (x >> np.uint64(31))
+def _squares(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
 
-def _uniform(key_hash: np.ndarray, seed: int, step: int) -> np.ndarray:
-    """Uniform (0, 1] per point, fixed by (key, seed, step)."""
-    with np.errstate(over="ignore"):
-        salt = _mix(np.array([seed * 1_000_003 + step], dtype=np.uint64))[0]
-        h = _mix(key_hash ^ salt)
-    return ((h >> np.uint64(11)).astype(np.float64) + 1.0) / 9007199254740992.0
-
-
-_PICK = T.StructType([T.StructField("r", T.IntegerType()), T.StructField("w", T.DoubleType()),
-                      T.StructField("x", T.ArrayType(T.DoubleType()))])
-_PART = T.StructType([T.StructField("r", T.IntegerType()), T.StructField("c", T.IntegerType()),
-                      T.StructField("n", T.LongType()), T.StructField("s", T.ArrayType(T.DoubleType())),
-                      T.StructField("sse", T.DoubleType())])
+def fit_weighted(x: np.ndarray, weights: np.ndarray, k: int, seed: int, max_iter: int, tol: float) -> tuple[float, np.ndarray]:
+    """Cost and centres of one restart on weighted points."""
+    pick = np.random.default_rng(seed)
+    centres = x[[pick.choice(len(x), p=weights / weights.sum())]]
+    while len(centres) < k:
+        reach = weights * _squares(x, centres).min(axis=1)
+        # Fewer distinct points than k: the last centre again.
+        at = pick.choice(len(x), p=reach / reach.sum()) if reach.sum() > 0 else None
+        centres = np.vstack([centres, centres[-1] if at is None else x[at]])
+    for _ in range(max_iter):
+        nearest = _squares(x, centres).argmin(axis=1)
+        n = np.bincount(nearest, weights, k)
+        sums = np.stack([np.bincount(nearest, weights * column, k) for column in x.T], axis=1)
+        moved = np.where(n[:, None] > 0, sums / np.maximum(n, 1e-300)[:, None], centres)
+        shift, centres = ((moved - centres) ** 2).sum(), moved
+        if shift <= tol:
+            break
+    return float((weights * _squares(x, centres).min(axis=1)).sum()), centres
 
 
 class MultiStartKMeans:
-    """Fits ``len(seeds)`` K-Means restarts of one k together."""
-
-    def __init__(self, points: DataFrame, key: str, features: list[str],
-                 cut_lineage: bool = True):
-        spark = points.sparkSession
-        ensure_checkpoint_dir(spark)
-        self.spark = spark
-        self.features = list(features)
-        self.key = key
+    """Fits with several restarts each over the same points."""
+
+    def __init__(self, points: DataFrame, key: str, features: list[str], cut_lineage: bool = True, coreset: int = CORESET):
+        self.spark = points.sparkSession
+        ensure_checkpoint_dir(self.spark)
+        self.features, self.key, self.size = list(features), key, coreset
         # Short lineage (unless the caller already checkpointed the input) and
-        # one cached copy for the many passes.
-        pts = points.select(key, *features)
-        if cut_lineage:
-            pts = pts.checkpoint(eager=True)
-        self.points = pts.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def _init(self, ks: np.ndarray, seeds: list[int]) -> np.ndarray:
-        """k-means++ centres for every restart r (ks[r] centres, padded)."""
-        feats, key = self.features, self.key
-        R, kmax = len(seeds), int(ks.max())
-        centres = np.zeros((R, 0, len(feats)))
-        for step in range(kmax):
-            bc = self.spark.sparkContext.broadcast(centres)
-
-            def pick(batches, step=step):
-                c = bc.value
-                best = {}
-                for pdf in batches:
-                    if pdf.empty:
-                        continue
-                    x = pdf[feats].to_numpy(dtype=np.float64)
-                    kh = pd.util.hash_array(pdf[key].astype(str).to_numpy()).astype(np.uint64)
-                    for r, seed in enumerate(seeds):
-                        if ks[r] <= step:
-                            continue
-                        u = _uniform(kh, seed, step)
-                        if step == 0:
-                            w = u
-                        else:
-                            d2 = ((x[:, None, :] - c[r][None, :, :]) ** 2).sum(axis=2).min(axis=1)
-                            with np.errstate(divide="ignore"):
-                                w = np.where(d2 > 0, -np.log(u) / d2, np.inf)
-                        i = int(np.argmin(w))
-                        if np.isfinite(w[i]) and (r not in best or w[i] < best[r][0]):
-                            best[r] = (float(w[i]), x[i].tolist())
-                if best:
-                    yield pd.DataFrame({"r": list(best), "w": [v[0] for v in best.values()],
-                                        "x": [v[1] for v in best.values()]})
-
-            rows = (self.points.mapInPandas(pick, _PICK).groupBy("r")
-                    .agg(F.min_by("x", "w").alias("x")).collect())
-            chosen = {int(row["r"]): row["x"] for row in rows}
-            nxt = np.zeros((R, step + 1, len(feats)))
-            for r in range(R):
-                nxt[r, :step] = centres[r]
-                # Fewer distinct points than k (or k reached): repeat the last centre.
-                nxt[r, step] = chosen.get(r, centres[r][-1] if step else np.zeros(len(feats)))
-            centres = nxt
-        return centres
-
-    def _step(self, centres: np.ndarray, valid: np.ndarray):
-        """One pass: counts, sums and squared errors per (restart, cluster);
-        clusters beyond a restart's k (``valid`` false) take no points."""
-        feats = self.features
-        R, k, d = centres.shape
-        bc = self.spark.sparkContext.broadcast((centres, valid))
-
-        def partial(batches):
-            cen, ok = bc.value
-            c = cen.reshape(R * k, d)
-            mask = np.where(ok.reshape(R * k), 0.0, np.inf)
-            n = np.zeros(R * k, dtype=np.int64)
-            s = np.zeros((R * k, d))
-            sse = np.zeros(R * k)
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = pdf[feats].to_numpy(dtype=np.float64)
-                for start in range(0, len(x), 2048):
-                    xs = x[start:start + 2048]
-                    d2 = (((xs[:, None, :] - c[None, :, :]) ** 2).sum(axis=2) + mask).reshape(len(xs), R, k)
-                    lab = d2.argmin(axis=2)
-                    idx = (np.arange(R)[None, :] * k + lab).ravel()
-                    n += np.bincount(idx, minlength=R * k)
-                    for j in range(d):
-                        s[:, j] += np.bincount(idx, weights=np.repeat(xs[:, j], R), minlength=R * k)
-                    sse += np.bincount(idx, weights=np.take_along_axis(d2, lab[:, :, None], 2).ravel(),
-                                       minlength=R * k)
-            keep = n > 0
-            ids = np.nonzero(keep)[0]
-            if len(ids):
-                yield pd.DataFrame({"r": (ids // k).astype("int32"), "c": (ids % k).astype("int32"),
-                                    "n": n[keep], "s": [row.tolist() for row in s[keep]], "sse": sse[keep]})
-
-        rows = (self.points.mapInPandas(partial, _PART).groupBy("r", "c")
-                .agg(F.sum("n").alias("n"),
-                     *[F.sum(F.col("s")[j]).alias(f"s{j}") for j in range(d)],
-                     F.sum("sse").alias("sse")).collect())
-        n = np.zeros((R, k))
-        sums = np.zeros((R, k, d))
-        sse = np.zeros(R)
-        for row in rows:
-            r, c = int(row["r"]), int(row["c"])
-            n[r, c] = row["n"]
-            sums[r, c] = [row[f"s{j}"] for j in range(d)]
-            sse[r] += row["sse"]
-        return n, sums, sse
-
-    def fit_many(self, runs: list[tuple[int, int]], max_iter: int = 50, tol: float = 1e-4):
-        """Fit every (k, seed) run together; returns {(k, seed): (cost, centres)}.
-
-        A run has converged when the squared centre movement summed over its
+        # one cached copy for the passes.
+        found = points.select(key, *features)
+        self.points = (found.checkpoint(eager=True) if cut_lineage else found).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def coreset(self, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Sampled points and their weights.
+
+        Half of a point's chance is the same for all, half grows with its squared
+        distance from the mean; a hash of its key draws it, so the sample does not
+        depend on partitioning."""
+        stats = self.points.agg(F.count("*").alias("n"), *[F.avg(f).alias(f"m{i}") for i, f in enumerate(self.features)],
+                                *[F.var_pop(f).alias(f"v{i}") for i, f in enumerate(self.features)]).first()
+        if not stats["n"]:
+            return np.zeros((0, len(self.features))), np.zeros(0)
+        places = range(len(self.features))
+        spread = sum(stats[f"v{i}"] for i in places)
+        away = sum((F.col(f) - stats[f"m{i}"]) ** 2 for i, f in enumerate(self.features)) / spread if spread else F.lit(1.0)
+        chance = F.least(F.lit(1.0), (1 + away) * (self.size / 2 / stats["n"]))
+        draw = F.shiftrightunsigned(F.xxhash64(self.key, F.lit(seed)), 11) / float(1 << 53)
+        rows = self.points.select(self.key, *self.features, chance.alias("_chance")).where(draw < F.col("_chance")).toPandas().sort_values(self.key)
+        return rows[self.features].to_numpy(float), 1 / rows["_chance"].to_numpy(float)
+
+    def fit_best(self, fits: list[tuple[int, list[int]]], max_iter: int = 50, tol: float = 1e-4) -> list[tuple[float, np.ndarray]]:
+        """Cost and centres for each fit (k and the seeds of its restarts).
+
+        A fit has converged when the squared centre movement summed over its
         clusters is at most ``tol`` (features are standardised, so this is
-        relative to unit variance); converged runs keep their centres.
-        """
-        runs = list(dict.fromkeys(runs))
-        ks = np.array([k for k, _ in runs])
-        centres = self._init(ks, [s for _, s in runs])
-        valid = np.arange(centres.shape[1])[None, :] < ks[:, None]
-        active = np.ones(len(runs), dtype=bool)
+        relative to unit variance).  An error is raised if one has not after
+        ``max_iter`` steps over all points."""
+        x, weights = self.coreset()
+        if not len(x):
+            return [(0.0, np.zeros((k, len(self.features)))) for k, _ in fits]
+        shared = self.spark.sparkContext.broadcast((x, weights))
+
+        def restart(batches):
+            for runs in batches:
+                found = [fit_weighted(*shared.value, int(k), int(seed), max_iter, tol) for k, seed in zip(runs["k"], runs["seed"], strict=True)]
+                yield pd.DataFrame({"k": runs["k"], "seed": runs["seed"], "cost": [cost for cost, _ in found], "centres": [centres.ravel().tolist() for _, centres in found]})
+
+        runs = sorted({(k, seed) for k, seeds in fits for seed in seeds})
+        tasks = min(len(runs), self.spark.sparkContext.defaultParallelism)
+        rows = self.spark.createDataFrame(runs, "k int, seed bigint").repartition(tasks).mapInPandas(restart, "k int, seed bigint, cost double, centres array<double>").collect()
+        tried = {(r.k, r.seed): (r.cost, r.centres) for r in rows}
+        best = [min((*tried[k, seed], seed) for seed in seeds)[1] for k, seeds in fits]
+        return self._finish([np.array(c).reshape(k, -1) for c, (k, _) in zip(best, fits, strict=True)], max_iter, tol)
+
+    def _finish(self, centres: list[np.ndarray], max_iter: int, tol: float) -> list[tuple[float, np.ndarray]]:
+        """Lloyd steps over all points until the centres of every fit rest."""
+        moving = set(range(len(centres)))
         for _ in range(max_iter):
-            n, sums, _ = self._step(centres, valid)
-            new = np.where(n[:, :, None] > 0, sums / np.maximum(n, 1)[:, :, None], centres)
-            shift = (((new - centres) ** 2).sum(axis=2) * valid).sum(axis=1)
-            new[~active] = centres[~active]
-            centres = new
-            active &= shift > tol
-            if not active.any():
-                break
-        _, _, cost = self._step(centres, valid)
-        return {run: (float(cost[r]), centres[r, :run[0]]) for r, run in enumerate(runs)}
-
-    def fit(self, k: int, seeds: list[int], max_iter: int = 50, tol: float = 1e-4):
-        """Returns {seed: (cost, centres)} for restarts of one k."""
-        res = self.fit_many([(k, s) for s in seeds], max_iter, tol)
-        return {s: res[(k, s)] for s in seeds}
+            means, costs = self._step(centres)
+            shifts = [((a - b) ** 2).sum() for a, b in zip(means, centres, strict=True)]
+            moving = {i for i in moving if shifts[i] > tol}
+            if not moving:
+                return list(zip(costs, centres, strict=True))
+            centres = [means[i] if i in moving else centres[i] for i in range(len(centres))]
+        raise RuntimeError(f"centres still move after {max_iter} steps")
+
+    def _step(self, centres: list[np.ndarray]) -> tuple[list[np.ndarray], list[float]]:
+        """One pass: the mean of each cluster's points and the cost of each fit."""
+        features, shared = self.features, self.spark.sparkContext.broadcast(centres)
+
+        def sums(batches):
+            total: dict[tuple[int, int], np.ndarray] = {}
+            for frame in batches:
+                x = frame[features].to_numpy(float)
+                for start in range(0, len(x), 4096):
+                    part = x[start:start + 4096]
+                    for fit, found in enumerate(shared.value):
+                        away = _squares(part, found)
+                        nearest = away.argmin(axis=1)
+                        columns = [np.ones(len(part)), away.min(axis=1), *part.T]
+                        added = np.stack([np.bincount(nearest, column, len(found)) for column in columns], axis=1)
+                        for cluster in np.flatnonzero(added[:, 0]):
+                            total[fit, int(cluster)] = total.get((fit, int(cluster)), 0) + added[cluster]
+            if total:
+                yield pd.DataFrame([(*at, values.tolist()) for at, values in total.items()], columns=["fit", "cluster", "sums"])
+
+        added = self.points.mapInPandas(sums, "fit int, cluster int, sums array<double>")
+        rows = added.groupBy("fit", "cluster").agg(*[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(len(features) + 2)]).collect()
+        means, costs = [c.copy() for c in centres], [0.0] * len(centres)
+        for fit, cluster, n, cost, *total in rows:
+            means[fit][cluster] = np.array(total) / n
+            costs[fit] += cost
+        return means, costs
 
     def release(self) -> None:
         self.points.unpersist()
 
 
-def best_of(results: dict, seeds: list[int]):
-    """Lowest cost among ``seeds`` (ties to the earlier seed): (seed, cost, centres)."""
-    seed = min(seeds, key=lambda s: (results[s][0], s))
-    return seed, results[seed][0], results[seed][1]
-
-
 def nearest_label(centres: np.ndarray, features: list[str]) -> Column:
     """Index of the nearest centre, as a column expression over k literal centres."""
     dists = [sum((F.col(f) - F.lit(float(c[i]))) ** 2 for i, f in enumerate(features)) for c in centres]

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import classify as C
@@ -88,15 +88,14 @@ FACT_COLUMNS = ("sheet_id", "invoice", "stock_code", "description", "quantity",
 
 def _row_rank(sheet: Column, file: Column, pos: Column) -> Column:
     """Sortable identity of a physical row as one decimal(38,0):
-    sheet_id, then a 15-digit hash of the file path, then the row position.
+    sheet_id, then the file's number, then the row position.
 
     A single fixed-width value keeps the keeper aggregate hash-based (a struct
     minimum would force a sort-based aggregate) and makes the join key one
     column.
     """
-    file_key = F.pmod(F.xxhash64(file), F.lit(10 ** 15)).cast("decimal(38,0)")
     return (sheet.cast("decimal(38,0)") * F.lit(Decimal(10 ** 30))
-            + file_key * F.lit(Decimal(10 ** 15))
+            + file.cast("decimal(38,0)") * F.lit(Decimal(10 ** 15))
             + pos.cast("decimal(38,0)")).cast("decimal(38,0)")
 
 
@@ -109,12 +108,15 @@ def classify_lines(raw_with_id: DataFrame) -> DataFrame:
     is found by a partial-aggregating groupBy and joined back on the unique row
     identity, so no key of the join is skewed.
     """
-    ranked = raw_with_id.withColumn("_row", _row_rank(F.col("sheet_id"), F.col("line_file"), F.col("line_pos")))
+    # One row for each input file, whose names Spark's driver has listed already.
+    files = raw_with_id.select("line_file").distinct().withColumn("_file", F.row_number().over(Window.orderBy("line_file")))
+    numbered = raw_with_id.join(F.broadcast(files), "line_file")
+    ranked = numbered.withColumn("_row", _row_rank(F.col("sheet_id"), F.col("_file"), F.col("line_pos")))
     keepers = (ranked.groupBy(*LINE_COLUMNS).agg(F.min("_row").alias("_row"))
                .select("_row", F.lit(True).alias("_kept")))
     flagged = (ranked.join(keepers, "_row", "left")
                .withColumn("is_duplicate", F.col("_kept").isNull())
-               .drop("_kept", "_row", "line_file", "line_pos"))
+               .drop("_kept", "_row", "_file", "line_file", "line_pos"))
     fact = normalise(flagged)
     return fact.select(
         *FACT_COLUMNS,

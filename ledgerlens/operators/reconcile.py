@@ -31,6 +31,10 @@ def _count(df: DataFrame) -> Column:
     return df.select(F.count(F.lit(1)).cast("double")).scalar()
 
 
+def _ratio(part: Column, whole: Column) -> Column:
+    return part / F.greatest(whole, F.lit(1.0))
+
+
 def rfm_rebuild_mismatches(kept: DataFrame, orders: DataFrame, rfm_by_id: DataFrame) -> DataFrame:
     """Customers whose RFM differs from a rebuild out of order_facts.
 
@@ -80,14 +84,18 @@ def expected_risk_score(params: Params) -> Column:
 def reconciliation_checks(kept: DataFrame, raw_rows: Column, orders: DataFrame, daily: DataFrame,
                           record_types: DataFrame, core: DataFrame, coverage: DataFrame,
                           rfm_by_id: DataFrame, profiles: DataFrame, risk_inputs: DataFrame,
-                          dup_impact: DataFrame, params: Params) -> DataFrame:
+                          dup_impact: DataFrame, rates: DataFrame, products: DataFrame, returns: DataFrame,
+                          params: Params) -> DataFrame:
     """One row per check: check_name, lhs, rhs, ok, blocking.
 
     ``risk_inputs`` carries risk_score with the inputs it was computed from
-    (recency_pct, activity_decline, monetary_value, return_value).
+    (recency_pct, activity_decline, monetary_value, return_value).  ``rates`` are
+    the rate KPIs; ``products`` and ``returns`` the sales and returns by product.
     """
     spark = kept.sparkSession
-    c = {k: core.select(F.col(k).cast("double")).scalar() for k in ("gross", "units", "orders", "customers")}
+    c = {k: core.select(F.col(k).cast("double")).scalar() for k in ("gross", "units", "orders", "customers", "aov")}
+    rate = lambda name: rates.select(F.coalesce(F.col(name), F.lit(0.0)).cast("double")).scalar()
+    repeat_buyers = orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").count().filter("count > 1")
     ident = coverage.select(F.col("identified_revenue").cast("double")).scalar()
     unident = coverage.select(F.col("unidentified_revenue").cast("double")).scalar()
     recomputed = risk_inputs.withColumn("_expected", expected_risk_score(params))
@@ -105,6 +113,9 @@ def reconciliation_checks(kept: DataFrame, raw_rows: Column, orders: DataFrame,
         ("customers_kpi", c["customers"], _count(rfm_by_id), True),
         ("lost_sale_invoices", dup_impact.select(F.col("lost_sale_invoices").cast("double")).scalar(), F.lit(0.0), True),
         ("risk_recomputed", bad_risk, F.lit(0.0), True),
+        ("aov_kpi", F.coalesce(c["aov"], F.lit(0.0)), _ratio(_sum(orders, "order_value"), _count(orders)), True),
+        ("repeat_rate_kpi", rate("repeat_customer_rate"), _ratio(_count(repeat_buyers), c["customers"]), True),
+        ("return_rate_kpi", rate("return_line_rate"), _ratio(_sum(returns, "returns_lines"), _sum(products, "sales_lines")), True),
         ("rfm_rebuild", _count(rfm_rebuild_mismatches(kept, orders, rfm_by_id)), F.lit(0.0), True),
     ]
     rows = None

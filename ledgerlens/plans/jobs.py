@@ -19,7 +19,7 @@ from ledgerlens.operators import lines as line_ops
 from ledgerlens.operators.recluster import recluster_iterations
 from ledgerlens.plans import publish
 from ledgerlens.plans.dashboard import Selection, selected_figures
-from ledgerlens.plans.marts import Marts
+from ledgerlens.plans.marts import Marts, Unfitted
 from ledgerlens.session import scratch_path, table_path
 from ledgerlens.sources import lines as src
 from ledgerlens.sources.lineage import file_lineage
@@ -39,7 +39,10 @@ def _one_pass(spark: SparkSession, data_dir: str) -> Marts:
 
 # ---- ingest and line fact -------------------------------------------------
 def ingest_line_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return src.ingest(src.lines_at(spark, data_dir), src.batches_at(spark, data_dir))
+    """Every delivered line.  The first batch's schema is recorded beside the run's files."""
+    lines, batches = src.lines_at(spark, data_dir), src.batches_at(spark, data_dir)
+    src.record_schema(batches, lines, scratch_path(spark, "delivered-schema"))
+    return src.ingest(lines, batches)
 
 
 def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +351,7 @@ def full_batch_run(spark, data_dir):
 
 
 def output_contract_check(spark, data_dir):
-    return publish.contract_check(spark, publish.published_tables(_m(spark, data_dir)))
+    return publish.contract_check(spark, publish.published_tables(Unfitted(spark, data_dir, PARAMS)))
 
 
 def validation_report(spark, data_dir):

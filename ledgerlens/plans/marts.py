@@ -23,6 +23,10 @@ from ledgerlens.session import ensure_checkpoint_dir
 from ledgerlens.sources import lines as src
 
 
+SWEEP_SCHEMA = "k int, silhouette_sampled double, seed_stability_ari double, inertia double"
+SEGMENT_SCHEMA = "cluster_id int, customer_key string, monetary_value double, f_recency double, f_frequency double, f_monetary double, label int, segment string"
+
+
 class Marts:
     def __init__(self, spark: SparkSession, data_dir: str, params: Params | None = None,
                  materialise: bool = False, raw: DataFrame | None = None, one_pass: bool = False):
@@ -138,9 +142,8 @@ class Marts:
     @cached_property
     def rfm_by_id(self) -> DataFrame:
         r = customers.customer_rfm_by_id(self.kept, self.orders, self.params)
-        # Several customer tables read it.  The surrogate-key step either
-        # checkpoints its input (large tables) or ranks a table proven small,
-        # so a lost cached block is recomputed deterministically and cheaply.
+        # Several customer tables read it.  The surrogate-key step checkpoints its
+        # input, so a lost cached block is recomputed the same and cheaply.
         return r.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
@@ -254,4 +257,17 @@ class Marts:
     def checks(self) -> DataFrame:
         return reconcile.reconciliation_checks(
             self.kept, self.raw_rows, self.orders, self.daily, self.record_types, self.kpi_core,
-            self.kpi_coverage, self.rfm_by_id, self.profiles, self.risk_inputs, self.dup_impact, self.params)
+            self.kpi_coverage, self.rfm_by_id, self.profiles, self.risk_inputs, self.dup_impact,
+            self.kpi_rates, self.product_sales, self.returns_product, self.params)
+
+
+class Unfitted(Marts):
+    """The same tables with empty clusterings: for checks that only need columns."""
+
+    @cached_property
+    def k_sweep(self) -> DataFrame:
+        return self.spark.createDataFrame([], SWEEP_SCHEMA)
+
+    @cached_property
+    def segments_full(self) -> DataFrame:
+        return self.spark.createDataFrame([], SEGMENT_SCHEMA)

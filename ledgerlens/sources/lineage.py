@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -15,13 +16,19 @@ WHOLE_BYTES = 1 << 30
 CHUNK_BYTES = 8 << 20
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Spark lists it, in the form that pyarrow opens."""
+    return re.sub("^s3[an]:", "s3:", quote(path, safe=":/@"))
+
+
 def _hash_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyarrow.fs import FileSystem
 
     for batch in batches:
         digests = []
         for path in batch.column(0).to_pylist():
-            system, name = FileSystem.from_uri(quote(path, safe=":/@"))  # Spark gives paths unescaped
+            # Spark gives paths unescaped, and names its own connector to S3 in them.
+            system, name = FileSystem.from_uri(arrow_uri(path))
             digest = hashlib.sha256()
             with system.open_input_stream(name) as stream:
                 while chunk := stream.read(CHUNK_BYTES):

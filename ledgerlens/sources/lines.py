@@ -153,6 +153,14 @@ def ingest(lines: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
+def record_schema(batches: DataFrame, lines: DataFrame, path: str) -> None:
+    """Writes the names and types of the first batch's columns, so that a later
+    change in deliveries can be told."""
+    rows = first_batch_schema(batches, lines)
+    found = lines.sparkSession.createDataFrame(rows, "delivered_column string, column_name string, column_type string")
+    found.coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def first_batch_schema(batches: DataFrame, lines: DataFrame) -> list[tuple[str, str, str]]:
     """(delivered header, canonical name, Spark type) of the first batch's columns."""
     row = batches.orderBy("received_at", "sheet_id").select("delivered_columns").first()

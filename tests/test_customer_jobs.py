@@ -166,7 +166,7 @@ def test_full_run_publishes_every_output(spark, d):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_checks_all_pass(spark, root, scale):
     c = jobs.reconciliation_checks(spark, f"{root}/{scale}").toPandas()
-    assert len(c) == 13 and c["ok"].all()
+    assert len(c) == 16 and c["ok"].all()
 
 
 def test_silhouette_matches_brute_force(spark, root):
@@ -220,11 +220,12 @@ def test_tampered_orders_fail_their_checks(spark, d):
     from ledgerlens.plans.marts import Marts
     m = Marts(spark, d)
     first = m.orders.orderBy("invoice").first()["invoice"]
-    tampered = m.orders.filter(F.col("invoice") != first)
+    tampered = m.orders.filter(F.col("invoice") != first).withColumn("customer_id", F.lit("1"))
+    returns = m.returns_product.withColumn("returns_lines", F.col("returns_lines") + 1)
     checks = reconcile.reconciliation_checks(
-        m.kept, m.raw_rows, tampered, m.daily, m.record_types, m.kpi_core, m.kpi_coverage,
-        m.rfm_by_id, m.profiles, m.risk_inputs, m.dup_impact, m.params).toPandas().set_index("check_name")
-    for name in ("gross_vs_orders", "units_vs_orders", "orders_kpi"):
+        m.kept, m.raw_rows, tampered, m.daily, m.record_types, m.kpi_core, m.kpi_coverage, m.rfm_by_id, m.profiles,
+        m.risk_inputs, m.dup_impact, m.kpi_rates, m.product_sales, returns, m.params).toPandas().set_index("check_name")
+    for name in ("gross_vs_orders", "units_vs_orders", "orders_kpi", "aov_kpi", "repeat_rate_kpi", "return_rate_kpi"):
         assert not checks.loc[name, "ok"]
     assert checks.loc["gross_vs_daily", "ok"]
     with pytest.raises(reconcile.ReconciliationError):
@@ -270,3 +271,11 @@ def test_dashboard_follows_the_selection(spark, d):
     assert [r.segment for r in chosen["recommendations"].collect()] == [segment]
     members = {r.customer_key for r in m.segments.filter(F.col("segment") == segment).collect()}
     assert {r.customer_key for r in chosen["priority_customers"].collect()} <= members
+
+
+def test_unfitted_tables_have_the_columns_of_fitted_ones(spark, d):
+    from ledgerlens.plans import publish
+    from ledgerlens.plans.marts import Unfitted
+    fitted, unfitted = publish.published_tables(Marts(spark, d)), publish.published_tables(Unfitted(spark, d))
+    assert {name: table.columns for name, table in fitted.items()} == {name: table.columns for name, table in unfitted.items()}
+    assert jobs.output_contract_check(spark, d).filter("NOT present").isEmpty()

@@ -202,15 +202,18 @@ def _numpy_best_cost(x, k, starts=60, seed=0):
     return best
 
 
-def test_multi_start_kmeans_reaches_best_cost(spark):
-    from ledgerlens.operators.kmeans import MultiStartKMeans, best_of
+@pytest.mark.parametrize("coreset", [20_000, 100])
+def test_multi_start_kmeans_reaches_best_cost(spark, coreset):
+    from ledgerlens.operators.kmeans import MultiStartKMeans
     rng = np.random.default_rng(11)
     x = np.vstack([rng.normal(c, 0.6, size=(60, 3)) for c in ((0, 0, 0), (3, 0, 1), (0, 4, 2), (5, 5, 5))])
     pdf = pd.DataFrame({"customer_key": [f"C{i:05d}" for i in range(len(x))],
                         "f_recency": x[:, 0], "f_frequency": x[:, 1], "f_monetary": x[:, 2]})
-    model = MultiStartKMeans(spark.createDataFrame(pdf), "customer_key", list(clustering.FEATURES))
-    res = model.fit(4, list(range(42, 52)), max_iter=50, tol=1e-8)
-    seed, cost, centres = best_of(res, list(range(42, 52)))
+    model = MultiStartKMeans(spark.createDataFrame(pdf), "customer_key", list(clustering.FEATURES), coreset=coreset)
+    points, weights = model.coreset()
+    assert len(points) == len(x) if coreset > len(x) else len(points) < 150 and abs(weights.sum() / len(x) - 1) < 0.3
+    (cost, centres), (_, one) = model.fit_best([(4, list(range(42, 52))), (1, [1])], max_iter=50, tol=1e-8)
+    assert np.allclose(one, [x.mean(axis=0)])
     assert cost <= _numpy_best_cost(x, 4) * 1.01
     # The reported cost is the sum of squared distances to the returned centres.
     lab = ((x[:, None, :] - centres[None]) ** 2).sum(2).argmin(1)
@@ -278,3 +281,22 @@ def test_file_hashes_match_hashlib(spark, tmp_path):
     for whole_bytes in (1 << 30, 3000, -1):  # all at once, the longest in chunks, all in chunks
         rows = file_lineage(spark, [str(tmp_path)], whole_bytes).collect()
         assert {r.file_path.rsplit("/", 1)[1]: (r.size_bytes, r.sha256) for r in rows} == want
+
+
+def test_files_at_one_place_are_told_apart(spark):
+    """Equal lines at the same position of two files: the first file's is kept."""
+    line = _lines(spark, [(1, "1", "a", None, 1, T0, 1.0, None, None)])
+    places = spark.createDataFrame([(f"file:/{name}", at) for name in "ba" for at in (0, 1)], "line_file string, line_pos long")
+    assert [r.is_duplicate for r in lines.classify_lines(line.crossJoin(places)).orderBy("is_duplicate").collect()] == [False, True, True, True]
+
+
+def test_schema_of_the_first_batch_is_recorded(spark, root, tmp_path):
+    from ledgerlens.sources.lines import batches_at, lines_at, record_schema
+    record_schema(batches_at(spark, f"{root}/sf0.001"), lines_at(spark, f"{root}/sf0.001"), str(tmp_path / "schema"))
+    found = [tuple(r) for r in spark.read.parquet(str(tmp_path / "schema")).collect()]
+    assert len(found) == 8 and ("Customer ID", "customer_id", "double") in found
+
+
+def test_paths_as_pyarrow_opens_them():
+    from ledgerlens.sources.lineage import arrow_uri
+    assert [arrow_uri(p) for p in ("s3a://shop/a b.parquet", "file:/x/ü", "hdfs://n:1/s3a:")] == ["s3://shop/a%20b.parquet", "file:/x/%C3%BC", "hdfs://n:1/s3a:"]
