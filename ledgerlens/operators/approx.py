@@ -49,3 +49,27 @@ def approx_customer_quantiles(rfm: DataFrame, accuracy: int = 10000) -> DataFram
     long = agg.unpivot([], list(MEASURES), "measure", "values")
     return long.select("measure", F.posexplode("values").alias("i", "value")).select(
         "measure", F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), F.col("i") + 1).alias("q"), "value")
+
+
+#: Size of the mergeable quantile sketches: ranks are off by less than 1 %.
+SKETCH_SIZE = 400
+
+
+def order_value_sketches(orders: DataFrame) -> DataFrame:
+    """A quantile sketch of the order values of each month, small enough to store
+    beside the marts.  Sketches of any months or batches merge into one."""
+    return orders.groupBy("month").agg(F.kll_sketch_agg_double("order_value", SKETCH_SIZE).alias("sketch"))
+
+
+def sketched_quantiles(sketches: DataFrame, *by: str) -> DataFrame:
+    """Quantiles for each value of ``by``, from merged sketches alone."""
+    merged = sketches.groupBy(*by).agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+    values = [F.struct(F.lit(q).alias("q"), F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias("value")) for q in QUANTILES]
+    return merged.where(F.kll_sketch_get_n_double("sketch") > 0).select(*by, F.inline(F.array(*values)))
+
+
+def order_value_quantiles(orders: DataFrame) -> DataFrame:
+    """Quantiles of order value by month, and for all months together (null)."""
+    sketches = order_value_sketches(orders)
+    whole = sketched_quantiles(sketches).select(F.lit(None).cast("string").alias("month"), "q", "value")
+    return sketched_quantiles(sketches, "month").unionByName(whole)

@@ -23,7 +23,7 @@ from ledgerlens.plans.marts import Marts, Unfitted
 from ledgerlens.session import scratch_path, table_path
 from ledgerlens.sources import lines as src
 from ledgerlens.sources.lineage import file_lineage
-from ledgerlens.streaming import incremental, landing, refresh, streams
+from ledgerlens.streaming import incremental, landing, live, refresh, streams
 
 PARAMS = Params()
 
@@ -463,6 +463,10 @@ def approx_product_customers(spark, data_dir):
     return approx.approx_product_customers(_one_pass(spark, data_dir).kept)
 
 
+def order_value_quantiles(spark, data_dir):
+    return approx.order_value_quantiles(_one_pass(spark, data_dir).orders)
+
+
 def approx_customer_value_quantiles(spark, data_dir):
     return approx.approx_customer_quantiles(_m(spark, data_dir).rfm)
 
@@ -488,6 +492,31 @@ def settled_hour_windows(spark, data_dir):
     return streams.settled_windows(spark, holder["state"], LATENESS)
 
 
+def closed_hour_windows(spark, data_dir):
+    """Hours as released once over, and the lines that came too late for them."""
+    holder = {}
+
+    def step(landing_dir, state_dir):
+        holder["state"] = state_dir
+        streams.run_partials(spark, landing_dir, state_dir, "hour", state_partitions=_state_partitions(spark))
+        live.run_closed_hours(spark, landing_dir, state_dir, LATENESS, _state_partitions(spark))
+
+    _deliver_and_run(spark, data_dir, "stream-closed", step)
+    return live.closed_hours(spark, holder["state"], streams.merged_series(spark, holder["state"], "hour"))
+
+
+def stream_daily_orders(spark, data_dir):
+    """Orders by day, kept current by corrections from keyed state."""
+    holder = {}
+
+    def step(landing_dir, state_dir):
+        holder["state"] = state_dir
+        live.run_order_days(spark, landing_dir, state_dir, _state_partitions(spark))
+
+    _deliver_and_run(spark, data_dir, "stream-orders", step)
+    return live.orders_by_day(spark, holder["state"])
+
+
 def sales_alerts(spark, data_dir):
     return streams.sales_alerts(stream_daily_sales(spark, data_dir))
 

@@ -9,7 +9,7 @@ from ledgerlens.operators.lines import distinct_lines, kept_lines
 from ledgerlens.plans import jobs
 from ledgerlens.session import scratch_path
 from ledgerlens.sources import lines as src
-from ledgerlens.streaming import incremental, landing, refresh, streams
+from ledgerlens.streaming import incremental, landing, live, refresh, streams
 from tests.compare import assert_same_rows
 from ledgerlens.operators import sales, sales_sql
 
@@ -228,3 +228,43 @@ def test_lines_with_equal_hashes_are_told_apart(spark):
     rows = lambda *lines: spark.createDataFrame(list(lines), src.LINE_SCHEMA).withColumns({"line_hash": F.lit(7).cast("long"), "month": F.lit(202405)})
     new = incremental.without_known_lines(rows(line("a", None), line("b", 2.0), line("c", None)), rows(line("a", None), line("b", None)))
     assert sorted(r.stock_code for r in new.collect()) == ["b", "c"]
+
+
+def test_orders_move_between_days_by_corrections(spark, root):
+    got = {r.day: r.sales_orders for r in jobs.stream_daily_orders(spark, f"{root}/sf0.001").collect()}
+    assert got == {r.day: r.sales_orders for r in jobs.daily_sales(spark, f"{root}/sf0.001").collect() if r.sales_orders}
+
+
+def test_a_later_line_moves_its_order(spark):
+    # Made-up lines: the second batch holds a later line of the first one's order.
+    base = scratch_path(spark, "test-orders")
+    line = lambda sheet, invoice, day: (sheet, invoice, "85123A", "MUG", 1, datetime(2024, 5, day), 1.0, None, None)
+    lines = spark.createDataFrame([line(1, "500001", 1), line(1, "500002", 1), line(2, "500001", 3), line(2, "500002", 1)], src.LINE_SCHEMA)
+    for batch, want in ((1, {1: 2}), (2, {1: 1, 3: 1})):
+        landing.land_batch(lines, f"{base}/landing", batch)
+        live.run_order_days(spark, f"{base}/landing", f"{base}/state")
+        assert {r.day.day: r.sales_orders for r in live.orders_by_day(spark, f"{base}/state").collect()} == want
+    assert spark.read.parquet(f"{base}/state/order-days").count() == 4
+
+
+def test_hours_are_released_once_and_late_lines_counted_apart(spark, root):
+    rows = jobs.closed_hour_windows(spark, f"{root}/sf0.001").collect()
+    every = {r.window_start: r for r in jobs.stream_hourly_windows(spark, f"{root}/sf0.001").collect()}
+    assert len({r.window_start for r in rows}) == len(rows)
+    assert all(r.sales_lines + r.late_lines == every[r.window_start].sales_lines for r in rows)
+    assert all(r.sales_revenue == every[r.window_start].sales_revenue for r in rows if not r.late_lines)
+    last = max(every)
+    assert {r.window_start for r in rows} >= {at for at in every if (last - at).days >= 2}
+
+
+def test_a_line_for_a_released_hour_is_late(spark):
+    # Made-up lines: the second batch holds one for an hour that is over, and one that closes another.
+    base = scratch_path(spark, "test-hours")
+    line = lambda sheet, invoice, day: (sheet, invoice, "85123A", "MUG", 2, datetime(2024, 5, day, 9, 30), 1.5, None, None)
+    lines = spark.createDataFrame([line(1, "500001", 1), line(1, "500001", 1), line(1, "500002", 9), line(2, "500003", 1), line(2, "500004", 20)], src.LINE_SCHEMA)
+    for batch in (1, 2):
+        landing.land_batch(lines, f"{base}/landing", batch)
+        streams.run_partials(spark, f"{base}/landing", f"{base}/state", "hour")
+        live.run_closed_hours(spark, f"{base}/landing", f"{base}/state", "1 day")
+    rows = live.closed_hours(spark, f"{base}/state", streams.merged_series(spark, f"{base}/state", "hour")).orderBy("window_start").collect()
+    assert [(r.window_start.day, r.window_start.hour, r.sales_revenue, r.sales_lines, r.late_lines) for r in rows] == [(1, 9, 3.0, 1, 1), (9, 9, 3.0, 1, 0)]
