@@ -1,8 +1,9 @@
-"""Personal data in texts: e-mail and IP addresses, card, phone and account numbers.
+"""Personal data in texts: addresses, card, phone and account numbers, and secrets.
 
 Regular expressions propose spans and validators confirm them: Luhn's checksum
 for cards, mod 97 for accounts, value ranges for IP addresses, digit counts for
-phones.  Kinds without a proof of their own need support from words nearby.
+phones.  Kinds without a proof of their own need support from words nearby: local
+phone numbers, and secrets such as access tokens, which only look random.
 Every pattern takes time in proportion to the text's length, also on endless
 runs of digits or letters.
 """
@@ -10,16 +11,20 @@ runs of digits or letters.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from math import log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: In the order in which spans are listed.
-KINDS = ("email", "ip", "card", "phone", "iban", "local_phone")
+KINDS = ("email", "ip", "card", "phone", "iban", "local_phone", "secret")
 #: Spans below this score are dropped.
 LEAST_SCORE = 0.6
 CONTEXT_CHARS = 40
+#: Bits a character that a string must carry to look random; words repeat their letters more.
+RANDOM_BITS = 3.0
 
 # A match can only begin where a run of its first characters begins: from later
 # in the run the same continuation would follow.  LOCAL_HERE is for the one
@@ -39,6 +44,7 @@ IBAN_LENGTHS = {country: length for length, countries in {
 IBANS = {length: re.compile(f"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])") for length in IBAN_LENGTHS.values()}
 IBANS[None] = re.compile("[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3,5}\)?[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9.-])")
+SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}")
 CONTEXT = {
     "email": re.compile(r"(?i)\b(e-?mail|contact|write|kontakt|correo|courriel)"),
     "ip": re.compile(r"(?i)\b(ip|address|host|server)\b"),
@@ -46,6 +52,7 @@ CONTEXT = {
     "phone": re.compile(r"(?i)\b(phone|tel|call|mobile|fax|telefon|móvil|téléphone)"),
     "iban": re.compile(r"(?i)\b(iban|account|bank|konto|cuenta|compte)"),
     "local_phone": re.compile(r"(?i)\b(phone|tel|call|mobile|fax|telefon|móvil|téléphone)"),
+    "secret": re.compile(r"(?i)(token|secret|passw|api.?key|access.?key|private.?key|credential|bearer|\bauth)"),
 }
 
 
@@ -57,6 +64,13 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def looks_random(string: str) -> bool:
+    """Letters and digits mixed, with many different characters for the length."""
+    n = len(string)
+    bits = -sum(c / n * log2(c / n) for c in Counter(string).values())
+    return bits >= RANDOM_BITS and any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
+
+
 def _digits(span: str) -> str:
     return re.sub("[^0-9]", "", span)
 
@@ -99,6 +113,9 @@ def _proposals(text: str) -> Iterator[tuple[str, re.Match, float]]:
     for m in LOCAL_PHONE.finditer(text):
         if 9 <= len(_digits(m[0])) <= 12:
             yield "local_phone", m, 0.4
+    for m in SECRET.finditer(text):
+        if looks_random(m[0]):
+            yield "secret", m, 0.4
 
 
 def spans_in(text: str) -> list[dict]:

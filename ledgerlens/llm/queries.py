@@ -117,13 +117,14 @@ def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document.  Counts and digest cover what patterns
-    and checksums prove alone; ``spans`` also lists what needs context."""
+    """Personal data in every document.  The digest and the first counts cover what
+    patterns and checksums prove alone; ``spans`` also lists what needs context,
+    and ``scores`` how sure each of them is."""
     found = find_personal_data(_table(spark, data_dir, "documents"))
     proven = ("email", "ip", "card", "phone")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, proven), F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*proven))), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, proven), F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*proven))), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), count("secret"), F.col("spans.score").alias("scores"))
 
 
 def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,6 +135,15 @@ def test_account_numbers_end_where_their_country_says():
         assert [text[s["start"]:s["end"]] for s in spans_in(text) if s["kind"] == "iban"] == want
 
 
+def test_secrets_look_random_and_stand_near_a_word_for_them():
+    # Made-up tokens.
+    token = "9b0b3c6a43eb78aa99cbd7049c572391524f37a8"
+    found = lambda text: [text[s["start"]:s["end"]] for s in spans_in(text) if s["kind"] == "secret"]
+    assert found(f'a token = "{token}" b') == found(f"API_KEY: {token}") == [token]
+    for text in (f"commit {token}", "token = " + "ab1" * 20, "password: international-standard-committee", f"token {token[:19]}", "token " + "a" * 50_000):
+        assert found(text) == []
+
+
 def test_identity_terms_do_not_carry_toxicity(spark):
     # Made-up sentences: in the training rows one group appears mostly in insults.
     texts, toxic = [], []
