@@ -28,13 +28,18 @@ FEATURES = ("f_recency", "f_frequency", "f_monetary")
 RAW = {"f_recency": "recency", "f_frequency": "frequency_orders", "f_monetary": "monetary_value"}
 
 
-def scaled_features(rfm: DataFrame) -> DataFrame:
-    """log1p(max(x, 0)) of each measure, standardised with the population
-    deviation (0 where the deviation is 0)."""
-    logs = rfm.select("customer_key", "monetary_value",
+def _log_measures(rfm: DataFrame) -> DataFrame:
+    return rfm.select("customer_key", "monetary_value",
                       *[F.log1p(F.greatest(F.col(src).cast("double"), F.lit(0.0))).alias(f)
                         for f, src in RAW.items()])
-    stats = logs.agg(*chain.from_iterable(
+
+
+def scaled_features(rfm: DataFrame, scale_of: DataFrame | None = None) -> DataFrame:
+    """log1p(max(x, 0)) of each measure, standardised with the mean and population
+    deviation (0 where the deviation is 0) of all customers in ``scale_of``, or
+    else in ``rfm``."""
+    logs = _log_measures(rfm)
+    stats = (logs if scale_of is None else _log_measures(scale_of)).agg(*chain.from_iterable(
         (F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")) for f in FEATURES)).first()
     cols = []
     for f in FEATURES:
@@ -345,3 +350,23 @@ def segment_silhouette(segments: DataFrame, per_cluster: int, seed: int) -> Data
     return (per.select(F.col("label").cast("int").alias("cluster_id"), "customers", "mean_silhouette")
             .unionByName(allrow.select(F.lit(None).cast("int").alias("cluster_id"),
                                        F.lit(n).cast("bigint").alias("customers"), "mean_silhouette")))
+
+
+def segment_movements(rfm: DataFrame, segments: DataFrame, past_rfm: DataFrame) -> DataFrame:
+    """Customers by the segment they were in and the one they are in now.
+
+    ``past_rfm`` has the customers' measures at an earlier date, under today's keys.
+    They are put on today's scale and given the segment whose present members are
+    nearest on average; customers who came later have none."""
+    means = (segments.groupBy("cluster_id", "segment").agg(*[F.avg(f).alias(f) for f in FEATURES])
+             .orderBy("cluster_id").collect())
+    now = rfm.select("customer_key", "monetary_value").join(
+        segments.select("customer_key", F.col("segment").alias("segment_now")), "customer_key")
+    if means:
+        nearest = nearest_label([[m[f] for f in FEATURES] for m in means], list(FEATURES))
+        before = F.array(*[F.lit(m["segment"]) for m in means])[nearest]
+    else:
+        before = F.lit(None).cast("string")
+    past = scaled_features(past_rfm, scale_of=rfm).select("customer_key", before.alias("segment_before"))
+    return now.join(past, "customer_key", "left").groupBy("segment_before", "segment_now").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("monetary_value").alias("customer_value"))

@@ -77,3 +77,42 @@ def _shape(g: DataFrame, key: str) -> DataFrame:
     return out.select(key, "revenue_base", "revenue_current",
                       growth_ratio(F.col("revenue_base"), F.col("revenue_current")).alias("revenue_growth"),
                       "orders_base", "orders_current")
+
+
+DRIVERS = [("customers", "gained"), ("customers", "lost"), ("customers", "retained"), ("customers", "unidentified"),
+           ("products", "added"), ("products", "dropped"), ("products", "volume"), ("products", "price")]
+
+
+def growth_drivers(kept: DataFrame, params: Params) -> DataFrame:
+    """Where revenue growth between the windows comes from: customers gained and
+    lost, and products added and dropped, with the change of lasting products split
+    into volume (at the base window's price) and price (the rest)."""
+    in_b = in_months(F.col("month"), params.base_months)
+    in_c = in_months(F.col("month"), params.current_months)
+    sold = sale_lines(kept).filter(in_b | in_c)
+    # A window without lines has a null sum.
+    base, current = F.col("base"), F.col("current")
+    change = (F.coalesce(current, F.lit(0)) - F.coalesce(base, F.lit(0))).cast("double")
+    sums = [_window_sum(in_b).alias("base"), _window_sum(in_c).alias("current")]
+
+    group = (F.when(F.col("customer_id").isNull(), "unidentified").when(base.isNull(), "gained")
+             .when(current.isNull(), "lost").otherwise("retained"))
+    by_customer = sold.groupBy("customer_id").agg(*sums).select(
+        F.lit("customers").alias("view"), group.alias("driver"), change.alias("change"))
+
+    def part(name: str, amount: Column) -> Column:
+        return F.struct(F.lit(name).alias("driver"), amount.alias("change"))
+
+    volume = (F.col("units_current") - F.col("units_base")) * base.cast("double") / F.col("units_base")
+    parts = (F.when(base.isNull(), F.array(part("added", change))).when(current.isNull(), F.array(part("dropped", change)))
+             .otherwise(F.array(part("volume", volume), part("price", change - volume))))
+    by_product = sold.groupBy("stock_code").agg(
+        *sums, F.sum(F.when(in_b, F.col("quantity"))).alias("units_base"),
+        F.sum(F.when(in_c, F.col("quantity"))).alias("units_current")).select(F.lit("products").alias("view"), F.inline(parts))
+
+    found = by_customer.unionByName(by_product).groupBy("view", "driver").agg(
+        F.count(F.lit(1)).alias("members"), F.sum("change").alias("change"))
+    drivers = kept.sparkSession.createDataFrame(DRIVERS, "view string, driver string")
+    return drivers.join(found, ["view", "driver"], "left").select(
+        "view", "driver", F.when(F.col("driver") != "unidentified", F.coalesce("members", F.lit(0))).alias("members"),
+        F.coalesce("change", F.lit(0.0)).alias("revenue_change"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import month_of
 from ledgerlens.operators.joins import join_null_safe
-from ledgerlens.operators.lines import return_lines, sale_lines
+from ledgerlens.operators.lines import distinct_lines, normalise, return_lines, sale_lines
 
 
 def _sales_measures(prefix: str = "sales"):
@@ -161,3 +161,47 @@ def conflicting_invoices(kept: DataFrame) -> DataFrame:
         (F.count_distinct("country") + F.max(F.col("country").isNull().cast("int"))).alias("countries"),
         F.count(F.lit(1)).alias("lines"))
     return g.filter((F.col("customers") > 1) | (F.col("countries") > 1))
+
+
+CUBE_DIMENSIONS = ("month", "country", "stock_code")
+
+
+def sales_cube(kept: DataFrame) -> DataFrame:
+    """Sales, orders and customers for every choice of month, market and product.
+
+    Sums are built up from the finest cells.  Orders and customers are counted
+    anew on each level, each from its own distinct keys: one cube that counts both
+    would copy every line three times as often."""
+    sold = sale_lines(kept)
+    level = F.grouping_id().alias("level")
+    sums = (sold.groupBy(*CUBE_DIMENSIONS).agg(F.sum("line_value").alias("value"), F.sum("quantity").alias("units"),
+                                               F.count(F.lit(1)).alias("n"))
+            .cube(*CUBE_DIMENSIONS).agg(level, F.sum("value").alias("value"), F.sum("units").alias("units"),
+                                        F.sum("n").alias("n")))
+
+    def counted(key: str, name: str) -> DataFrame:
+        return (sold.select(*CUBE_DIMENSIONS, key).distinct()
+                .cube(*CUBE_DIMENSIONS).agg(level, F.count_distinct(key).alias(name)))
+
+    parts = (sums.unionByName(counted("invoice", "orders"), allowMissingColumns=True)
+             .unionByName(counted("customer_id", "customers"), allowMissingColumns=True))
+    rows = parts.groupBy(*CUBE_DIMENSIONS, "level").agg(
+        F.sum("value").cast("double").alias("sales_revenue"), F.sum("units").alias("sales_units"),
+        F.sum("n").alias("sales_lines"), F.sum("orders").alias("sales_orders"), F.sum("customers").alias("sales_customers"))
+    # The level has a bit for each dimension not chosen, the first one highest.
+    return rows.select(
+        *CUBE_DIMENSIONS, F.col("level").bitwiseAND(2).eqNullSafe(2).alias("all_countries"),
+        "sales_revenue", "sales_units", "sales_lines", "sales_orders", "sales_customers",
+        (F.col("sales_revenue") / F.col("sales_orders")).alias("aov"))
+
+
+def double_counted_sales(raw: DataFrame) -> DataFrame:
+    """Invoices with sale lines that differ only in edge white space or case, so
+    that removing exact repeats left more than one of them."""
+    text = [F.upper(c).alias(c) for c in ("invoice", "stock_code", "description", "country")]
+    sold = sale_lines(normalise(distinct_lines(raw).withColumn("customer_number", F.col("customer_id"))))
+    alike = sold.groupBy(*text, "customer_number", "invoice_date", "quantity", "unit_price").agg(
+        F.max("line_value").alias("value"), (F.count(F.lit(1)) - 1).alias("extra"))
+    return alike.filter(F.col("extra") > 0).groupBy("invoice").agg(
+        F.sum("extra").alias("extra_lines"), F.sum(F.col("extra") * F.col("quantity")).alias("extra_units"),
+        F.sum(F.col("extra") * F.col("value")).cast("double").alias("extra_revenue"))

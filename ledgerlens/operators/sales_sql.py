@@ -235,3 +235,39 @@ SELECT day, sales_revenue, expected_revenue, spread,
        CASE WHEN sales_revenue > expected_revenue THEN 'high' ELSE 'low' END AS direction
 FROM based WHERE n >= 14 AND abs(sales_revenue - expected_revenue) > 3 * spread
 """
+
+SALES_CUBE_SQL = with_lines("""
+SELECT month, country, stock_code, grouping(country) = 1 AS all_countries, sum(line_value) AS sales_revenue,
+       sum(quantity) AS sales_units, count(*) AS sales_lines, count(DISTINCT invoice) AS sales_orders,
+       count(DISTINCT customer_id) AS sales_customers, sum(line_value) / count(DISTINCT invoice) AS aov
+FROM sales GROUP BY CUBE (month, country, stock_code)
+""")
+
+DOUBLE_COUNTED_SALES_SQL = with_lines("""
+, numbered AS (SELECT *, row_number() OVER (PARTITION BY upper(invoice), upper(stock_code), upper(description), quantity,
+                                                         invoice_date, unit_price, customer_id, upper(country)) AS copy
+               FROM sales)
+SELECT invoice, count(*) AS extra_lines, sum(quantity) AS extra_units, sum(line_value) AS extra_revenue
+FROM numbered WHERE copy > 1 GROUP BY invoice
+""")
+
+GROWTH_DRIVERS_SQL = with_lines(f"""
+, dated AS (SELECT *, month BETWEEN {_BASE[0]} AND {_BASE[1]} AS base, month BETWEEN {_CURR[0]} AND {_CURR[1]} AS cur FROM sales),
+customers AS (SELECT customer_id AS k, bool_or(base) AS base, bool_or(cur) AS cur,
+                     coalesce(sum(line_value) FILTER (cur), 0) - coalesce(sum(line_value) FILTER (base), 0) AS change
+              FROM dated WHERE base OR cur GROUP BY customer_id),
+products AS (SELECT stock_code AS k, bool_or(base) AS base, bool_or(cur) AS cur,
+                    coalesce(sum(line_value) FILTER (cur), 0) - coalesce(sum(line_value) FILTER (base), 0) AS change,
+                    (sum(quantity) FILTER (cur) - sum(quantity) FILTER (base)) * sum(line_value) FILTER (base)
+                    / sum(quantity) FILTER (base) AS volume
+             FROM dated WHERE base OR cur GROUP BY stock_code)
+SELECT 'customers' AS view, 'gained' AS driver, count(*) AS members, coalesce(sum(change), 0) AS revenue_change
+FROM customers WHERE k IS NOT NULL AND NOT base
+UNION ALL SELECT 'customers', 'lost', count(*), coalesce(sum(change), 0) FROM customers WHERE k IS NOT NULL AND NOT cur
+UNION ALL SELECT 'customers', 'retained', count(*), coalesce(sum(change), 0) FROM customers WHERE k IS NOT NULL AND base AND cur
+UNION ALL SELECT 'customers', 'unidentified', NULL, coalesce(sum(change), 0) FROM customers WHERE k IS NULL
+UNION ALL SELECT 'products', 'added', count(*), coalesce(sum(change), 0) FROM products WHERE NOT base
+UNION ALL SELECT 'products', 'dropped', count(*), coalesce(sum(change), 0) FROM products WHERE NOT cur
+UNION ALL SELECT 'products', 'volume', count(*), coalesce(sum(volume), 0) FROM products WHERE base AND cur
+UNION ALL SELECT 'products', 'price', count(*), coalesce(sum(change - volume), 0) FROM products WHERE base AND cur
+""")

@@ -8,13 +8,14 @@ when called.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import Params
-from ledgerlens.operators import approx, behaviour, customers, forecast, kpis, quality, rules, sales, views
+from ledgerlens.operators import approx, behaviour, clustering, customers, forecast, growth, kpis, prediction, quality, rules, sales, views
 from ledgerlens.operators import lines as line_ops
 from ledgerlens.operators.recluster import recluster_iterations
 from ledgerlens.plans import publish
@@ -567,3 +568,39 @@ def dashboard_for_selection(spark, data_dir):
     busiest = m.product_sales.orderBy(F.desc("sales_lines"), "stock_code").first()
     chosen = Selection("2024-01-15", "2024-09-15", ("Germany", "France"), busiest and busiest["stock_code"])
     return selected_figures(m, chosen)
+
+
+def reorder_reminders(spark, data_dir):
+    m = _m(spark, data_dir)
+    return behaviour.reorder_reminders(m.kept, m.rfm_by_id, customers.reference_date(m.kept))
+
+
+def product_offers(spark, data_dir):
+    m = _m(spark, data_dir)
+    return behaviour.product_offers(m.kept, m.rfm_by_id, behaviour.complementary_products(m.kept))
+
+
+def purchase_prediction(spark, data_dir):
+    """Predicts purchases of September to November 2024."""
+    m = _m(spark, data_dir)
+    return prediction.purchase_prediction(m.kept, m.rfm_by_id, dt.date(2024, 9, 1))
+
+
+def segment_movements(spark, data_dir):
+    """Customers by segment before June 2024 and now."""
+    m = _m(spark, data_dir)
+    past = Marts(spark, data_dir, PARAMS, raw=m.raw.filter(F.to_date("invoice_date") < F.to_date(F.lit("2024-06-01"))))
+    past_rfm = past.rfm_by_id.drop("customer_key").join(m.rfm_by_id.select("customer_id", "customer_key"), "customer_id")
+    return clustering.segment_movements(m.rfm, m.segments_full, past_rfm)
+
+
+def growth_drivers(spark, data_dir):
+    return growth.growth_drivers(_m(spark, data_dir).kept, PARAMS)
+
+
+def sales_cube(spark, data_dir):
+    return sales.sales_cube(_m(spark, data_dir).kept)
+
+
+def double_counted_sales(spark, data_dir):
+    return sales.double_counted_sales(_one_pass(spark, data_dir).raw)

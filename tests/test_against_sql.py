@@ -69,6 +69,11 @@ CASES = {
     "demand_forecast": forecast_sql.DEMAND_FORECAST_SQL,
     "risk_backtest": customers_sql.RISK_BACKTEST_SQL,
     "sales_alerts": sales_sql.SALES_ALERTS_SQL,
+    "reorder_reminders": behaviour_sql.REORDER_REMINDERS_SQL,
+    "product_offers": behaviour_sql.PRODUCT_OFFERS_SQL,
+    "growth_drivers": sales_sql.GROWTH_DRIVERS_SQL,
+    "sales_cube": sales_sql.SALES_CUBE_SQL,
+    "double_counted_sales": sales_sql.DOUBLE_COUNTED_SALES_SQL,
     "ingest_line_batches": views_sql.INGEST_LINE_BATCHES_SQL,
 }
 

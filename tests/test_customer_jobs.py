@@ -1,6 +1,7 @@
 """Jobs without a SQL statement of their result: invariants, brute-force
 re-computation and accuracy bounds on the sf0.01 tables."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -8,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import customers_sql, rules
+from ledgerlens.operators import clustering, customers_sql, prediction, rules
 from ledgerlens.plans import jobs
 from ledgerlens.plans.dashboard import Selection, dashboard
 from ledgerlens.plans.marts import Marts
@@ -279,3 +280,45 @@ def test_unfitted_tables_have_the_columns_of_fitted_ones(spark, d):
     fitted, unfitted = publish.published_tables(Marts(spark, d)), publish.published_tables(Unfitted(spark, d))
     assert {name: table.columns for name, table in fitted.items()} == {name: table.columns for name, table in unfitted.items()}
     assert jobs.output_contract_check(spark, d).filter("NOT present").isEmpty()
+
+
+def test_movements_hold_every_customer_once(spark, d):
+    rfm = jobs.customer_rfm(spark, d).toPandas()
+    moves = jobs.segment_movements(spark, d).toPandas()
+    assert moves["customers"].sum() == len(rfm)
+    assert math.isclose(moves["customer_value"].sum(), rfm["monetary_value"].sum())
+    new = rfm["first_purchase"] >= "2024-06-01"
+    assert moves.loc[moves["segment_before"].isna(), "customers"].sum() == new.sum() > 0
+    assert not moves.duplicated(["segment_before", "segment_now"]).any() and moves["segment_now"].notna().all()
+
+
+def test_measures_that_stay_keep_their_segment(spark, d):
+    m = Marts(spark, d)
+    moves = clustering.segment_movements(m.rfm, m.segments_full, m.rfm).collect()
+    assert moves and all(r["segment_before"] == r["segment_now"] for r in moves)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_purchase_predictions_beat_the_share_of_buyers(spark, root, scale):
+    rows = jobs.purchase_prediction(spark, f"{root}/{scale}").toPandas()
+    _, [(customers, buyers)] = duck(f"{root}/{scale}", customers_sql.with_lines("""
+        , c AS (SELECT min(day) AS first, bool_or(day BETWEEN DATE '2024-09-01' AND DATE '2024-11-30') AS bought
+                FROM sales WHERE customer_id IS NOT NULL GROUP BY customer_id)
+        SELECT count(*), count_if(bought) FROM c WHERE first < DATE '2024-09-01'"""))
+    assert (len(rows), rows["bought"].sum()) == (customers, buyers) and rows["buy_probability"].between(0, 1).all()
+    share = rows["bought"].mean()
+    assert ((rows["buy_probability"] - rows["bought"]) ** 2).mean() <= 0.9 * share * (1 - share)
+
+
+def test_later_lines_change_no_prediction(spark, d):
+    m, date = Marts(spark, d), dt.date(2024, 9, 1)
+    keys = m.rfm_by_id.select("customer_id", "customer_key")
+    both = [prediction.purchase_prediction(kept, keys, date).toPandas().set_index("customer_key")["buy_probability"].sort_index()
+            for kept in (m.kept, m.kept.filter(F.col("day") < F.lit(date)))]
+    pd.testing.assert_series_equal(*both, atol=2e-6)
+
+
+def test_predictions_without_any_example_are_even(spark):
+    kept = spark.createDataFrame([("7", dt.date(2024, 8, 31), True)], "customer_id string, day date, is_sale boolean")
+    keys = spark.createDataFrame([("7", "C00001")], "customer_id string, customer_key string")
+    assert [tuple(r) for r in prediction.purchase_prediction(kept, keys, dt.date(2024, 9, 1)).collect()] == [("C00001", 0.5, False)]
