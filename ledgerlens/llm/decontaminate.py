@@ -21,8 +21,8 @@ from ledgerlens.llm.words import LOWER, WORD_BYTES, SpanHash, find_words, mixed,
 
 WINDOW = 10
 SHIFT_CELLS = 1 << 18
-#: Text of benchmark items that one broadcast pattern block holds at most; a
-#: larger benchmark is searched for block by block.
+#: Text of benchmark items after which a broadcast pattern block is full; a
+#: larger benchmark has several.
 BLOCK_BYTES = 8 << 20
 #: Window ends that one lane of the search looks at.
 LANE = 512
@@ -33,9 +33,11 @@ class Patterns:
 
     def __init__(self, strings: dict[bytes, set[str]], length: int) -> None:
         self.length, self.block = length, min(2, length)
-        self.strings, self.items = list(strings), [sorted(x) for x in strings.values()]
-        spans = SpanHash()
-        words = np.array([_hashes(s, spans) for s in self.strings], np.uint64)
+        same: dict[tuple[str, ...], tuple[str, ...]] = {}  # most neighbours come from the same items
+        self.strings, self.items = list(strings), [same.setdefault(x, x) for x in map(tuple, map(sorted, strings.values()))]
+        vocabulary = list({word for string in self.strings for word in string.split(b" ")})
+        hashes = dict(zip(vocabulary, _hashes(b" ".join(vocabulary)).tolist(), strict=True))
+        words = np.array([[hashes[word] for word in string.split(b" ")] for string in self.strings], np.uint64)
         blocks = self.blocks(words.ravel()).reshape(words.shape)
         last = blocks[:, -1]
         order = np.argsort(last, kind="stable")
@@ -45,6 +47,13 @@ class Patterns:
             cells = (blocks[:, at] % np.uint64(SHIFT_CELLS)).astype(np.int64)
             self.shifts[cells] = np.minimum(self.shifts[cells], length - 1 - at)
 
+    @classmethod
+    def of(cls, tables: dict) -> Patterns:
+        """Patterns from the attributes of compiled ones."""
+        made = cls.__new__(cls)
+        vars(made).update(tables)
+        return made
+
     def blocks(self, words: np.ndarray) -> np.ndarray:
         """For each word the hash of the block that ends with it."""
         if self.block == 1:
@@ -88,8 +97,8 @@ def _words(text: str) -> list[bytes]:
     return [lower[a:b] for a, b in zip(starts, ends, strict=True)]
 
 
-def _hashes(string: bytes, spans: SpanHash) -> np.ndarray:
-    data = np.frombuffer(string, np.uint8)
+def _hashes(string: bytes) -> np.ndarray:
+    data, spans = np.frombuffer(string, np.uint8), SpanHash()
     spans.load(data)
     return spans(*find_words(data, np.array([0, len(data)]), WORD_BYTES)[:2])
 
@@ -121,13 +130,16 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, key: str = "doc_i
                         item_text: str = "text", window: int = WINDOW) -> DataFrame:
     """One row per document: its key, ``n_words``, ``n_hit`` (words inside any
     occurrence of a test string) and ``items`` (sorted ids, as strings, of items
-    with occurrences).  Null texts have no words."""
+    with occurrences).  Null texts have no words.
+
+    The benchmark is compiled once, and every Python worker holds its search tables."""
     context = docs.sparkSession.sparkContext
-    shared = [context.broadcast(block) for block in _pattern_blocks(benchmark, item_key, item_text)]
+    # Plain attributes, as workers may not have this module to unpickle its classes.
+    shared = [context.broadcast([vars(patterns) for patterns in compile_patterns(block, window)])
+              for block in _pattern_blocks(benchmark, item_key, item_text)]
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        only = compile_patterns(shared[0].value, window) if len(shared) == 1 else None
-        spans = SpanHash()
+        compiled, spans = [Patterns.of(tables) for block in shared for tables in block.value], SpanHash()
         for batch in batches:
             n_words, n_hit, items = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64), [set() for _ in range(batch.num_rows)]
             slices = []
@@ -138,15 +150,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, key: str = "doc_i
                 lower = LOWER[data]
                 spans.load(lower)
                 slices.append((first, lower, starts, ends, rows, counts, spans(starts, ends), np.zeros(len(starts) + 1, np.int64)))
-            for block in shared:
-                for patterns in only if only is not None else compile_patterns(block.value, window):
-                    for first, lower, starts, ends, rows, counts, words, cover in slices:
-                        for end, string in zip(*patterns.search(words, np.cumsum(counts) - counts, counts), strict=True):
-                            begin = end - patterns.length + 1
-                            if b" ".join(lower[starts[i]:ends[i]].tobytes() for i in range(begin, end + 1)) == patterns.strings[string]:
-                                cover[begin] += 1
-                                cover[end + 1] -= 1
-                                items[first + rows[end]].update(patterns.items[string])
+            for patterns in compiled:
+                for first, lower, starts, ends, rows, counts, words, cover in slices:
+                    for end, string in zip(*patterns.search(words, np.cumsum(counts) - counts, counts), strict=True):
+                        begin = end - patterns.length + 1
+                        if b" ".join(lower[starts[i]:ends[i]].tobytes() for i in range(begin, end + 1)) == patterns.strings[string]:
+                            cover[begin] += 1
+                            cover[end + 1] -= 1
+                            items[first + rows[end]].update(patterns.items[string])
             for first, _, _, _, rows, counts, _, cover in slices:
                 n_hit[first:first + len(counts)] = np.bincount(rows, np.cumsum(cover[:-1]) > 0, len(counts))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words), pa.array(n_hit), pa.array([sorted(x) for x in items], pa.list_(pa.string()))], names=[key, "n_words", "n_hit", "items"])

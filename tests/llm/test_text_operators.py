@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import decontaminate
 from ledgerlens.llm.components import components
 from ledgerlens.llm.decontaminate import find_benchmark_text
 from ledgerlens.llm.line_overlap import delete_repeats, patience
@@ -31,7 +32,9 @@ def prose(seed, n, vocabulary=300):
     return " ".join(f"w{pick.randrange(vocabulary)}" for _ in range(n))
 
 
-def test_benchmark_words_match_brute_force(spark):
+@pytest.mark.parametrize("block_bytes", [1, 100, 8 << 20])
+def test_benchmark_words_match_brute_force(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
     items = [("1", prose(1, 30)), ("2", prose(2, 10)), ("3", "Solo phrase"), ("3", prose(1, 15)), (None, prose(4, 12)), ("5", None), ("6", "")]
     texts = [*ODD, prose(1, 30).upper(), prose(9, 50) + " " + prose(2, 10) + "! " + prose(8, 700), "a solo, PHRASE here", prose(4, 12), prose(2, 9), prose(1, 30) * 2]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
