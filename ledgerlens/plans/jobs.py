@@ -391,11 +391,10 @@ def stream_dedup_lines(spark, data_dir):
 
     def step(landing_dir, state_dir):
         holder["out"] = f"{state_dir}/distinct_lines"
-        streams.run_dedup(spark, landing_dir, state_dir, holder["out"],
-                          state_partitions=_state_partitions(spark))
+        incremental.run_first_arrivals(spark, landing_dir, state_dir, holder["out"])
 
     _deliver_and_run(spark, data_dir, "stream-dedup", step)
-    return spark.read.schema(src.LINE_SCHEMA).parquet(holder["out"])
+    return incremental.first_arrivals(spark, holder["out"]).select(*src.LINE_SCHEMA.fieldNames())
 
 
 def _stream_series(spark, data_dir, grain, purpose):

@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.operators.lines import distinct_lines, normalise
 from ledgerlens.sources.lines import LINE_COLUMNS, LINE_SCHEMA
-from ledgerlens.streaming.streams import grain_of_line, grain_of_time
+from ledgerlens.streaming.streams import grain_of_line, grain_of_time, line_stream
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -128,3 +129,32 @@ def run(spark: SparkSession, lines: DataFrame, order: list[int], state_dir: str,
         merge_batch(spark, lines, b, state_dir, grain, on_step)
         merged.append(b)
     return merged
+
+
+def run_first_arrivals(spark: SparkSession, landing_dir: str, state_dir: str, out_dir: str, on_batch=None) -> None:
+    """Takes newly landed lines and stores each distinct one at its first arrival.
+
+    The stored lines are the only state: short hashes tell most lines apart, and
+    whole lines of the months concerned settle the rest.  Every micro-batch has a
+    folder of its own, which it overwrites if it is repeated after a failure.
+    ``on_batch`` is called with a micro-batch's number once it is stored."""
+
+    def store(batch: DataFrame, number: int) -> None:
+        new = distinct_lines(batch).withColumn("line_hash", line_hash()).persist()
+        fresh = without_known_lines(new, first_arrivals(batch.sparkSession, out_dir).filter(F.col("batch") < number)) if number else new
+        (fresh.select("sheet_id", *LINE_COLUMNS, "line_hash", month_number().alias("month"))
+         .write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/batch={number}"))
+        new.unpersist()
+        if on_batch:
+            on_batch(number)
+
+    query = (line_stream(spark, landing_dir).writeStream.foreachBatch(store)
+             .option("checkpointLocation", f"{state_dir}/arrivals-checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The distinct lines stored so far, with their hash, micro-batch and month."""
+    schema = T.StructType([*LINE_SCHEMA, T.StructField("line_hash", T.LongType()), T.StructField("batch", T.IntegerType()),
+                           T.StructField("month", T.IntegerType())])
+    return spark.read.schema(schema).parquet(out_dir)

@@ -230,6 +230,35 @@ def test_lines_with_equal_hashes_are_told_apart(spark):
     assert sorted(r.stock_code for r in new.collect()) == ["b", "c"]
 
 
+def test_first_arrivals_survive_a_stop(spark, small):
+    """A run stops after storing a micro-batch but before Spark notes it; the next repeats it."""
+    lines, base = src.lines_at(spark, small), scratch_path(spark, "test-arrivals")
+    places = f"{base}/landing", f"{base}/state", f"{base}/out"
+
+    def stop(number):
+        raise Stop
+
+    landing.land_batch(lines, places[0], 1)
+    incremental.run_first_arrivals(spark, *places)
+    landing.land_batch(lines, places[0], 2)
+    with pytest.raises(Exception, match="Stop"):
+        incremental.run_first_arrivals(spark, *places, on_batch=stop)
+    incremental.run_first_arrivals(spark, *places)
+    got = incremental.first_arrivals(spark, places[2]).select("sheet_id", *src.LINE_COLUMNS)
+    want = distinct_lines(lines).select("sheet_id", *src.LINE_COLUMNS)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_deliveries_that_wait_together_keep_the_first_copy(spark):
+    # Made-up lines: both deliveries have the same one.
+    lines = spark.createDataFrame([(n, "1", "a", None, 1, datetime(2024, 5, 1), 1.0, None, None) for n in (2, 1, 2)], src.LINE_SCHEMA)
+    base = scratch_path(spark, "test-waiting")
+    for n in (1, 2):
+        landing.land_batch(lines, f"{base}/landing", n)
+    incremental.run_first_arrivals(spark, f"{base}/landing", f"{base}/state", f"{base}/out")
+    assert [r.sheet_id for r in incremental.first_arrivals(spark, f"{base}/out").collect()] == [1]
+
+
 def test_orders_move_between_days_by_corrections(spark, root):
     got = {r.day: r.sales_orders for r in jobs.stream_daily_orders(spark, f"{root}/sf0.001").collect()}
     assert got == {r.day: r.sales_orders for r in jobs.daily_sales(spark, f"{root}/sf0.001").collect() if r.sales_orders}
