@@ -147,8 +147,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
 def delete_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``key``, ``text`` without the repeated passages, ``n_lines`` before and
     ``removed`` line numbers, for every document.  A null text stays null."""
-    rows = docs.select(key, text).join(repeated_lines(docs, key, text, min_words), key, "left")
-    removed = F.coalesce("removed", F.array().cast("array<int>"))
-    lines = F.split(text, "\n")
-    kept = F.array_join(F.filter(lines, lambda line, at: ~F.array_contains(F.col("removed"), at)), "\n")
-    return rows.select(key, F.when(F.col("removed").isNull(), F.col(text)).otherwise(kept).alias(text), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), removed.alias("removed"))
+    found = docs.select(key, text).join(repeated_lines(docs, key, text, min_words), key, "left")
+    # As the output of a generator the text is split once, not for each line that is looked up.
+    rows = found.select("*", F.inline(F.array(F.struct(F.split(text, "\n").alias("_lines")))))
+    n_lines = F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "removed")
+    kept = F.array_join(F.transform(places, lambda at: F.col("_lines")[at]), "\n")
+    return rows.select(key, F.when(F.col("removed").isNull(), F.col(text)).otherwise(kept).alias(text), n_lines.alias("n_lines"),
+                       F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))

@@ -173,3 +173,8 @@ def test_held_out_accuracy(spark, root, fit, label, folds, fold, least):
     assert scores.select(F.avg(((F.col("score") >= 0.5) == (F.col(label) == 1)).cast("int"))).first()[0] >= least
 
 
+def test_copies_with_very_many_lines(spark):
+    lines = [f"line {i} of a text that is far longer than most" for i in range(200_000)]
+    texts = ["\n".join(lines), "\n".join(["new", *lines, "", "end"])]
+    got = {r.doc_id: (r.text, r.n_lines, len(r.removed)) for r in delete_repeats(table(spark, texts)).collect()}
+    assert got == {0: (texts[0], 200_000, 0), 1: ("new\n\nend", 200_003, 200_000)}
