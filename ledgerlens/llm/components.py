@@ -15,7 +15,9 @@ def components(edges: DataFrame) -> DataFrame:
     Alternating large-star and small-star steps (Kiveris et al. 2014) hang all
     nodes onto their smallest neighbour until every component is a star, in a
     number of steps that grows with the logarithm of its size.  A star's centre
-    only ever is a grouping key of minima, so no task gathers its neighbours."""
+    only ever is a grouping key of minima, so no task gathers its neighbours.
+    The minima grow with the graph, so joins merge them where they lie instead of
+    collecting a copy for every executor."""
     ensure_checkpoint_dir(edges.sparkSession)
     a, b = edges.columns
     # parent < child in every row
@@ -24,10 +26,10 @@ def components(edges: DataFrame) -> DataFrame:
         # Large star: every neighbour above a node moves to the node's smallest neighbour (or itself).
         both = now.union(now.select("parent", "child")).toDF("node", "near")
         least = both.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
-        large = both.where("near > node").join(least, "node").select(F.col("near").alias("child"), F.col("least").alias("parent")).distinct()
+        large = both.where("near > node").join(least.hint("merge"), "node").select(F.col("near").alias("child"), F.col("least").alias("parent")).distinct()
         # Small star: a node's smaller neighbours, and the node, move to the smallest of them.
         least = large.groupBy("child").agg(F.min("parent").alias("least"))
-        moved = large.join(least, "child")
+        moved = large.join(least.hint("merge"), "child")
         small = moved.select(F.col("parent").alias("child"), F.col("least").alias("parent")).union(least.select("child", F.col("least").alias("parent"))).where("child != parent").distinct().checkpoint()
         settled = small.exceptAll(now).isEmpty() and now.exceptAll(small).isEmpty()
         now = small

@@ -11,6 +11,9 @@ exactly, by the same halving on the bits themselves: two fingerprints within
 ``d`` bits have a 64-bit number within half of ``d`` of both.  Such numbers
 link them without listing pairs, so a group of many variants costs no more
 per document than a small one.
+
+Both sides of every join grow with the documents, so all are merge joins: a
+broadcast would collect one side in the driver's memory.
 """
 
 from __future__ import annotations
@@ -85,14 +88,14 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     steps = [0] + [s << (3 * i) for i in range(SEGMENTS) for s in (1, -1)]
     cells = distinct.select("fingerprint", F.explode(F.array(*[F.lit(s).cast("long") for s in steps])).alias("step"), _cell(F.col("fingerprint")).alias("at")).select("fingerprint", (F.col("at") + F.col("step")).alias("cell"))
     shared = cells.groupBy("cell").count().where("count > 1").select("cell")
-    meeting = cells.join(shared, "cell", "left_semi").select("fingerprint").distinct()
+    meeting = cells.join(shared.hint("merge"), "cell", "left_semi").select("fingerprint").distinct()
     flips = [0] + [1 << i if i < 63 else -(1 << 63) for i in range(64)]
     around = meeting.select("fingerprint", F.explode(F.array(*[F.lit(x).cast("long") for x in flips])).alias("flip")).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("number"))
     if max_bits == 1:  # half of one bit: only pairs where one is the number itself
         own = distinct.select(F.col("fingerprint").alias("number"))
-        return around.join(own, "number", "left_semi").select("fingerprint", F.col("number").alias("near"))
+        return around.join(own.hint("merge"), "number", "left_semi").select("fingerprint", F.col("number").alias("near"))
     least = around.groupBy("number").agg(F.min("fingerprint").alias("near"), F.count("*").alias("n")).where("n > 1").select("number", "near")
-    return around.join(least, "number").select("fingerprint", "near").where("fingerprint != near").distinct()
+    return around.join(least.hint("merge"), "number").select("fingerprint", "near").where("fingerprint != near").distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, seed: int = SEED) -> DataFrame:
@@ -103,6 +106,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     found = fingerprints(docs, key, text, size, seed).checkpoint()
     distinct = found.groupBy("fingerprint").agg(F.min(key).alias("least"))
     groups = components(links(distinct.select("fingerprint"), max_bits))
-    joined = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("group"))
+    joined = distinct.join(groups.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("group"))
     smallest = joined.groupBy("group").agg(F.min("least").alias("component"))
-    return found.join(joined.join(smallest, "group").select("fingerprint", "component"), "fingerprint").select(key, "fingerprint", "component")
+    named = joined.join(smallest.hint("merge"), "group").select("fingerprint", "component")
+    return found.join(named.hint("merge"), "fingerprint").select(key, "fingerprint", "component")

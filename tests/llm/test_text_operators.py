@@ -63,6 +63,14 @@ def test_empty_tables(spark):
         assert {r.score for r in fit(table(spark, ODD), labels).score(table(spark, ODD)).collect()} == {0.5}
 
 
+def test_near_duplicates_collect_no_side_of_a_join(spark):
+    # Made-up texts, few enough that Spark would broadcast them if it were free to.
+    found = near_duplicates(table(spark, [prose(i % 40, 60) for i in range(80)]))
+    assert len(found.collect()) == 80
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = prose(3, 400)
     texts = [*ODD, base, base, base.upper(), *[base.replace(f"w{i} ", "new ", 1) for i in range(40)], *[prose(i, 60) for i in range(20, 60)]]
