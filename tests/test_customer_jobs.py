@@ -3,13 +3,14 @@ re-computation and accuracy bounds on the sf0.01 tables."""
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import clustering, customers_sql, prediction, rules
+from ledgerlens.operators import behaviour, clustering, customers_sql, prediction, rules
 from ledgerlens.plans import jobs
 from ledgerlens.plans.dashboard import Selection, dashboard
 from ledgerlens.plans.marts import Marts
@@ -322,3 +323,26 @@ def test_predictions_without_any_example_are_even(spark):
     kept = spark.createDataFrame([("7", dt.date(2024, 8, 31), True)], "customer_id string, day date, is_sale boolean")
     keys = spark.createDataFrame([("7", "C00001")], "customer_id string, customer_key string")
     assert [tuple(r) for r in prediction.purchase_prediction(kept, keys, dt.date(2024, 9, 1)).collect()] == [("C00001", 0.5, False)]
+
+
+def test_offers_are_the_best_of_all_partners(spark):
+    """Against brute force on made-up pairs with many equal lifts."""
+    rng = random.Random(3)
+    codes = [f"p{i:02d}" for i in range(30)]
+    pairs = [(a, b, rng.choice([0.5, 1.5, 2.0, 3.0]), rng.randint(20, 23)) for a in codes for b in codes if a < b and rng.random() < 0.7]
+    bought = {c: set(rng.sample(codes, n)) for c, n in (("1", 1), ("2", 6), ("3", 20), ("4", 28))}
+    want = set()
+    for customer, has in bought.items():
+        reasons = {}
+        for a, b, lift, together in pairs:
+            for x, y in ((a, b), (b, a)):
+                if lift > 1 and x in has and y not in has:
+                    reasons[y] = min(reasons.get(y, (0, 0, "")), (-lift, -together, x))
+        best = sorted(reasons, key=lambda y: (*reasons[y][:2], y))[:5]
+        want |= {(customer, n, y, reasons[y][2], -reasons[y][0], -reasons[y][1]) for n, y in enumerate(best, 1)}
+    kept = spark.createDataFrame([(c, p, True) for c, has in bought.items() for p in has], "customer_id string, stock_code string, is_sale boolean")
+    keys = kept.select("customer_id", F.col("customer_id").alias("customer_key")).distinct()
+    got = behaviour.product_offers(kept, keys, spark.createDataFrame(pairs, "stock_code_a string, stock_code_b string, lift double, orders_together bigint"))
+    # Sorting all ways to an offer would write each of them to disk.
+    assert "SortAggregate" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in got.collect()} == want
