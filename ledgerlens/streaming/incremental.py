@@ -21,9 +21,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.text import month_of
 from ledgerlens.operators.lines import distinct_lines, normalise
 from ledgerlens.sources.lines import LINE_COLUMNS, LINE_SCHEMA
-from ledgerlens.streaming.streams import grain_of_line, grain_of_time, line_stream
+from ledgerlens.streaming.landing import line_stream
+
+
+def grain_of_line(grain: str) -> Column:
+    """Time bucket of a line: its day, its 'yyyy-MM' month or its hour."""
+    c = F.col("invoice_date")
+    return {"day": lambda: F.to_date(c), "month": lambda: month_of(c),
+            "hour": lambda: F.date_trunc("hour", c)}[grain]()
+
+
+def grain_of_time(col: str, grain: str) -> Column:
+    """Day or 'yyyy-MM' month of a timestamp column, named after the grain."""
+    c = F.col(col)
+    expr = {"day": F.to_date(c), "month": month_of(c)}[grain]
+    return expr.alias(grain)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

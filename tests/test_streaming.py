@@ -297,3 +297,11 @@ def test_a_line_for_a_released_hour_is_late(spark):
         live.run_closed_hours(spark, f"{base}/landing", f"{base}/state", "1 day")
     rows = live.closed_hours(spark, f"{base}/state", streams.merged_series(spark, f"{base}/state", "hour")).orderBy("window_start").collect()
     assert [(r.window_start.day, r.window_start.hour, r.sales_revenue, r.sales_lines, r.late_lines) for r in rows] == [(1, 9, 3.0, 1, 1), (9, 9, 3.0, 1, 0)]
+
+
+def test_series_tell_repeats_by_stored_lines(spark, root):
+    lines, base = src.lines_at(spark, f"{root}/sf0.001"), scratch_path(spark, "test-stored")
+    landing.land_batch(lines, f"{base}/landing", 1)
+    streams.run_partials(spark, f"{base}/landing", f"{base}/state", "day")
+    assert incremental.first_arrivals(spark, f"{base}/state/lines").count() == distinct_lines(lines.where("sheet_id = 1")).count()
+    assert not incremental.exists(spark, f"{base}/state/arrivals-checkpoint/state")
