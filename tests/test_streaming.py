@@ -305,3 +305,13 @@ def test_series_tell_repeats_by_stored_lines(spark, root):
     streams.run_partials(spark, f"{base}/landing", f"{base}/state", "day")
     assert incremental.first_arrivals(spark, f"{base}/state/lines").count() == distinct_lines(lines.where("sheet_id = 1")).count()
     assert not incremental.exists(spark, f"{base}/state/arrivals-checkpoint/state")
+
+
+def test_state_of_open_hours_holds_no_lines(spark):
+    # Made-up lines, all different and sold at one time.
+    base = scratch_path(spark, "test-hour-state")
+    lines = spark.createDataFrame([(1, str(500000 + i), "85123A", "MUG", 1, datetime(2024, 5, 1, 9, 30), 1.5, None, None) for i in range(50)], src.LINE_SCHEMA)
+    landing.land_batch(lines, f"{base}/landing", 1)
+    streams.run_partials(spark, f"{base}/landing", f"{base}/state", "hour")
+    live.run_closed_hours(spark, f"{base}/landing", f"{base}/state", "1 day")
+    assert spark.read.format("statestore").load(f"{base}/state/hour-checkpoint").count() <= 1
