@@ -60,38 +60,31 @@ def month_number() -> Column:
     return F.year("invoice_date") * 100 + F.month("invoice_date")
 
 
-def line_hash() -> Column:
-    return F.xxhash64(*LINE_COLUMNS)
-
-
-def _anti_null_safe(left: DataFrame, right: DataFrame) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_s_{c}") for c in LINE_COLUMNS])
-    cond = None
-    for c in LINE_COLUMNS:
-        e = left[c].eqNullSafe(r[f"_s_{c}"])
-        cond = e if cond is None else cond & e
-    return left.join(r, cond, "left_anti")
-
-
 def without_known_lines(batch: DataFrame, known: DataFrame) -> DataFrame:
-    """Lines of ``batch`` that ``known`` lacks; both have their ``line_hash``.
+    """The distinct lines of ``batch`` that ``known``, stored by month, lacks.
 
-    Identical lines share their date, so only months that the batch has lines
-    for are read.  Of these, hashes meet first: a line whose hash is unknown is
-    new, and whole lines are compared only where hashes agree."""
-    months = [r["m"] for r in batch.select(month_number().alias("m")).distinct().collect()]
-    known = known.filter(F.col("month").isin(months))
-    twins = batch.select("line_hash").intersect(known.select("line_hash"))
-    suspects, repeated = (rows.join(twins, "line_hash", "left_semi") for rows in (batch, known))
-    return batch.join(twins, "line_hash", "left_anti").unionByName(_anti_null_safe(suspects, repeated))
+    Identical lines share their time, so of each month only the span that the
+    batch has lines for is read.  Both sides meet in the one aggregation that
+    finds the distinct lines, which compares them whole."""
+    spans = batch.groupBy(month_number().alias("m")).agg(F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last")).collect()
+    in_span = F.lit(False)
+    for month, first, last in spans:
+        in_span = in_span | ((F.col("month") == month) & F.col("invoice_date").between(first, last))
+    columns = ["sheet_id", *LINE_COLUMNS]
+    both = batch.select(*columns, F.lit(False).alias("known")).unionByName(known.filter(in_span).select(*columns, F.lit(True).alias("known")))
+    found = both.groupBy(*LINE_COLUMNS).agg(F.min("sheet_id").alias("sheet_id"), F.max("known").alias("known"))
+    return found.filter(~F.col("known")).drop("known")
 
 
 def store_new_lines(spark: SparkSession, lines: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
     """Stores and returns the distinct lines that no earlier batch delivered."""
-    new = distinct_lines(lines.filter(F.col("sheet_id") == batch_id)).withColumn("line_hash", line_hash())
+    delivered = lines.filter(F.col("sheet_id") == batch_id)
     if exists(spark, f"{state_dir}/seen"):
-        new = without_known_lines(new, spark.read.parquet(f"{state_dir}/seen").filter(F.col("batch") < batch_id))
-    (new.select(*LINE_COLUMNS, "line_hash", month_number().alias("month"))
+        seen = spark.read.parquet(f"{state_dir}/seen").filter(F.col("batch") < batch_id)
+        new = without_known_lines(delivered, seen.withColumn("sheet_id", F.col("batch").cast("bigint")))
+    else:
+        new = distinct_lines(delivered)
+    (new.select(*LINE_COLUMNS, month_number().alias("month"))
      .write.mode("overwrite").partitionBy("month").parquet(f"{state_dir}/seen/batch={batch_id}"))
     return spark.read.schema(LINE_SCHEMA).parquet(f"{state_dir}/seen/batch={batch_id}").withColumns(
         {"sheet_id": F.lit(batch_id).cast("bigint"), "copies": F.lit(1).cast("bigint")})
@@ -149,17 +142,15 @@ def run(spark: SparkSession, lines: DataFrame, order: list[int], state_dir: str,
 def run_first_arrivals(spark: SparkSession, landing_dir: str, state_dir: str, out_dir: str, on_batch=None) -> None:
     """Takes newly landed lines and stores each distinct one at its first arrival.
 
-    The stored lines are the only state: short hashes tell most lines apart, and
-    whole lines of the months concerned settle the rest.  Every micro-batch has a
-    folder of its own, which it overwrites if it is repeated after a failure.
+    The stored lines are the only state; those of the times concerned are compared
+    with the new ones.  Every micro-batch has a folder of its own, which it
+    overwrites if it is repeated after a failure.
     ``on_batch`` is called with a micro-batch's number once it is stored."""
 
     def store(batch: DataFrame, number: int) -> None:
-        new = distinct_lines(batch).withColumn("line_hash", line_hash()).persist()
-        fresh = without_known_lines(new, first_arrivals(batch.sparkSession, out_dir).filter(F.col("batch") < number)) if number else new
-        (fresh.select("sheet_id", *LINE_COLUMNS, "line_hash", month_number().alias("month"))
+        fresh = without_known_lines(batch, first_arrivals(batch.sparkSession, out_dir).filter(F.col("batch") < number)) if number else distinct_lines(batch)
+        (fresh.select("sheet_id", *LINE_COLUMNS, month_number().alias("month"))
          .write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/batch={number}"))
-        new.unpersist()
         if on_batch:
             on_batch(number)
 
@@ -169,7 +160,6 @@ def run_first_arrivals(spark: SparkSession, landing_dir: str, state_dir: str, ou
 
 
 def first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The distinct lines stored so far, with their hash, micro-batch and month."""
-    schema = T.StructType([*LINE_SCHEMA, T.StructField("line_hash", T.LongType()), T.StructField("batch", T.IntegerType()),
-                           T.StructField("month", T.IntegerType())])
+    """The distinct lines stored so far, with their micro-batch and month."""
+    schema = T.StructType([*LINE_SCHEMA, T.StructField("batch", T.IntegerType()), T.StructField("month", T.IntegerType())])
     return spark.read.schema(schema).parquet(out_dir)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import month_of
 from ledgerlens.operators.lines import distinct_lines, normalise
 from ledgerlens.sources.lines import LINE_COLUMNS, LINE_SCHEMA
-from ledgerlens.streaming.incremental import exists, line_hash, month_number, without_known_lines
+from ledgerlens.streaming.incremental import exists, month_number, without_known_lines
 
 #: Key columns of every table.
 KEYS = {
@@ -45,7 +45,7 @@ _SUMS = ("revenue", "units", "lines", "orders", "customers")
 _PICK = "struct<sheet_id:bigint,id:string>"
 _ORDER = {"order_date": "timestamp_ntz", "value": "decimal(38,4)", "units": "bigint", "lines": "bigint", "buyer": _PICK, "market": _PICK}
 SCHEMAS = {
-    "lines": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LINE_SCHEMA) + ", line_hash bigint, month int",
+    "lines": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LINE_SCHEMA) + ", month int",
     "orders": f"invoice string, number bigint, {', '.join(f'{c} {t}' for c, t in _ORDER.items())}, before struct<{','.join(f'{c}:{t}' for c, t in _ORDER.items())}>",
     "members": f"key {_KEY}, kind string, bucket bigint, bits binary, gain bigint",
     "buyers": "country string, customer_id string, orders bigint, gain bigint",
@@ -186,8 +186,8 @@ class _Step:
         return self.store("buyers", new.select(at, "orders").join(old, "at", "left").select("at.*", "orders", gain.alias("gain")))
 
     def run(self, lines: DataFrame, sheet_id: int, withdrawn: bool = False) -> None:
-        lines = self.store("lines", lines.select(*LINE_SCHEMA.fieldNames(), "line_hash", month_number().alias("month")))
-        kept = normalise(lines.drop("line_hash", "month"))
+        lines = self.store("lines", lines.select(*LINE_SCHEMA.fieldNames(), month_number().alias("month")))
+        kept = normalise(lines.drop("month"))
         sales = kept.where("is_sale")
         orders = self.add_orders(sales)
 
@@ -238,7 +238,7 @@ class _Step:
 
 
 def _of_batches(lines: DataFrame, batches: list[int]) -> DataFrame:
-    return distinct_lines(lines.where(F.col("sheet_id").isin(batches))).withColumn("line_hash", line_hash())
+    return lines.where(F.col("sheet_id").isin(batches))
 
 
 def merge_batch(spark: SparkSession, lines: DataFrame, batch_id: int, folder: str) -> None:
@@ -248,7 +248,7 @@ def merge_batch(spark: SparkSession, lines: DataFrame, batch_id: int, folder: st
         return
     if past.merged and batch_id < past.merged[-1]:
         # Orders take their customer from the first batch, so an older one may change any.
-        _Step(past, rebuild=True).run(_of_batches(lines, [*past.merged, batch_id]), batch_id)
+        _Step(past, rebuild=True).run(distinct_lines(_of_batches(lines, [*past.merged, batch_id])), batch_id)
     else:
         _Step(past, rebuild=False).run(without_known_lines(_of_batches(lines, [batch_id]), past.parts("lines")), batch_id)
 
@@ -259,7 +259,7 @@ def withdraw_batch(spark: SparkSession, lines: DataFrame, batch_id: int, folder:
     past = State(spark, folder)
     if batch_id in past.merged:
         rest = [b for b in past.merged if b != batch_id]
-        _Step(past, rebuild=True).run(_of_batches(lines, rest), batch_id, withdrawn=True)
+        _Step(past, rebuild=True).run(distinct_lines(_of_batches(lines, rest)), batch_id, withdrawn=True)
 
 
 def run(spark: SparkSession, lines: DataFrame, order: list[int], folder: str, max_batches: int | None = None) -> None:

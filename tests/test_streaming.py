@@ -315,3 +315,14 @@ def test_state_of_open_hours_holds_no_lines(spark):
     streams.run_partials(spark, f"{base}/landing", f"{base}/state", "hour")
     live.run_closed_hours(spark, f"{base}/landing", f"{base}/state", "1 day")
     assert spark.read.format("statestore").load(f"{base}/state/hour-checkpoint").count() <= 1
+
+
+def test_a_batch_is_stored_in_few_files(spark, root):
+    """One file a month for a small batch, and one set of sums, however many partitions a shuffle has."""
+    lines, base = src.lines_at(spark, f"{root}/sf0.001"), scratch_path(spark, "test-files")
+    for batch in (1, 2):
+        landing.land_batch(lines, f"{base}/landing", batch)
+        streams.run_partials(spark, f"{base}/landing", f"{base}/state", "hour")
+    stored = incremental.first_arrivals(spark, f"{base}/state/lines")
+    assert len(stored.inputFiles()) == stored.select("batch", "month").distinct().count()
+    assert len(spark.read.parquet(f"{base}/state/parts/hour").inputFiles()) == 2
