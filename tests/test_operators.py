@@ -300,3 +300,10 @@ def test_schema_of_the_first_batch_is_recorded(spark, root, tmp_path):
 def test_paths_as_pyarrow_opens_them():
     from ledgerlens.sources.lineage import arrow_uri
     assert [arrow_uri(p) for p in ("s3a://shop/a b.parquet", "file:/x/ü", "hdfs://n:1/s3a:")] == ["s3://shop/a%20b.parquet", "file:/x/%C3%BC", "hdfs://n:1/s3a:"]
+
+
+def test_the_product_class_repeats_no_conversion(spark):
+    """A generator computes each part of its expression anew, so it gets the texts in upper case."""
+    plan = lines.normalise(_lines(spark, []))._jdf.queryExecution().optimizedPlan().toString()
+    generators = [row for row in plan.splitlines() if "Generate" in row]
+    assert generators and not any("upper(" in row for row in generators)
