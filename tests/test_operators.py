@@ -12,6 +12,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.plans.marts import Marts
+from ledgerlens.sources import lines as src
 from ledgerlens.functions.text import trim_ws
 from ledgerlens.operators import clustering, lines, ranking, reconcile
 from ledgerlens.plans import publish
@@ -307,3 +309,11 @@ def test_the_product_class_repeats_no_conversion(spark):
     plan = lines.normalise(_lines(spark, []))._jdf.queryExecution().optimizedPlan().toString()
     generators = [row for row in plan.splitlines() if "Generate" in row]
     assert generators and not any("upper(" in row for row in generators)
+
+
+def test_the_line_fact_is_stored_outside_memory(spark, root):
+    """Tables read the columns that they need from files; no line is held in memory."""
+    kept = Marts(spark, f"{root}/sf0.001").kept
+    assert not kept.storageLevel.useMemory and kept.inputFiles()
+    raw = src.lines_at(spark, f"{root}/sf0.001")
+    assert kept.count() == raw.drop("sheet_id").distinct().count()
