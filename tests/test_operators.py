@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans.marts import Marts
+from ledgerlens.operators import behaviour
 from ledgerlens.sources import lines as src
 from ledgerlens.functions.text import trim_ws
 from ledgerlens.operators import clustering, lines, ranking, reconcile
@@ -317,3 +318,12 @@ def test_the_line_fact_is_stored_outside_memory(spark, root):
     assert not kept.storageLevel.useMemory and kept.inputFiles()
     raw = src.lines_at(spark, f"{root}/sf0.001")
     assert kept.count() == raw.drop("sheet_id").distinct().count()
+
+
+def test_pairs_of_products_are_counted_by_one_number(spark):
+    # Made-up baskets: two invoices hold both products, one holds only the second.
+    sold = [("1", "b"), ("1", "a"), ("2", "a"), ("2", "b"), ("2", "b"), ("3", "b")]
+    kept = spark.createDataFrame([(i, c, True) for i, c in sold], "invoice string, stock_code string, is_sale boolean")
+    pairs = behaviour.complementary_products(kept, min_orders=2)
+    assert [tuple(r)[:5] for r in pairs.collect()] == [("a", "b", 2, 2, 3)]
+    assert "Aggregate [stock_code_a" not in pairs._jdf.queryExecution().optimizedPlan().toString()
