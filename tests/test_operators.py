@@ -16,7 +16,7 @@ from ledgerlens.plans.marts import Marts
 from ledgerlens.operators import behaviour
 from ledgerlens.sources import lines as src
 from ledgerlens.functions.text import trim_ws
-from ledgerlens.operators import clustering, lines, ranking, reconcile
+from ledgerlens.operators import clustering, lines, ranking, reconcile, sales
 from ledgerlens.plans import publish
 from ledgerlens.sources.lineage import file_lineage
 from ledgerlens.sources.lines import LINE_SCHEMA
@@ -327,3 +327,25 @@ def test_pairs_of_products_are_counted_by_one_number(spark):
     pairs = behaviour.complementary_products(kept, min_orders=2)
     assert [tuple(r)[:5] for r in pairs.collect()] == [("a", "b", 2, 2, 3)]
     assert "Aggregate [stock_code_a" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cube_counts_orders_and_customers_once_in_every_row(spark):
+    """An order over two months, markets and products; one line names no customer or market."""
+    later = T0 + dt.timedelta(days=40)
+    raw = _lines(spark, [
+        (1, "500001", "10001", "MUG", 2, T0, 1.5, 12345.0, "France"),
+        (1, "500001", "10001", "MUG", 1, later, 1.5, 12345.0, "Spain"),
+        (1, "500001", "10002", "CUP", 1, later, 2.0, 12345.0, "France"),
+        (1, "500002", "10001", "MUG", 4, T0, 1.5, None, None),
+    ])
+    needed = ("month", "country", "stock_code", "invoice", "customer_id", "line_value", "quantity", "is_sale")
+    kept = Marts(spark, "", raw=raw, columns=needed).kept
+    assert tuple(kept.columns) == needed
+    rows = {(r.month, r.country, r.stock_code, r.all_countries): (r.sales_lines, r.sales_orders, r.sales_customers)
+            for r in sales.sales_cube(kept).collect()}
+    assert rows[None, None, None, True] == (4, 2, 1)
+    assert rows[None, None, "10001", True] == (3, 2, 1)
+    assert rows["2024-01", None, "10001", True] == (2, 2, 1)
+    assert rows["2024-01", None, "10001", False] == (1, 1, 0)
+    assert rows[None, "France", None, False] == (2, 1, 1)
+    assert rows[None, None, None, False] == (1, 1, 0)
