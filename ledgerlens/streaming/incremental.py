@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.text import month_of
-from ledgerlens.operators.lines import distinct_lines, normalise
+from ledgerlens.operators.lines import distinct_lines, meet, normalise
 from ledgerlens.sources.lines import LINE_COLUMNS, LINE_SCHEMA
 from ledgerlens.streaming.landing import line_stream
 
@@ -72,7 +72,7 @@ def without_known_lines(batch: DataFrame, known: DataFrame) -> DataFrame:
         in_span = in_span | ((F.col("month") == month) & F.col("invoice_date").between(first, last))
     columns = ["sheet_id", *LINE_COLUMNS]
     both = batch.select(*columns, F.lit(False).alias("known")).unionByName(known.filter(in_span).select(*columns, F.lit(True).alias("known")))
-    found = both.groupBy(*LINE_COLUMNS).agg(F.min("sheet_id").alias("sheet_id"), F.max("known").alias("known"))
+    found = meet(both).groupBy(*LINE_COLUMNS).agg(F.min("sheet_id").alias("sheet_id"), F.max("known").alias("known"))
     return found.filter(~F.col("known")).drop("known")
 
 

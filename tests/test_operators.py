@@ -16,7 +16,7 @@ from ledgerlens.plans.marts import Marts
 from ledgerlens.operators import behaviour
 from ledgerlens.sources import lines as src
 from ledgerlens.functions.text import trim_ws
-from ledgerlens.operators import clustering, lines, ranking, reconcile, sales
+from ledgerlens.operators import clustering, lines, quality, ranking, reconcile, sales
 from ledgerlens.plans import publish
 from ledgerlens.sources.lineage import file_lineage
 from ledgerlens.sources.lines import LINE_SCHEMA
@@ -349,3 +349,12 @@ def test_cube_counts_orders_and_customers_once_in_every_row(spark):
     assert rows["2024-01", None, "10001", False] == (1, 1, 0)
     assert rows[None, "France", None, False] == (2, 1, 1)
     assert rows[None, None, None, False] == (1, 1, 0)
+
+
+def test_lines_are_dealt_before_copies_are_combined(spark):
+    """Combined first, nearly all lines of an input split would stay in memory."""
+    raw = _lines(spark, [(1, "1", "a", None, 1, T0, 1.0, None, None)] * 2)
+    for job in (lines.distinct_lines, quality.per_sheet_patterns):
+        plan = job(raw)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Join" not in plan
+        assert "Aggregate" not in plan.split("Exchange")[1]
