@@ -354,7 +354,7 @@ def test_cube_counts_orders_and_customers_once_in_every_row(spark):
 def test_lines_are_dealt_before_copies_are_combined(spark):
     """Combined first, nearly all lines of an input split would stay in memory."""
     raw = _lines(spark, [(1, "1", "a", None, 1, T0, 1.0, None, None)] * 2)
-    for job in (lines.distinct_lines, quality.per_sheet_patterns):
+    for job in (lines.distinct_lines, quality.per_sheet_patterns, lines.classify_lines):
         plan = job(raw)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange") == 1 and "Join" not in plan
         assert "Aggregate" not in plan.split("Exchange")[1]
