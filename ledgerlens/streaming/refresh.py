@@ -6,7 +6,7 @@ simply done again:
 
 * ``lines/step=<n>``    distinct raw lines that no merged batch had delivered;
 * ``orders/step=<n>``   the orders these lines belong to, as they are now and were before;
-* ``members/step=<n>``  bitmaps of the orders and customers of each product, month and market;
+* ``facts/step=<n>``    their sales and returns, classified;
 * ``buyers/step=<n>``   by how much each customer's orders in a market changed;
 * ``totals/step=<n>``   what the step adds to the rows of all other tables;
 * ``log/step=<n>``      what changed in each table: written last, so it also is
@@ -14,7 +14,7 @@ simply done again:
 
 A step writes only rows that the batch touches.  Tables are the sums of their
 steps: revenue, units and lines add up as they are, and a distinct count grows
-by the bits that a batch sets for the first time.  An order counts on the day of
+by the orders or customers that no earlier step had there.  An order counts on the day of
 its last line, so a later line takes it from one day and adds it to another.
 
 Withdrawing a batch, or merging one older than those merged before, starts a new
@@ -46,8 +46,8 @@ _PICK = "struct<sheet_id:bigint,id:string>"
 _ORDER = {"order_date": "timestamp_ntz", "value": "decimal(38,4)", "units": "bigint", "lines": "bigint", "buyer": _PICK, "market": _PICK}
 SCHEMAS = {
     "lines": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LINE_SCHEMA) + ", month int",
-    "orders": f"invoice string, number bigint, {', '.join(f'{c} {t}' for c, t in _ORDER.items())}, before struct<{','.join(f'{c}:{t}' for c, t in _ORDER.items())}>",
-    "members": f"key {_KEY}, kind string, bucket bigint, bits binary, gain bigint",
+    "facts": "sheet_id bigint, invoice string, stock_code string, quantity bigint, invoice_date timestamp_ntz, customer_id string, country string, line_value decimal(18,4), is_sale boolean, is_return boolean, day date, month string",
+    "orders": f"invoice string, {', '.join(f'{c} {t}' for c, t in _ORDER.items())}, before struct<{','.join(f'{c}:{t}' for c, t in _ORDER.items())}>",
     "buyers": "country string, customer_id string, orders bigint, gain bigint",
     "totals": f"key {_KEY}, revenue decimal(38,4), units bigint, lines bigint, orders bigint, customers bigint",
     "log": "step bigint, sheet_id bigint, withdrawn boolean, since bigint, output_name string, rows bigint, rows_added bigint, rows_changed bigint, rows_removed bigint",
@@ -67,6 +67,11 @@ def _keys_of_line(name: str) -> Column:
     return _key(name, **{column: column for column in KEYS[name]})
 
 
+def _sums(**given: Column) -> list[Column]:
+    """The columns of a row's sums; those not given are zero."""
+    return [given.get(c, F.lit(0)).cast("decimal(38,4)" if c == "revenue" else "long").alias(c) for c in _SUMS]
+
+
 class State:
     """The stored tables in ``folder``, as of now or of an earlier ``step``."""
 
@@ -101,7 +106,7 @@ class State:
         found = self.parts("orders")
         if invoices is not None:
             found = found.join(invoices.select("invoice"), "invoice", "left_semi")
-        return found.groupBy("invoice").agg(F.max_by(F.struct("number", *_ORDER), "step").alias("now")).select("invoice", "now.*")
+        return found.groupBy("invoice").agg(F.max_by(F.struct(*_ORDER), "step").alias("now")).select("invoice", "now.*")
 
     def totals(self) -> DataFrame:
         return self.parts("totals").groupBy("key").agg(*[F.sum(c).alias(c) for c in _SUMS])
@@ -143,7 +148,7 @@ class _Step:
 
     def add_orders(self, sales: DataFrame) -> DataFrame:
         """Orders with new lines.  The customer and market are those of the first
-        batch that names one; the number is the order's for good."""
+        batch that names one."""
         pick = lambda c: F.when(F.col(c).isNotNull(), F.struct("sheet_id", F.col(c).alias("id")))
         per_sheet = sales.groupBy("invoice", "sheet_id", "customer_id", "country").agg(
             F.max("invoice_date").alias("order_date"), F.sum("line_value").alias("value"), F.sum("quantity").alias("units"), F.count("*").alias("lines"))
@@ -151,30 +156,30 @@ class _Step:
             F.max("order_date").alias("order_date"), F.sum("value").cast("decimal(38,4)").alias("value"), F.sum("units").alias("units"),
             F.sum("lines").alias("lines"), F.min(pick("customer_id")).alias("buyer"), F.min(pick("country")).alias("market"))
         fields = new.columns[1:]
-        before = self.past.orders(new).select("invoice", F.struct(*fields).alias("before"), F.col("number").alias("old_number"))
+        before = self.past.orders(new).select("invoice", F.struct(*fields).alias("before"))
         joined = new.join(before, "invoice", "left")
         if not self.rebuild:
             old = lambda c: F.col(f"before.{c}")
             joined = joined.withColumns({"order_date": F.greatest("order_date", old("order_date")), "buyer": F.least("buyer", old("buyer")), "market": F.least("market", old("market")),
                                          **{c: (F.col(c) + F.coalesce(old(c), F.lit(0))).cast(new.schema[c].dataType) for c in ("value", "units", "lines")}})
-        # Numbers rise with the steps, so those of a batch lie close together and fill few bitmaps.
-        first = self.past.parts("orders").agg(F.coalesce(F.max("number"), F.lit(0)) + 1).scalar()
-        number = F.coalesce("old_number", first + F.monotonically_increasing_id())
-        return self.store("orders", joined.select("invoice", number.alias("number"), *fields, "before"))
-
-    def add_members(self, sales: DataFrame, orders: DataFrame) -> DataFrame:
-        """New orders and customers of products, months and markets."""
-        numbered = sales.join(orders.select("invoice", "number"), "invoice").withColumn("customer", F.col("customer_id").cast("long"))
-        number = {"orders": "number", "customers": "customer"}
-        each = F.explode(F.array(*[F.struct(_keys_of_line(name).alias("key"), F.lit(kind).alias("kind"), F.col(number[kind]).alias("number")) for name, kinds in MEMBERS.items() for kind in kinds]))
-        pairs = numbered.select(each.alias("m")).select("m.*").where("number IS NOT NULL").distinct()
-        group = ["key", "kind", "bucket"]
-        new = pairs.withColumn("bucket", F.bitmap_bucket_number("number")).groupBy(*group).agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
-        at = F.struct(*group).alias("at")
-        new = new.select(at, "bits", F.lit(False).alias("old"))
-        known = self.known("members").select(at, "bits", F.lit(True).alias("old")).join(new.select("at"), "at", "left_semi")
-        both = new.unionByName(known).groupBy("at").agg(F.bitmap_or_agg("bits").alias("bits"), F.bitmap_or_agg(F.when(F.col("old"), F.col("bits"))).alias("before"))
-        return self.store("members", both.select("at.*", "bits", (F.bitmap_count("bits") - F.bitmap_count("before")).alias("gain")))
+        return self.store("orders", joined.select("invoice", *fields, "before"))
+
+    def new_members(self, sales: DataFrame, orders: DataFrame) -> list[DataFrame]:
+        """How many orders and customers products, months and markets have gained."""
+        def marked(rows: DataFrame, old: bool) -> DataFrame:
+            return rows.select("stock_code", "month", "country", F.col("invoice").alias("orders"), F.col("customer_id").alias("customers"), F.lit(old).alias("old"))
+
+        new, known = marked(sales, False), self.known("facts").where("is_sale")
+        # Only orders that were there before can have been counted before.
+        met = orders.where("before IS NOT NULL").select("invoice")
+        both = {"orders": new.unionByName(marked(known.join(met, "invoice", "left_semi"), True)), "customers": new.unionByName(marked(known, True))}
+        gains = []
+        for name, kinds in MEMBERS.items():
+            for kind in kinds:
+                each = both[kind].where(F.col(kind).isNotNull()).groupBy(*KEYS[name], kind).agg(F.max("old").alias("old"))
+                gain = each.where("NOT old").groupBy(*KEYS[name]).agg(F.count("*").alias("gain"))
+                gains.append(gain.select(_keys_of_line(name).alias("key"), *_sums(**{kind: F.col("gain")})))
+        return gains
 
     def add_buyers(self, moves: DataFrame) -> DataFrame:
         """Customers by market, counted by their orders, which may change markets."""
@@ -187,7 +192,8 @@ class _Step:
 
     def run(self, lines: DataFrame, sheet_id: int, withdrawn: bool = False) -> None:
         lines = self.store("lines", lines.select(*LINE_SCHEMA.fieldNames(), month_number().alias("month")))
-        kept = normalise(lines.drop("month"))
+        columns = [c.split()[0] for c in SCHEMAS["facts"].split(", ")]
+        kept = self.store("facts", normalise(lines.drop("month")).where("is_sale OR is_return").select(*columns))
         sales = kept.where("is_sale")
         orders = self.add_orders(sales)
 
@@ -198,17 +204,15 @@ class _Step:
             moves.append(F.when(F.col("before").isNotNull(), moved(F.col("before"), -1)))
         moves = orders.select(F.explode(F.array_compact(F.array(*moves))).alias("m")).select("m.*")
         buyers = self.add_buyers(moves)
-        members = self.add_members(sales, orders)
 
-        sums = lambda **given: [given.get(c, F.lit(0)).cast("decimal(38,4)" if c == "revenue" else "long").alias(c) for c in _SUMS]
         names = lambda of: F.array(*[_keys_of_line(name) for name in KEYS if name != "order_facts" and name.startswith("returns") == of])
         keys = F.when(F.col("is_sale"), names(False)).when(F.col("is_return"), names(True))
-        parts = kept.select(F.explode(keys).alias("key"), *sums(revenue=F.col("line_value"), units=F.col("quantity"), lines=F.lit(1)))
+        parts = kept.select(F.explode(keys).alias("key"), *_sums(revenue=F.col("line_value"), units=F.col("quantity"), lines=F.lit(1)))
         days = F.array(_key("daily_sales", day=F.to_date("order_date")), _key("monthly_sales", month=month_of("order_date")), _key("country_sales", country="country"))
-        parts = parts.unionByName(moves.select(F.explode(days).alias("key"), *sums(orders=F.col("orders"))))
-        parts = parts.unionByName(buyers.select(_key("country_sales", country="country").alias("key"), *sums(customers=F.col("gain"))))
-        for kind in ("orders", "customers"):
-            parts = parts.unionByName(members.where(F.col("kind") == kind).select("key", *sums(**{kind: F.col("gain")})))
+        parts = parts.unionByName(moves.select(F.explode(days).alias("key"), *_sums(orders=F.col("orders"))))
+        parts = parts.unionByName(buyers.select(_key("country_sales", country="country").alias("key"), *_sums(customers=F.col("gain"))))
+        for gain in self.new_members(sales, orders):
+            parts = parts.unionByName(gain)
         totals = self.store("totals", parts.groupBy("key").agg(*[F.sum(c).cast("decimal(38,4)" if c == "revenue" else "long").alias(c) for c in _SUMS]))
         self.store("log", self.changes(orders, totals, sheet_id, withdrawn).coalesce(1))
 

@@ -326,3 +326,15 @@ def test_a_batch_is_stored_in_few_files(spark, root):
     stored = incremental.first_arrivals(spark, f"{base}/state/lines")
     assert len(stored.inputFiles()) == stored.select("batch", "month").distinct().count()
     assert len(spark.read.parquet(f"{base}/state/parts/hour").inputFiles()) == 2
+
+
+def test_orders_and_customers_of_a_product_count_once_over_batches(spark):
+    # Made-up lines: the second batch adds one to a known order, and a known customer's new order.
+    rows = [(1, "500001", 1), (2, "500001", 2), (2, "500002", 1)]
+    lines = spark.createDataFrame([(sheet, invoice, "85123A", "MUG", n, datetime(2024, 5, 1, 9, 30), 1.5, 12001.0, "France") for sheet, invoice, n in rows], src.LINE_SCHEMA)
+    state = scratch_path(spark, "test-members")
+    refresh.run(spark, lines, [1, 2], state)
+    [product] = refresh.State(spark, state).table("product_sales").collect()
+    assert (product.sales_lines, product.sales_orders, product.sales_customers) == (3, 2, 1)
+    # Bitmaps take up to 4 kB for each product and month, however few orders it has.
+    assert not any(kind == "binary" for name in refresh.SCHEMAS for _, kind in spark.createDataFrame([], refresh.SCHEMAS[name]).dtypes)
